@@ -48,3 +48,13 @@ def tablet_split_points(spark: SparkSession, tables_dir: str, table_path: str) -
 
 def work_dir(spark: SparkSession, job: str) -> str:
     return new_work_dir(spark, job)
+
+
+def landed_schema(spark: SparkSession, tables_dir: str):
+    """Declared schema of landed shipment JSON: the stored fields plus ``tracking_no``."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    stored = read_input(spark, tables_dir, STORED).schema
+    fields = [stored["_id"], StructField("tracking_no", StringType())]
+    fields += [f for f in stored.fields if f.name != "_id"]
+    return StructType(fields)

@@ -84,3 +84,47 @@ def nested_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlapping and list-crossing paths kept over every stored document."""
     docs = read_input(spark, tables_dir, STORED)
     return project_paths(docs, "shipper, shipper.key, parcels.sku, dest.geo.lat, dest.zip")
+
+
+# Reference SQL (DuckDB) for the copy jobs: what each returns, over the input tables.
+
+COPY_HOT_ACCOUNT_PATHS_SQL = """
+SELECT _id,
+       CASE WHEN shipper IS NULL THEN NULL ELSE {'flags': CASE WHEN shipper.flags IS NULL THEN NULL
+            ELSE {'status': shipper.flags.status} END} END AS shipper,
+       weight_kg,
+       CASE WHEN dest IS NULL THEN NULL ELSE {'geo': CASE WHEN dest.geo IS NULL THEN NULL
+            ELSE {'lat': dest.geo.lat} END} END AS dest
+FROM shipment_docs WHERE _id BETWEEN '00040404:' AND '00040404:~'
+"""
+
+COPY_EVERYTHING_SQL = "SELECT * FROM shipment_docs"
+
+COPY_FROM_KEY_SQL = "SELECT _id, acct, updated FROM shipment_docs WHERE _id >= '~orphan:'"
+
+COPY_UNTIL_KEY_SQL = "SELECT _id, tags, parcels FROM shipment_docs WHERE _id <= '00000050'"
+
+COPY_REVERSED_BOUNDS_SQL = (
+    "SELECT _id, field1 FROM shipment_docs WHERE _id BETWEEN 'LEGACY-' AND 'LEGACY-~'"
+)
+
+COPY_LISTED_FIELDS_SQL = "SELECT _id, acct, declared, ship_day FROM shipment_docs"
+
+COPY_INTO_ARCHIVE_SQL = """
+SELECT _id, acct, shipper, weight_kg, declared, pieces, created, updated, ship_day, field1,
+       digest, tags, parcels, dest, note, NULL::TIMESTAMPTZ AS archived_at
+FROM shipment_docs WHERE _id BETWEEN '00040404:' AND '00040404:~'
+UNION ALL
+SELECT a._id, a.acct, a.shipper, a.weight_kg, NULL, NULL, a.created, NULL, NULL, a.field1,
+       NULL, NULL, NULL, NULL, NULL, a.archived_at
+FROM archive_docs a
+WHERE a._id NOT IN (SELECT _id FROM shipment_docs WHERE _id BETWEEN '00040404:' AND '00040404:~')
+"""
+
+NESTED_PATHS_SQL = """
+SELECT _id, shipper,
+       list_transform(parcels, lambda x: CASE WHEN x IS NULL THEN NULL ELSE {'sku': x.sku} END) AS parcels,
+       CASE WHEN dest IS NULL THEN NULL ELSE {'geo': CASE WHEN dest.geo IS NULL THEN NULL
+            ELSE {'lat': dest.geo.lat} END} END AS dest
+FROM shipment_docs
+"""

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from keyshelf import fs
 from keyshelf.functions.keys import KEY, check_split_points, range_id_of
@@ -63,13 +64,13 @@ def _check_key(df: DataFrame, key: str) -> None:
         raise ValueError(f"documents have no key column {key!r}")
 
 
-def guard_unique_non_null(df: DataFrame, key: str = KEY) -> DataFrame:
+def guard_unique_non_null(df: DataFrame, key: str = KEY, by_range: bool = True) -> DataFrame:
     """Fail the job, before any file is committed, on a null or repeated key.
 
     The check rides on the write's own range shuffle: equal keys are adjacent
-    after it, so a window over (range_id, key) needs no extra exchange.
+    after it, so a window over the key needs no extra exchange.
     """
-    w = Window.partitionBy(RANGE_COL, key)
+    w = Window.partitionBy(RANGE_COL, key) if by_range else Window.partitionBy(key)
     n = F.count(F.lit(1)).over(w)
     return df.withColumn(
         key,
@@ -79,17 +80,41 @@ def guard_unique_non_null(df: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
+def _least_keys(spark: SparkSession, path: str, key: str) -> list[str]:
+    """Least key of every written range above range 0, read from the key column only."""
+    schema = StructType([StructField(key, StringType()), StructField(RANGE_COL, IntegerType())])
+    written = spark.read.schema(schema).option("basePath", path).parquet(path)
+    rows = (
+        written.groupBy(RANGE_COL).agg(F.min(key).alias("k")).where(F.col(RANGE_COL) > 0).orderBy(RANGE_COL).collect()
+    )
+    return [r["k"] for r in rows]
+
+
+def _renumber_ranges(spark: SparkSession, path: str) -> None:
+    """Close gaps left by empty partitions so folder numbers count split points."""
+    present = table_folder_ranges(spark, path)
+    for target, source in enumerate(present):
+        if target != source:
+            fs.rename(spark, fs.join(path, f"{RANGE_COL}={source}"), fs.join(path, f"{RANGE_COL}={target}"))
+
+
 def write_new_table(
     spark: SparkSession,
     df: DataFrame,
     path: str,
-    split_points: Sequence[str] = (),
+    split_points: Sequence[str] | None = None,
     *,
     key: str = KEY,
     check_keys: bool = True,
     partitions: int | None = None,
 ) -> Layout:
-    """Create a table at ``path`` from ``df`` with the given split points.
+    """Create a table at ``path`` from ``df``.
+
+    With ``split_points`` each document goes to its range and each range is
+    sorted by key.  Without them the key space is cut by Spark's range
+    partitioner into ``partitions`` ranges (or as many as AQE sizes), each
+    partition becomes one range, and the split points are read back from the
+    written data rather than by evaluating ``df`` again.
 
     Fails when a table already exists there.  Data is committed first and the
     layout descriptor last, so a stopped run leaves no table and a rerun
@@ -98,11 +123,24 @@ def write_new_table(
     if table_exists(spark, path):
         raise TableExistsError(f"table already exists: {path}")
     _check_key(df, key)
-    points = check_split_points(split_points)
-    laid = arrange(with_range_id(df, points, key), key, partitions)
-    if check_keys:
-        laid = guard_unique_non_null(laid, key)
-    _write_ranges(laid, path)
+    if split_points is not None:
+        points = check_split_points(split_points)
+        laid = arrange(with_range_id(df, points, key), key, partitions)
+        if check_keys:
+            laid = guard_unique_non_null(laid, key)
+        _write_ranges(laid, path)
+    else:
+        if partitions:
+            laid = df.repartitionByRange(partitions, F.col(key))
+        else:
+            laid = df.repartitionByRange(F.col(key))
+        laid = laid.sortWithinPartitions(key)
+        if check_keys:
+            laid = guard_unique_non_null(laid, key, by_range=False)
+        laid = laid.withColumn(RANGE_COL, F.spark_partition_id())
+        _write_ranges(laid, path)
+        _renumber_ranges(spark, path)
+        points = _least_keys(spark, path, key)
     layout = Layout(schema=df.schema, split_points=points, key=key)
     write_layout(spark, path, layout)
     return layout

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyshelf.functions.paths import project_paths
 from keyshelf.operators.layout import merge_into_table, write_new_table
-from keyshelf.operators.splits import DEFAULT_RANGE_ROWS, ranges_for_size, sampled_split_points
-from keyshelf.sources.table import read_layout, read_source, table_exists
+from keyshelf.sources.table import read_source, table_exists
 
 
 def select_documents(
@@ -29,33 +28,6 @@ def select_documents(
     return project_paths(docs, fields)
 
 
-def new_table_split_points(
-    spark: SparkSession,
-    docs: DataFrame,
-    src: str,
-    *,
-    start_key: str | None,
-    end_key: str | None,
-    range_rows: int,
-) -> list[str]:
-    """Split points for a new sink.
-
-    A key-ranged source lends its own split points that fall inside the copied
-    bounds; otherwise the keys are sampled into ranges of about ``range_rows``.
-    """
-    if table_exists(spark, src):
-        from keyshelf.functions.keys import ordered_bounds
-
-        lo, hi = ordered_bounds(start_key, end_key)
-        return [
-            p
-            for p in read_layout(spark, src).split_points
-            if (lo is None or p > lo) and (hi is None or p <= hi)
-        ]
-    n = docs.count()
-    return sampled_split_points(docs, ranges_for_size(n, range_rows), n_rows=n)
-
-
 def copy_table(
     spark: SparkSession,
     src: str,
@@ -64,11 +36,13 @@ def copy_table(
     start_key: str | None = None,
     end_key: str | None = None,
     fields: str | Iterable[str] | None = None,
-    range_rows: int = DEFAULT_RANGE_ROWS,
+    partitions: int | None = None,
 ) -> None:
     """Copy documents with keys in [start_key, end_key] and the listed paths.
 
-    A new sink is created in key order and split into key ranges; an existing
+    A new sink is created in key order and split into key ranges (range
+    partitioning picks balanced split points, recorded from the written data);
+    an existing
     sink keeps its split points, and each copied document replaces the stored
     one with its key.  The source is only read.
     """
@@ -76,7 +50,4 @@ def copy_table(
     if table_exists(spark, sink):
         merge_into_table(spark, docs, sink)
         return
-    points = new_table_split_points(
-        spark, docs, src, start_key=start_key, end_key=end_key, range_rows=range_rows
-    )
-    write_new_table(spark, docs, sink, points)
+    write_new_table(spark, docs, sink, partitions=partitions)
