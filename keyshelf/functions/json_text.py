@@ -148,10 +148,15 @@ def document_paths(text: str | None) -> list[tuple[str, str]] | None:
         return None
     out: set = set()
     _walk(value, "", out)
-    return [{"path": p, "kind": k} for p, k in sorted(out)]
+    rows, last = [], None
+    for p, k in sorted(out):
+        rows.append({"path": p, "kind": k, "first": int(p != last)})
+        last = p
+    return rows
 
 
-@pandas_udf("array<struct<path:string,kind:string>>")
+@pandas_udf("array<struct<path:string,kind:string,first:int>>")
 def path_kinds(lines: pd.Series) -> pd.Series:
-    """For each line: its distinct (path, kind) pairs; null if not one JSON object."""
+    """For each line: its distinct (path, kind) pairs, ``first`` marking one pair
+    per path; null if the line is not one strict JSON object."""
     return pd.Series([document_paths(t) for t in lines])
