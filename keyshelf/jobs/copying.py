@@ -77,7 +77,8 @@ def copy_into_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     copy_table(
         spark, source_path(tables_dir, STORED), sink, start_key=HOT_RANGE[0], end_key=HOT_RANGE[1]
     )
-    return read_table(spark, sink)
+    stored = read_input(spark, tables_dir, STORED).columns
+    return read_table(spark, sink).select(*stored, "archived_at")
 
 
 def nested_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
