@@ -165,9 +165,13 @@ def merge_into_table(
     path: str,
     *,
     check_keys: bool = True,
+    prefer: str | None = None,
 ) -> Layout:
     """Load documents into an existing table; an incoming key replaces the stored document.
 
+    With ``prefer`` (a column of both stored and incoming documents) the copy
+    with the greater value wins instead, ties going to the incoming one.
+
     Only ranges that incoming keys touch are read and rewritten; the split
     points stay as they are; new fields join the recorded schema (documents in
     untouched ranges read them as null).  Stored and incoming rows meet in the
@@ -193,7 +197,8 @@ def merge_into_table(
         inc.select(*schema.fieldNames(), RANGE_COL, F.lit(1).alias("_src"))
     )
     laid = arrange(both, key)
-    w = Window.partitionBy(RANGE_COL, key).orderBy(F.col("_src").desc())
+    rank_by = [F.col("_src").desc()] if prefer is None else [F.col(prefer).desc_nulls_last(), F.col("_src").desc()]
+    w = Window.partitionBy(RANGE_COL, key).orderBy(*rank_by)
     laid = laid.withColumn("_rank", F.row_number().over(w))
     if check_keys:
         n_inc = F.sum("_src").over(Window.partitionBy(RANGE_COL, key))
