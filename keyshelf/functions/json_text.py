@@ -155,8 +155,12 @@ def document_paths(text: str | None) -> list[tuple[str, str]] | None:
     return rows
 
 
-@pandas_udf("array<struct<path:string,kind:string,first:int>>")
-def path_kinds(lines: pd.Series) -> pd.Series:
+def path_kinds(text: Column) -> Column:
     """For each line: its distinct (path, kind) pairs, ``first`` marking one pair
     per path; null if the line is not one strict JSON object."""
-    return pd.Series([document_paths(t) for t in lines])
+
+    @pandas_udf("array<struct<path:string,kind:string,first:int>>")
+    def kinds(lines: pd.Series) -> pd.Series:
+        return pd.Series([document_paths(t) for t in lines])
+
+    return kinds(text)
