@@ -199,7 +199,9 @@ def field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
             for i, (p, t) in enumerate(paths)
         ]
     )
-    return counts.select(F.explode(rows).alias("r")).select("r.path", "r.type", F.col("r.n_present").cast("long"))
+    return counts.select(F.explode(rows).alias("r")).select(
+        "r.path", "r.type", F.col("r.n_present").cast("long").alias("n_present")
+    )
 
 
 COMMON = ("acct", "shipper", "weight_kg", "created", "field1")
