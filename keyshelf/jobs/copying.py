@@ -87,7 +87,7 @@ def nested_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project_paths(docs, "shipper, shipper.key, parcels.sku, dest.geo.lat, dest.zip")
 
 
-# Reference SQL (DuckDB) for the copy jobs: what each returns, over the input tables.
+# DuckDB SQL stating what each copy job returns, over the input tables.
 
 COPY_HOT_ACCOUNT_PATHS_SQL = """
 SELECT _id,

@@ -92,7 +92,7 @@ def migrate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, sink, with_range=True)
 
 
-# Reference SQL (DuckDB) for the export jobs.
+# DuckDB SQL stating what each export job returns.
 
 _N_FIELDS = " + ".join(
     f"CASE WHEN {c} IS NULL THEN 0 ELSE 1 END"

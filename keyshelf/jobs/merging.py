@@ -63,6 +63,8 @@ def resumable_stored_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, sink).select(KEY, "acct", "updated", "field1", "note")
 
 
+# DuckDB SQL stating what each merge job returns.
+
 MERGE_ARCHIVE_SQL = """
 SELECT a._id, a.acct, a.weight_kg, a.created, NULL::TIMESTAMPTZ AS updated, NULL::VARCHAR AS note, a.archived_at
 FROM archive_docs a

@@ -268,7 +268,7 @@ def range_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the range jobs whose result is exact.
+# DuckDB SQL stating what each range job with an exact result returns.
 
 _STORED_SPLITS = "SELECT start_key FROM tablets WHERE table_path = '/data/shipments' AND start_key <> ''"
 

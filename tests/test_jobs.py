@@ -1,4 +1,4 @@
-"""Jobs compared with their reference SQL (DuckDB) or a brute-force computation."""
+"""Jobs compared with DuckDB SQL stating what they return, or with a brute-force computation."""
 
 import bisect
 import math
