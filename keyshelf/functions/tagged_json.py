@@ -213,9 +213,11 @@ def decoded(v: Column, dtype: DataType) -> Column:
     if isinstance(dtype, DayTimeIntervalType):
         return _tag_text(v, "$interval").try_cast(dtype.simpleString())
     if isinstance(dtype, StructType):
+        # One cast both tests for an object and pulls out its fields.
+        obj = F.try_variant_get(v, "$", _variant_struct(dtype))
         return F.when(
-            kind.startswith("OBJECT"),
-            F.struct(*[decoded(_field(v, f.name), f.dataType).alias(f.name) for f in dtype.fields]),
+            obj.isNotNull(),
+            F.struct(*[decoded(obj[f.name], f.dataType).alias(f.name) for f in dtype.fields]),
         )
     if isinstance(dtype, ArrayType):
         items = F.try_variant_get(v, "$", "array<variant>")
@@ -226,6 +228,66 @@ def decoded(v: Column, dtype: DataType) -> Column:
     raise TypeError(f"cannot decode tagged JSON into {dtype.simpleString()}")
 
 
+def _variant_struct(dtype: StructType) -> str:
+    """DDL of a struct with the same field names whose fields are all variants."""
+    return "struct<" + ",".join(
+        "`" + f.name.replace("`", "``") + "`:variant" for f in dtype.fields
+    ) + ">"
+
+
 def decode_fields(doc: Column, schema: StructType) -> list[Column]:
     """Typed top-level columns of ``schema`` from a parsed document variant."""
-    return [decoded(_field(doc, f.name), f.dataType).alias(f.name) for f in schema.fields]
+    obj = F.try_variant_get(doc, "$", _variant_struct(schema))
+    return [decoded(obj[f.name], f.dataType).alias(f.name) for f in schema.fields]
+
+
+def decode_frame(df: DataFrame, doc: str, schema: StructType, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns plus the typed fields of ``schema`` decoded from variant column ``doc``.
+
+    Spark does not share a subexpression between the branches of a CASE, so
+    decoding nested structs in one expression would cast the same sub-object
+    once per leaf.  Here every struct level (and every list of structs) is
+    cast once into a column of its own, in successive projections, and each
+    leaf then reads a plain field of an already cast value.
+    """
+    keep = list(keep or [])
+    stages: list[list[Column]] = []
+    counter = iter(range(1 << 30))
+
+    def stage(depth: int, expr: Column) -> Column:
+        name = f"_v{next(counter)}"
+        while len(stages) <= depth:
+            stages.append([])
+        stages[depth].append(expr.alias(name))
+        return F.col(name)
+
+    def plan(ref: Column, dtype: DataType, depth: int) -> Column:
+        if isinstance(dtype, StructType):
+            obj = stage(depth, F.try_variant_get(ref, "$", _variant_struct(dtype)))
+            return F.when(
+                obj.isNotNull(),
+                F.struct(*[plan(obj[f.name], f.dataType, depth + 1).alias(f.name) for f in dtype.fields]),
+            )
+        if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType):
+            et = dtype.elementType
+            items = stage(
+                depth,
+                F.transform(
+                    F.try_variant_get(ref, "$", "array<variant>"),
+                    lambda x: F.try_variant_get(x, "$", _variant_struct(et)),
+                ),
+            )
+            return F.transform(
+                items,
+                lambda s: F.when(
+                    s.isNotNull(), F.struct(*[decoded(s[f.name], f.dataType).alias(f.name) for f in et.fields])
+                ),
+            )
+        return decoded(ref, dtype)
+
+    root = stage(0, F.try_variant_get(F.col(doc), "$", _variant_struct(schema)))
+    final = [plan(root[f.name], f.dataType, 1).alias(f.name) for f in schema.fields]
+    out = df.select(*keep, doc)
+    for depth, cols in enumerate(stages):
+        out = out.select("*", *cols)
+    return out.select(*keep, *final)

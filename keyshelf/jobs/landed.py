@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, DecimalType, IntegerType, StructField, StructType, TimestampType
 
 from keyshelf.functions import json_text as jt
-from keyshelf.functions.tagged_json import decode_fields
+from keyshelf.functions.tagged_json import decode_frame
 from keyshelf.jobs.common import LINES, read_input
 from keyshelf.operators.lines import check_lines, rejected_lines
 
@@ -67,8 +67,8 @@ DECODED = StructType(
 
 def decoded_values(lines: DataFrame, schema: StructType = DECODED) -> DataFrame:
     """Typed values of every line holding one strict JSON object, repeats included."""
-    docs = _one_object(check_lines(lines))
-    return docs.select("path", "line_no", *decode_fields(F.try_parse_json("body"), schema))
+    docs = _one_object(check_lines(lines)).select("path", "line_no", F.try_parse_json("body").alias("_doc"))
+    return decode_frame(docs, "_doc", schema, keep=["path", "line_no"])
 
 
 def schema_census(lines: DataFrame) -> DataFrame:

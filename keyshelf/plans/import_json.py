@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from keyshelf.functions import json_text as jt
 from keyshelf.functions.keys import KEY
-from keyshelf.functions.tagged_json import decode_fields
+from keyshelf.functions.tagged_json import decode_frame
 from keyshelf.operators.layout import merge_into_table, write_new_table
 from keyshelf.operators.lines import check_lines, mark_repeated_keys
 from keyshelf.sources.json_lines import read_json_lines
@@ -34,20 +34,22 @@ def as_lines(spark: SparkSession, src) -> DataFrame:
     return read_json_lines(spark, src)
 
 
-def decode_documents(good: DataFrame, schema: StructType | None, *, variant: bool = False) -> DataFrame:
+def decode_documents(
+    good: DataFrame, schema: StructType | None, *, variant: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed documents from checked good lines; ``_id`` is the line's key.
 
     With ``variant`` each document is kept whole as ``doc VARIANT``, keeping
     its own value types, null apart from absent, and names that differ only
     in case.  Otherwise the fields of ``schema`` are decoded from their tags;
-    fields outside the schema are not loaded.
+    fields outside the schema are not loaded.  Columns in ``keep`` are carried
+    along after the key.
     """
-    doc = F.try_parse_json(F.col("body"))
+    parsed = good.select(F.col("key").alias(KEY), *keep, F.try_parse_json(F.col("body")).alias("_doc"))
     if variant:
-        return good.select(F.col("key").alias(KEY), doc.alias("doc"))
-    fields = [f for f in schema.fields if f.name != KEY]
-    decoded = decode_fields(doc, StructType(fields))
-    return good.select(F.col("key").alias(KEY), *decoded)
+        return parsed.withColumnRenamed("_doc", "doc")
+    fields = StructType([f for f in schema.fields if f.name != KEY])
+    return decode_frame(parsed, "_doc", fields, keep=[KEY, *keep])
 
 
 def document_schema(schema: StructType | None, variant: bool) -> StructType:
@@ -129,9 +131,4 @@ def import_json(
 
 
 def _with_order(guarded: DataFrame, schema, variant: bool) -> DataFrame:
-    doc = F.try_parse_json(F.col("body"))
-    if variant:
-        body = [doc.alias("doc")]
-    else:
-        body = decode_fields(doc, StructType([f for f in schema.fields if f.name != KEY]))
-    return guarded.select(F.col("key").alias(KEY), "arrived", "path", "line_no", *body)
+    return decode_documents(guarded, schema, variant=variant, keep=("arrived", "path", "line_no"))

@@ -122,7 +122,7 @@ def import_stream(
                  F.max(F.struct("arrived", "path", "line_no")).alias("_source"))
             .select("key", F.col("_b.body").alias("body"), "_source")
         )
-        typed = decode_documents(newest, full_schema).join(newest.select(F.col("key").alias(KEY), "_source"), KEY)
+        typed = decode_documents(newest, full_schema, keep=("_source",))
         if typed.take(1):
             merge_into_table(spark, typed, table, prefer="_source")
 
