@@ -166,11 +166,14 @@ def merge_into_table(
     *,
     check_keys: bool = True,
     prefer: str | None = None,
+    materialized: bool = False,
 ) -> Layout:
     """Load documents into an existing table; an incoming key replaces the stored document.
 
     With ``prefer`` (a column of both stored and incoming documents) the copy
     with the greater value wins instead, ties going to the incoming one.
+    ``materialized`` says ``incoming`` is already checkpointed or cheap to
+    read twice.
 
     Only ranges that incoming keys touch are read and rewritten; the split
     points stay as they are; new fields join the recorded schema (documents in
@@ -186,7 +189,8 @@ def merge_into_table(
     inc = with_range_id(conform(incoming, schema), layout.split_points, key)
     # Materialise the incoming rows once: the set of touched ranges and the
     # merge itself both read them, and they may be costly to recompute.
-    inc = inc.checkpoint(eager=True)
+    if not materialized:
+        inc = inc.checkpoint(eager=True)
     touched = sorted(r[0] for r in inc.select(RANGE_COL).distinct().collect())
     if not touched:
         write_layout(spark, path, Layout(schema=schema, split_points=layout.split_points, key=key))

@@ -124,8 +124,13 @@ def import_json(
         else:
             docs = _keep_one(_with_order(guarded, schema, variant), keep)
     docs = docs.select(*document_schema(schema, variant).fieldNames()) if not variant else docs
+    # Parse once: the range partitioner samples its input and the write reads
+    # it again, and re-running the line checks and JSON decoding for each
+    # costs more than reading back checkpointed rows.  Bad lines fail here,
+    # before any table exists.
+    docs = docs.checkpoint(eager=True)
     if table_exists(spark, sink):
-        merge_into_table(spark, docs, sink)
+        merge_into_table(spark, docs, sink, materialized=True)
     else:
         write_new_table(spark, docs, sink, partitions=partitions)
 
