@@ -20,6 +20,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from keyshelf import fs
 from keyshelf.functions.keys import KEY, check_split_points, range_id_of
 from keyshelf.functions.schema import conform, merge_schemas
+from keyshelf.operators.sizing import write_partitions
 from keyshelf.sources.table import (
     RANGE_COL,
     Layout,
@@ -40,7 +41,13 @@ def with_range_id(df: DataFrame, split_points: Sequence[str], key: str = KEY) ->
 
 
 def arrange(df: DataFrame, key: str = KEY, partitions: int | None = None) -> DataFrame:
-    """Range-shuffle and sort rows that carry ``range_id`` into write order."""
+    """Range-shuffle and sort rows that carry ``range_id`` into write order.
+
+    Without ``partitions`` the count follows the input size (see
+    :mod:`keyshelf.operators.sizing`).
+    """
+    if partitions is None:
+        partitions = write_partitions(df)
     if partitions:
         df = df.repartitionByRange(partitions, F.col(RANGE_COL), F.col(key))
     else:
@@ -130,6 +137,8 @@ def write_new_table(
             laid = guard_unique_non_null(laid, key)
         _write_ranges(laid, path)
     else:
+        if partitions is None:
+            partitions = write_partitions(df)
         if partitions:
             laid = df.repartitionByRange(partitions, F.col(key))
         else:
@@ -167,6 +176,7 @@ def merge_into_table(
     check_keys: bool = True,
     prefer: str | None = None,
     materialized: bool = False,
+    partitions: int | None = None,
 ) -> Layout:
     """Load documents into an existing table; an incoming key replaces the stored document.
 
@@ -200,7 +210,7 @@ def merge_into_table(
     both = stored.select(*schema.fieldNames(), RANGE_COL, F.lit(0).alias("_src")).unionByName(
         inc.select(*schema.fieldNames(), RANGE_COL, F.lit(1).alias("_src"))
     )
-    laid = arrange(both, key)
+    laid = arrange(both, key, partitions)
     rank_by = [F.col("_src").desc()] if prefer is None else [F.col(prefer).desc_nulls_last(), F.col("_src").desc()]
     w = Window.partitionBy(RANGE_COL, key).orderBy(*rank_by)
     laid = laid.withColumn("_rank", F.row_number().over(w))

@@ -107,6 +107,10 @@ def import_json(
     if schema is None and not variant:
         raise ValueError("give a schema, or variant=True to keep documents whole")
     lines = as_lines(spark, src)
+    if partitions is None:
+        from keyshelf.operators.sizing import write_partitions
+
+        partitions = write_partitions(lines)
     checked = check_lines(lines, id_field, allow_case_clash=variant).where(F.col("verdict").isNull() | (F.col("verdict") != jt.BLANK))
     if quarantine is not None:
         checked = mark_repeated_keys(checked).checkpoint(eager=True)
@@ -130,7 +134,7 @@ def import_json(
     # before any table exists.
     docs = docs.checkpoint(eager=True)
     if table_exists(spark, sink):
-        merge_into_table(spark, docs, sink, materialized=True)
+        merge_into_table(spark, docs, sink, materialized=True, partitions=partitions)
     else:
         write_new_table(spark, docs, sink, partitions=partitions)
 

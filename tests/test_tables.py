@@ -128,3 +128,20 @@ def test_copy_by_range_resumes(spark, scratch):
     copy_by_range(spark, src, sink, ["k020", "k040"])
     got = sorted(r["_id"] for r in read_table(spark, sink).collect())
     assert got == keys
+
+
+def test_one_range_over_many_tasks_stays_in_key_order(spark, scratch, monkeypatch):
+    from keyshelf.operators import sizing
+
+    src = fs.join(scratch, "src")
+    keys = [f"k{i:05d}" for i in range(3000)]
+    docs(spark, list(reversed(keys))).repartition(5).write.parquet(src)
+    monkeypatch.setattr(sizing, "TARGET_BYTES", 2_000)
+    df = spark.read.parquet(src)
+    assert sizing.write_partitions(df, target=2_000) > 8
+    path = fs.join(scratch, "t")
+    write_new_table(spark, df, path, ["k02900"], partitions=sizing.write_partitions(df, target=2_000))
+    files = fs.list_names(spark, fs.join(path, "range_id=0"))
+    assert len([f for f in files if f.endswith(".parquet")]) > 1
+    assert [r["_id"] for r in written_positions(spark, path).orderBy("pos").collect()] == keys
+    assert all(r["sorted"] and r["in_bounds"] for r in layout_report(spark, path).collect())
