@@ -21,6 +21,7 @@ from keyshelf.jobs.common import (
 from keyshelf.operators import ranges as rg
 from keyshelf.operators.layout import create_empty_table, write_new_table, written_positions
 from keyshelf.operators.rank import keys_at_ranks
+from keyshelf.operators.splits import sampled_split_points
 from keyshelf.sources.table import RANGE_COL, read_layout, read_table
 
 
@@ -51,9 +52,15 @@ def presplit_archive_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sort_stored_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the stored table in global key order over 16 ranges; positions as written."""
+    """Rewrite the stored table in global key order over 16 ranges; positions as written.
+
+    The 16 boundaries are quantiles of a bounded key sample; the write itself
+    uses as many tasks as the input size calls for, so one range may span
+    several files.
+    """
+    docs = read_input(spark, tables_dir, STORED)
     sink = fs.join(work_dir(spark, "sort-by-key"), "sink")
-    write_new_table(spark, read_input(spark, tables_dir, STORED), sink, partitions=16)
+    write_new_table(spark, docs, sink, sampled_split_points(docs, 16))
     return written_positions(spark, sink).select(KEY, "pos")
 
 

@@ -41,7 +41,10 @@ def keys_at_ranks(
     if wanted[0] < 0 or wanted[-1] >= n:
         raise ValueError(f"ranks must lie in [0, {n})")
     n_buckets = max(1, math.ceil(n / bucket_rows))
-    bounds = sampled_split_points(keys, n_buckets, key=key, seed=seed, n_rows=n) if n_buckets > 1 else []
+    # Bucket bounds only bound the work per task, so a small sample suffices.
+    bounds = (
+        sampled_split_points(keys, n_buckets, key=key, seed=seed, n_rows=n, per_range=8) if n_buckets > 1 else []
+    )
     bucketed = keys.withColumn("_b", range_id_of(F.col(key), bounds))
     counts = {r["_b"]: r["n"] for r in bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect()}
     starts, acc = [], 0

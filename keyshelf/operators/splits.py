@@ -58,6 +58,7 @@ def sampled_split_points(
     key: str = KEY,
     seed: int = 17,
     n_rows: int | None = None,
+    per_range: int = SAMPLE_PER_RANGE,
 ) -> list[str]:
     """About ``n_ranges`` equal key ranges from a bounded sample of the keys.
 
@@ -69,7 +70,7 @@ def sampled_split_points(
     n = n_rows if n_rows is not None else df.count()
     if n == 0:
         return []
-    fraction = min(1.0, SAMPLE_PER_RANGE * n_ranges / n)
+    fraction = min(1.0, per_range * n_ranges / n)
     keys = df.select(key).where(F.col(key).isNotNull())
     if fraction < 1.0:
         keys = keys.sample(fraction=fraction, seed=seed)

@@ -145,3 +145,12 @@ def test_one_range_over_many_tasks_stays_in_key_order(spark, scratch, monkeypatc
     assert len([f for f in files if f.endswith(".parquet")]) > 1
     assert [r["_id"] for r in written_positions(spark, path).orderBy("pos").collect()] == keys
     assert all(r["sorted"] and r["in_bounds"] for r in layout_report(spark, path).collect())
+
+
+def test_exact_ranks_over_many_buckets(spark):
+    from keyshelf.operators.rank import keys_at_ranks
+
+    keys = [f"k{i:05d}" for i in range(5000)]
+    df = spark.createDataFrame([(k,) for k in reversed(keys)], "_id string").repartition(7)
+    ranks = [0, 1, 777, 2500, 4998, 4999]
+    assert keys_at_ranks(df, ranks, bucket_rows=300) == {r: keys[r] for r in ranks}
