@@ -40,7 +40,7 @@ def with_range_id(df: DataFrame, split_points: Sequence[str], key: str = KEY) ->
     return df.withColumn(RANGE_COL, range_id_of(F.col(key), split_points))
 
 
-def arrange(df: DataFrame, key: str = KEY, partitions: int | None = None) -> DataFrame:
+def arrange(df: DataFrame, key: str = KEY, partitions: int | None = None, sort: bool = True) -> DataFrame:
     """Range-shuffle and sort rows that carry ``range_id`` into write order.
 
     Without ``partitions`` the count follows the input size (see
@@ -52,7 +52,7 @@ def arrange(df: DataFrame, key: str = KEY, partitions: int | None = None) -> Dat
         df = df.repartitionByRange(partitions, F.col(RANGE_COL), F.col(key))
     else:
         df = df.repartitionByRange(F.col(RANGE_COL), F.col(key))
-    return df.sortWithinPartitions(RANGE_COL, key)
+    return df.sortWithinPartitions(RANGE_COL, key) if sort else df
 
 
 def _write_ranges(df: DataFrame, path: str) -> None:
@@ -210,7 +210,8 @@ def merge_into_table(
     both = stored.select(*schema.fieldNames(), RANGE_COL, F.lit(0).alias("_src")).unionByName(
         inc.select(*schema.fieldNames(), RANGE_COL, F.lit(1).alias("_src"))
     )
-    laid = arrange(both, key, partitions)
+    # The window below sorts by (range_id, key, _src), which is also write order.
+    laid = arrange(both, key, partitions, sort=False)
     rank_by = [F.col("_src").desc()] if prefer is None else [F.col(prefer).desc_nulls_last(), F.col("_src").desc()]
     w = Window.partitionBy(RANGE_COL, key).orderBy(*rank_by)
     laid = laid.withColumn("_rank", F.row_number().over(w))
