@@ -19,7 +19,10 @@ from keyshelf.functions.keys import KEY
 from keyshelf.functions.tagged_json import decode_frame
 from keyshelf.operators.layout import merge_into_table, write_new_table
 from keyshelf.operators.lines import check_lines, mark_repeated_keys
-from keyshelf.sources.json_lines import read_json_lines
+from keyshelf import fs
+from keyshelf.operators.sizing import write_partitions
+from keyshelf.session import new_work_dir
+from keyshelf.sources.json_lines import number_lines, read_json_lines, read_raw_lines
 from keyshelf.sources.table import table_exists
 
 KEEP_ONLY = "only"  # a repeated key is an error
@@ -106,14 +109,25 @@ def import_json(
     """
     if schema is None and not variant:
         raise ValueError("give a schema, or variant=True to keep documents whole")
-    lines = as_lines(spark, src)
+    from_files = not isinstance(src, DataFrame)
+    lines = read_raw_lines(spark, src) if from_files else src
     if partitions is None:
-        from keyshelf.operators.sizing import write_partitions
-
         partitions = write_partitions(lines)
-    checked = check_lines(lines, id_field, allow_case_clash=variant).where(F.col("verdict").isNull() | (F.col("verdict") != jt.BLANK))
+    checked = check_lines(lines, id_field, allow_case_clash=variant).where(
+        F.col("verdict").isNull() | (F.col("verdict") != jt.BLANK)
+    )
+    staged = None
+    if from_files:
+        # One scan of the text and one pass of the line checks: the checked
+        # lines go to a columnar copy, and line numbers come from three of its
+        # small columns instead of a second scan of the text.
+        staged = new_work_dir(spark, "import-lines")
+        checked.drop("body").write.mode("overwrite").parquet(staged)
+        checked = number_lines(spark.read.parquet(staged)).withColumn("body", jt.strip_bom(F.col("text")))
     if quarantine is not None:
-        checked = mark_repeated_keys(checked).checkpoint(eager=True)
+        checked = mark_repeated_keys(checked)
+        if not from_files:
+            checked = checked.checkpoint(eager=True)
         (
             checked.where(F.col("verdict").isNotNull())
             .select("path", "line_no", F.col("verdict").alias("reason"), "text")
@@ -128,15 +142,19 @@ def import_json(
         else:
             docs = _keep_one(_with_order(guarded, schema, variant), keep)
     docs = docs.select(*document_schema(schema, variant).fieldNames()) if not variant else docs
-    # Parse once: the range partitioner samples its input and the write reads
-    # it again, and re-running the line checks and JSON decoding for each
-    # costs more than reading back checkpointed rows.  Bad lines fail here,
-    # before any table exists.
-    docs = docs.checkpoint(eager=True)
-    if table_exists(spark, sink):
-        merge_into_table(spark, docs, sink, materialized=True, partitions=partitions)
-    else:
-        write_new_table(spark, docs, sink, partitions=partitions)
+    if not from_files and quarantine is None:
+        # The range partitioner samples its input and the write reads it
+        # again; re-running the line checks for each costs more than reading
+        # back checkpointed rows.  Bad lines fail here, before any table exists.
+        docs = docs.checkpoint(eager=True)
+    try:
+        if table_exists(spark, sink):
+            merge_into_table(spark, docs, sink, materialized=True, partitions=partitions)
+        else:
+            write_new_table(spark, docs, sink, partitions=partitions)
+    finally:
+        if staged is not None:
+            fs.delete_tree(spark, staged)
 
 
 def _with_order(guarded: DataFrame, schema, variant: bool) -> DataFrame:

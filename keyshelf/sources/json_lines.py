@@ -16,9 +16,13 @@ from pyspark.sql import Window
 LINE_COLUMNS = ("path", "line_no", "arrived", "text")
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under ``path`` (recursively), numbered per file."""
-    raw = (
+def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under ``path`` with its file, split start and a per-task row id.
+
+    Within a file, (``_block``, ``_mid``) orders lines exactly as
+    ``line_no`` does; :func:`number_lines` turns them into line numbers.
+    """
+    return (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .text(path)
@@ -30,8 +34,15 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_mid"),
         )
     )
-    # Rows of one split are consecutive in one task, so their ids are
-    # consecutive too; the split's offset is the line count of earlier splits.
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Replace (``_block``, ``_mid``) by ``line_no``, 1-based within each file.
+
+    Rows of one split are consecutive in one task, so their ids are
+    consecutive too; a split's offset is the line count of the file's earlier
+    splits.  Only ``path``, ``_block`` and ``_mid`` are read for the counts.
+    """
     splits = raw.groupBy("path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
@@ -39,14 +50,19 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = splits.select(
         "path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
+    others = [c for c in raw.columns if c not in ("path", "_block", "_mid")]
     return raw.join(F.broadcast(splits), ["path", "_block"]).select(
         "path",
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
-        "arrived",
-        "text",
+        *others,
     )
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every file under ``path`` (recursively), numbered per file."""
+    return number_lines(read_raw_lines(spark, path)).select(*LINE_COLUMNS)
+
+
 def file_positions(lines: DataFrame) -> DataFrame:
     """Add ``pos``: the 1-based position of each line when files are read in name order."""
     files = lines.groupBy("path").agg(F.max("line_no").alias("_n"))

@@ -15,6 +15,7 @@ from keyshelf.functions.tagged_json import encode_documents
 from keyshelf.operators.layout import merge_into_table
 from keyshelf.operators.lines import check_lines
 from keyshelf.plans.import_json import decode_documents
+from keyshelf.sources.json_lines import number_lines
 from keyshelf.plans.upsert import last_write_per_key
 
 
@@ -56,18 +57,6 @@ def upsert_stream(batches: DataFrame, table: str, checkpoint: str, *, available_
     return writer.start()
 
 
-def _number_lines(raw: DataFrame) -> DataFrame:
-    splits = raw.groupBy("path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return raw.join(F.broadcast(splits), ["path", "_block"]).select(
-        "path",
-        (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
-        "arrived",
-        "text",
-    )
-
-
 def import_stream(
     spark: SparkSession,
     landing: str,
@@ -106,7 +95,7 @@ def import_stream(
     full_schema = StructType(list(schema.fields))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        lines = _number_lines(batch.withColumn("_mid", F.monotonically_increasing_id()))
+        lines = number_lines(batch.withColumn("_mid", F.monotonically_increasing_id()))
         checked = check_lines(lines).where(F.col("verdict").isNull() | (F.col("verdict") != jt.BLANK))
         checked = checked.checkpoint(eager=True)
         (

@@ -154,3 +154,27 @@ def test_exact_ranks_over_many_buckets(spark):
     df = spark.createDataFrame([(k,) for k in reversed(keys)], "_id string").repartition(7)
     ranks = [0, 1, 777, 2500, 4998, 4999]
     assert keys_at_ranks(df, ranks, bucket_rows=300) == {r: keys[r] for r in ranks}
+
+
+def test_import_from_files_numbers_lines_across_splits(spark, scratch):
+    # Made-up landed file for the test: many good lines, a broken one and a repeat.
+    landing = fs.join(scratch, "landing")
+    texts = [f'{{"_id":"k{i:04d}","v":{{"$int":"{i}"}}}}' for i in range(3000)]
+    texts[1234] = '{"_id":"broken"'
+    texts[2500] = '{"_id":"k0007","v":1}'
+    spark.createDataFrame([(t,) for t in texts], "value string").coalesce(1).write.text(landing)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        schema = docs(spark, ["a"]).schema
+        with pytest.raises(Exception):
+            import_json(spark, landing, fs.join(scratch, "strict"), schema=schema)
+        with pytest.raises(TableMissingError):
+            read_table(spark, fs.join(scratch, "strict"))
+        q = fs.join(scratch, "q")
+        import_json(spark, landing, fs.join(scratch, "sink"), schema=schema, quarantine=q)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {(r["line_no"], r["reason"]) for r in spark.read.parquet(q).collect()} == {
+        (1235, "malformed"), (2501, "duplicate_key")}
+    got = {r["_id"]: r["v"] for r in read_table(spark, fs.join(scratch, "sink")).collect()}
+    assert len(got) == 2998 and got["k0007"] == 7 and got["k2999"] == 2999
