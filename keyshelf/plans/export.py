@@ -6,11 +6,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from keyshelf import fs
 from keyshelf.functions.keys import KEY
 from keyshelf.functions.tagged_json import encode_documents
+from keyshelf.operators.keying import binary_sort_key
 from keyshelf.plans.copy import select_documents
 
 
@@ -57,10 +57,7 @@ def export_randomized(
         raise ValueError("num_splits must be a positive integer")
     _refuse_existing(spark, sink)
     docs = select_documents(spark, src)
-    if field not in docs.columns:
-        raise ValueError(f"sort field {field!r} is not a field of {src}")
-    if not isinstance(docs.schema[field].dataType, BinaryType):
-        raise TypeError(f"sort field {field!r} is {docs.schema[field].dataType.simpleString()}, not binary")
-    order = [F.col(field).asc_nulls_first(), F.col(KEY).asc_nulls_first()]
-    spread = docs.repartitionByRange(2 * int(num_splits), *order).sortWithinPartitions(*order)
-    encode_documents(spread).write.mode("errorifexists").text(sink)
+    keyed = binary_sort_key(docs, field, name="_sort")
+    order = [F.col("_sort").asc_nulls_first(), F.col(KEY).asc_nulls_first()]
+    spread = keyed.repartitionByRange(2 * int(num_splits), *order).sortWithinPartitions(*order)
+    encode_documents(spread, docs.columns).write.mode("errorifexists").text(sink)

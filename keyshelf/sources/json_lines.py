@@ -2,7 +2,8 @@
 
 The result has one row per line: ``path`` (the file), ``line_no`` (1-based),
 ``arrived`` (the file's modification time) and ``text`` (the line without its
-``\\n``).  Files may be split across tasks; line numbers are rebuilt from the
+``\\n``; a UTF-8 byte-order mark at the very start of a file is dropped by the
+line reader).  Files may be split across tasks; line numbers are rebuilt from the
 per-split line counts, a table with one row per file split that is joined
 back by broadcast, so no file is ever funnelled through a single task.
 """

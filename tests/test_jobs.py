@@ -6,7 +6,7 @@ import math
 import duckdb
 import pytest
 
-from keyshelf.jobs import copying, exporting, landed, merging, ranges
+from keyshelf.jobs import blocks, copying, exporting, landed, merging, ranges
 from tests import oracle
 
 WITH_SQL = [
@@ -39,6 +39,19 @@ WITH_SQL = [
     (merging.newest_wins, merging.NEWEST_WINS_SQL),
     (merging.clone_stored, merging.CLONE_SQL),
     (merging.resumable_stored_copy, merging.RESUMABLE_COPY_SQL),
+    (blocks.scan_stored, blocks.SCAN_STORED_SQL),
+    (blocks.write_new, blocks.WRITE_NEW_SQL),
+    (blocks.write_existing, blocks.WRITE_EXISTING_SQL),
+    (blocks.write_json_lines, blocks.WRITE_JSON_LINES_SQL),
+    (blocks.listed_fields, blocks.LISTED_FIELDS_SQL),
+    (blocks.keys_between, blocks.KEYS_BETWEEN_SQL),
+    (blocks.keys_from, blocks.KEYS_FROM_SQL),
+    (blocks.keys_until, blocks.KEYS_UNTIL_SQL),
+    (blocks.keys_reversed, blocks.KEYS_BETWEEN_SQL),
+    (blocks.keyed_on_path, blocks.KEYED_ON_PATH_SQL),
+    (blocks.field1_sort_key, blocks.FIELD1_SORT_KEY_SQL),
+    (blocks.split_into_files, blocks.SPLIT_INTO_FILES_SQL),
+    (blocks.sorted_by_field1, blocks.SORTED_BY_FIELD1_SQL),
 ]
 
 

@@ -178,3 +178,16 @@ def test_import_from_files_numbers_lines_across_splits(spark, scratch):
         (1235, "malformed"), (2501, "duplicate_key")}
     got = {r["_id"]: r["v"] for r in read_table(spark, fs.join(scratch, "sink")).collect()}
     assert len(got) == 2998 and got["k0007"] == 7 and got["k2999"] == 2999
+
+
+def test_assign_key_and_binary_sort_key(spark):
+    from keyshelf.operators.keying import assign_key, binary_sort_key
+
+    df = spark.createDataFrame([("a", 1, b"\x00"), ("b", 2, None)], "_id string, n bigint, f binary")
+    keyed = assign_key(df, "n")
+    assert [tuple(r) for r in keyed.orderBy("n").collect()] == [("1", 1, bytearray(b"\x00")), ("2", 2, None)]
+    with pytest.raises(Exception):
+        assign_key(df.union(spark.createDataFrame([("c", None, None)], df.schema)), "n").collect()
+    with pytest.raises(TypeError):
+        binary_sort_key(df, "n")
+    assert binary_sort_key(df, "f").columns == ["_id", "n", "f", "sort_key"]
