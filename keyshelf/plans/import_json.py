@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from keyshelf.functions import json_text as jt
 from keyshelf.functions.keys import KEY
-from keyshelf.functions.tagged_json import decode_frame
+from keyshelf.functions.tagged_json import decode_frame, infer_document_schema
 from keyshelf.operators.layout import merge_into_table, write_new_table
 from keyshelf.operators.lines import check_lines, mark_repeated_keys
 from keyshelf import fs
@@ -95,7 +95,9 @@ def import_json(
 
     * ``id_field`` names the string field that becomes the key ``_id``; the
       field itself is kept and any ``_id`` in the line is replaced.
-    * ``schema`` declares the fields to decode; ``variant=True`` keeps each
+    * ``schema`` declares the fields to decode, or ``"infer"`` derives it from
+      all good lines in one aggregation (tag objects become their types,
+      fields whose kinds differ stay variants); ``variant=True`` keeps each
       document whole instead.
     * Without ``quarantine`` any bad line fails the load, as does a repeated
       key unless ``keep`` is ``"first"`` or ``"latest"``; the failure happens
@@ -124,6 +126,10 @@ def import_json(
         staged = new_work_dir(spark, "import-lines")
         checked.drop("body").write.mode("overwrite").parquet(staged)
         checked = number_lines(spark.read.parquet(staged)).withColumn("body", jt.strip_bom(F.col("text")))
+    if isinstance(schema, str) and schema == "infer":
+        good = checked.where(F.col("verdict").isNull()).select(F.try_parse_json("body").alias("_doc"))
+        schema = infer_document_schema(good, "_doc")
+        schema = StructType([StructField(KEY, StringType())] + [f for f in schema.fields if f.name != KEY])
     if quarantine is not None:
         checked = mark_repeated_keys(checked)
         if not from_files:
