@@ -148,11 +148,10 @@ def import_json(
         else:
             docs = _keep_one(_with_order(guarded, schema, variant), keep)
     docs = docs.select(*document_schema(schema, variant).fieldNames()) if not variant else docs
-    if not from_files and quarantine is None:
-        # The range partitioner samples its input and the write reads it
-        # again; re-running the line checks for each costs more than reading
-        # back checkpointed rows.  Bad lines fail here, before any table exists.
-        docs = docs.checkpoint(eager=True)
+    # The range partitioner samples its input and the write reads it again;
+    # decoding every line for each costs more than reading back checkpointed
+    # rows.  Bad lines fail here, before any table exists.
+    docs = docs.checkpoint(eager=True)
     try:
         if table_exists(spark, sink):
             merge_into_table(spark, docs, sink, materialized=True, partitions=partitions)
