@@ -134,12 +134,14 @@ def import_json(
         checked = mark_repeated_keys(checked)
         if not from_files:
             checked = checked.checkpoint(eager=True)
-        (
-            checked.where(F.col("verdict").isNotNull())
-            .select("path", "line_no", F.col("verdict").alias("reason"), "text")
-            .write.mode("errorifexists")
-            .parquet(quarantine)
-        )
+        if not fs.exists(spark, fs.join(quarantine, "_SUCCESS")):
+            # a rerun after a stop finds the committed quarantine and keeps it
+            (
+                checked.where(F.col("verdict").isNotNull())
+                .select("path", "line_no", F.col("verdict").alias("reason"), "text")
+                .write.mode("errorifexists")
+                .parquet(quarantine)
+            )
         docs = decode_documents(checked.where(F.col("verdict").isNull()), schema, variant=variant)
     else:
         guarded = _fail_on_bad(checked)

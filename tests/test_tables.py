@@ -214,3 +214,18 @@ def test_import_with_inferred_schema(spark, scratch, tables):
     with pytest.raises(ValueError):
         # landed documents spell one field both "note" and "Note"
         import_json(spark, landed, fs.join(scratch, "landed"), schema="infer", keep="first")
+
+
+def test_import_with_quarantine_reruns_to_the_same_result(spark, scratch):
+    # Made-up landed lines for the test, one of them deliberately broken.
+    lines = spark.createDataFrame(
+        [("f", 1, '{"_id":"a","v":1}'), ("f", 2, "{oops"), ("f", 3, '{"_id":"a","v":2}')],
+        "path string, line_no long, text string",
+    ).withColumn("arrived", F.current_timestamp())
+    schema = docs(spark, ["a"]).schema
+    sink, q = fs.join(scratch, "sink"), fs.join(scratch, "q")
+    import_json(spark, lines, sink, schema=schema, quarantine=q)
+    import_json(spark, lines, sink, schema=schema, quarantine=q)
+    assert [tuple(r) for r in read_table(spark, sink).select("_id", "v").collect()] == [("a", 1)]
+    assert sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(q).collect()) == [
+        (2, "malformed"), (3, "duplicate_key")]
