@@ -97,6 +97,31 @@ def _least_keys(spark: SparkSession, path: str, key: str) -> list[str]:
     return [r["k"] for r in rows]
 
 
+def _data_files(spark: SparkSession, path: str) -> set[str]:
+    return {
+        f"{folder}/{name}"
+        for folder in fs.list_names(spark, path)
+        if folder.startswith(RANGE_COL + "=")
+        for name in fs.list_names(spark, fs.join(path, folder))
+        if not name.startswith(("_", "."))
+    }
+
+
+def _refuse_leftovers(spark: SparkSession, path: str, before: set[str]) -> None:
+    """Fail when files of an earlier, stopped write survived this one.
+
+    A rerun rewrites the same ranges as the stopped run and so replaces all
+    of its files; files that survive belong to ranges this run did not
+    write, and publishing the table would mix them in.
+    """
+    leftover = before & _data_files(spark, path)
+    if leftover:
+        raise RuntimeError(
+            f"{path} holds {len(leftover)} files of an earlier stopped write in ranges this run "
+            f"did not rewrite (for example {sorted(leftover)[0]}); move them away and run again"
+        )
+
+
 def _renumber_ranges(spark: SparkSession, path: str) -> None:
     """Close gaps left by empty partitions so folder numbers count split points."""
     present = table_folder_ranges(spark, path)
@@ -130,12 +155,14 @@ def write_new_table(
     if table_exists(spark, path):
         raise TableExistsError(f"table already exists: {path}")
     _check_key(df, key)
+    before = _data_files(spark, path)
     if split_points is not None:
         points = check_split_points(split_points)
         laid = arrange(with_range_id(df, points, key), key, partitions)
         if check_keys:
             laid = guard_unique_non_null(laid, key)
         _write_ranges(laid, path)
+        _refuse_leftovers(spark, path, before)
     else:
         if partitions is None:
             partitions = write_partitions(df)
@@ -148,6 +175,7 @@ def write_new_table(
             laid = guard_unique_non_null(laid, key, by_range=False)
         laid = laid.withColumn(RANGE_COL, F.spark_partition_id())
         _write_ranges(laid, path)
+        _refuse_leftovers(spark, path, before)
         _renumber_ranges(spark, path)
         points = _least_keys(spark, path, key)
     layout = Layout(schema=df.schema, split_points=points, key=key)

@@ -229,3 +229,23 @@ def test_import_with_quarantine_reruns_to_the_same_result(spark, scratch):
     assert [tuple(r) for r in read_table(spark, sink).select("_id", "v").collect()] == [("a", 1)]
     assert sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(q).collect()) == [
         (2, "malformed"), (3, "duplicate_key")]
+
+
+def test_rerun_after_a_stopped_write(spark, scratch):
+    from keyshelf.sources.table import LAYOUT_FILE
+
+    path = fs.join(scratch, "t")
+    keys = [f"k{i:03d}" for i in range(50)]
+    write_new_table(spark, docs(spark, keys), path, ["k010", "k020"])
+    # a stop before the layout descriptor is written (simulated for the test)
+    layout_text = fs.read_text(spark, fs.join(path, LAYOUT_FILE))
+    fs.rename(spark, fs.join(path, LAYOUT_FILE), fs.join(scratch, "saved-layout"))
+    write_new_table(spark, docs(spark, keys), path, ["k010", "k020"])
+    assert sorted(r["_id"] for r in read_table(spark, path).collect()) == keys
+    assert fs.read_text(spark, fs.join(path, LAYOUT_FILE)) == layout_text
+    # a rerun that no longer writes range 2 must not publish its stale files
+    fs.rename(spark, fs.join(path, LAYOUT_FILE), fs.join(scratch, "saved-layout-2"))
+    with pytest.raises(RuntimeError):
+        write_new_table(spark, docs(spark, keys[:15]), path, ["k010", "k020"])
+    with pytest.raises(TableMissingError):
+        read_table(spark, path)
