@@ -48,3 +48,18 @@ def test_export_is_a_scan_without_shuffle(spark, tables):
     assert "Exchange" not in plan and "EvalPython" not in plan
     ordered = docs.repartitionByRange(8, F.col("field1").asc_nulls_first(), "_id").sortWithinPartitions("field1", "_id")
     assert plan_of(encode_documents(ordered)).count("Exchange") == 1
+
+
+def test_split_table_is_broadcast_only_under_its_bound(spark, tables, monkeypatch):
+    from keyshelf.sources import json_lines
+
+    raw = spark.read.parquet(f"{tables}/json_lines.parquet").select(
+        "path", F.lit(0).cast("long").alias("_block"), F.monotonically_increasing_id().alias("_mid"), "text"
+    )
+    assert "BroadcastHashJoin" in plan_of(json_lines.number_lines(raw))
+    monkeypatch.setattr(json_lines, "BROADCAST_SPLITS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan_of(json_lines.number_lines(raw))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
