@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
+from keyshelf import fs
 from keyshelf.functions import json_text as jt
 from keyshelf.functions.keys import KEY
 from keyshelf.functions.tagged_json import decode_frame, infer_document_schema
 from keyshelf.operators.layout import merge_into_table, write_new_table
 from keyshelf.operators.lines import check_lines, mark_repeated_keys
-from keyshelf import fs
 from keyshelf.operators.sizing import write_partitions
 from keyshelf.session import new_work_dir
 from keyshelf.sources.json_lines import number_lines, read_json_lines, read_raw_lines
@@ -66,7 +66,9 @@ def _fail_on_bad(checked: DataFrame) -> DataFrame:
         F.lit("rejected JSON line "), F.col("path"), F.lit(":"), F.col("line_no").cast("string"),
         F.lit(" ("), F.col("verdict"), F.lit(")"),
     )
-    return checked.withColumn("key", F.when(F.col("verdict").isNotNull(), F.raise_error(bad)).otherwise(F.col("key")))
+    return checked.withColumn(
+        "key", F.when(F.col("verdict").isNotNull(), F.raise_error(bad)).otherwise(F.col("key"))
+    )
 
 
 def _keep_one(docs: DataFrame, keep: str) -> DataFrame:
@@ -100,8 +102,8 @@ def import_json(
       fields whose kinds differ stay variants); ``variant=True`` keeps each
       document whole instead.
     * Without ``quarantine`` any bad line fails the load, as does a repeated
-      key unless ``keep`` is ``"first"`` or ``"latest"``; the failure happens
-      inside the write job, so no table is left behind.
+      key unless ``keep`` is ``"first"`` or ``"latest"``; the failure comes
+      before the sink is created or changed, so no partial table is left.
     * With ``quarantine`` (a folder) bad lines and later repeats of a key are
       written there with their path, line number and reason, and the load
       never fails on a line.
@@ -118,18 +120,38 @@ def import_json(
     checked = check_lines(lines, id_field, allow_case_clash=variant).where(
         F.col("verdict").isNull() | (F.col("verdict") != jt.BLANK)
     )
-    staged = None
-    if from_files:
-        # One scan of the text and one pass of the line checks: the checked
-        # lines go to a columnar copy, and line numbers come from three of its
-        # small columns instead of a second scan of the text.
-        staged = new_work_dir(spark, "import-lines")
-        checked.drop("body").write.mode("overwrite").parquet(staged)
-        checked = number_lines(spark.read.parquet(staged)).withColumn("body", jt.strip_bom(F.col("text")))
-    if isinstance(schema, str) and schema == "infer":
-        good = checked.where(F.col("verdict").isNull()).select(F.try_parse_json("body").alias("_doc"))
-        schema = infer_document_schema(good, "_doc")
-        schema = StructType([StructField(KEY, StringType())] + [f for f in schema.fields if f.name != KEY])
+    staged = new_work_dir(spark, "import-lines") if from_files else None
+    try:
+        if staged is not None:
+            # One scan of the text and one pass of the line checks: the checked
+            # lines go to a columnar copy, and line numbers come from three of
+            # its small columns instead of a second scan of the text.
+            checked.drop("body").write.mode("overwrite").parquet(staged)
+            checked = number_lines(spark.read.parquet(staged)).withColumn("body", jt.strip_bom(F.col("text")))
+        if isinstance(schema, str) and schema == "infer":
+            schema = _inferred_schema(checked)
+        docs = _documents(spark, checked, schema, variant, keep, quarantine, from_files)
+        # The range partitioner samples its input and the write reads it
+        # again; decoding every line for each costs more than reading back
+        # checkpointed rows.  Bad lines fail here, before any table exists.
+        docs = docs.checkpoint(eager=True)
+        if table_exists(spark, sink):
+            merge_into_table(spark, docs, sink, materialized=True, partitions=partitions)
+        else:
+            write_new_table(spark, docs, sink, partitions=partitions)
+    finally:
+        if staged is not None:
+            fs.delete_tree(spark, staged)
+
+
+def _inferred_schema(checked: DataFrame) -> StructType:
+    good = checked.where(F.col("verdict").isNull()).select(F.try_parse_json("body").alias("_doc"))
+    schema = infer_document_schema(good, "_doc")
+    return StructType([StructField(KEY, StringType())] + [f for f in schema.fields if f.name != KEY])
+
+
+def _documents(spark, checked, schema, variant, keep, quarantine, from_files) -> DataFrame:
+    """The documents to load, one per key; bad lines fail or go to the quarantine."""
     if quarantine is not None:
         checked = mark_repeated_keys(checked)
         if not from_files:
@@ -149,19 +171,7 @@ def import_json(
             docs = decode_documents(guarded, schema, variant=variant)
         else:
             docs = _keep_one(_with_order(guarded, schema, variant), keep)
-    docs = docs.select(*document_schema(schema, variant).fieldNames()) if not variant else docs
-    # The range partitioner samples its input and the write reads it again;
-    # decoding every line for each costs more than reading back checkpointed
-    # rows.  Bad lines fail here, before any table exists.
-    docs = docs.checkpoint(eager=True)
-    try:
-        if table_exists(spark, sink):
-            merge_into_table(spark, docs, sink, materialized=True, partitions=partitions)
-        else:
-            write_new_table(spark, docs, sink, partitions=partitions)
-    finally:
-        if staged is not None:
-            fs.delete_tree(spark, staged)
+    return docs if variant else docs.select(*document_schema(schema, variant).fieldNames())
 
 
 def _with_order(guarded: DataFrame, schema, variant: bool) -> DataFrame:
