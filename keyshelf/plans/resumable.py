@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf import fs
-from keyshelf.functions.keys import KEY, check_split_points
+from keyshelf.functions.keys import KEY, check_split_points, range_id_of
 from keyshelf.operators.layout import _write_ranges, create_empty_table
 from keyshelf.sources.table import RANGE_COL, read_layout, read_source
 
@@ -32,8 +32,9 @@ def copy_by_range(
     in the sink exactly once, whatever the stops.
     """
     points = check_split_points(split_points)
-    probe = read_source(spark, src)
-    create_empty_table(spark, sink, probe.schema, points)
+    # One source DataFrame for every job, so its file listing is done once.
+    source = read_source(spark, src)
+    create_empty_table(spark, sink, source.schema, points)
     points = read_layout(spark, sink).split_points
     progress = fs.join(sink, PROGRESS_DIR)
     done = {int(n.split("=", 1)[1]) for n in fs.list_names(spark, progress) if n.startswith("done=")}
@@ -43,11 +44,9 @@ def copy_by_range(
         lo_range, hi_range = group[0], group[-1]
         start = None if lo_range == 0 else points[lo_range - 1]
         stop = None if hi_range >= len(points) else points[hi_range]
-        docs = read_source(spark, src, start_key=start)
+        docs = source if start is None else source.where(F.col(KEY) >= F.lit(start))
         if stop is not None:
             docs = docs.where(F.col(KEY) < F.lit(stop))
-        from keyshelf.functions.keys import range_id_of
-
         laid = (
             docs.withColumn(RANGE_COL, range_id_of(F.col(KEY), points))
             .where(F.col(RANGE_COL).isin(group))
