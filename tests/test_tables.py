@@ -249,3 +249,33 @@ def test_rerun_after_a_stopped_write(spark, scratch):
         write_new_table(spark, docs(spark, keys[:15]), path, ["k010", "k020"])
     with pytest.raises(TableMissingError):
         read_table(spark, path)
+
+
+def test_randomized_export_orders_unsigned_bytes_nulls_first(spark, scratch):
+    from keyshelf.sources.json_lines import file_positions, read_json_lines
+
+    # field1 values in ascending unsigned order, with a tie broken by key
+    values = [("k9", None), ("k1", b"\x00"), ("k8", b"\x00\x00"), ("k2", b"\x7f"), ("k7", b"\x80"),
+              ("k3", b"\xff"), ("k4", b"\xff")]
+    df = spark.createDataFrame(values, "_id string, field1 binary").repartition(3)
+    src = fs.join(scratch, "src")
+    write_new_table(spark, df, src, [])
+    out = fs.join(scratch, "out")
+    export_randomized(spark, src, out, num_splits=2)
+    lines = file_positions(read_json_lines(spark, out))
+    order = [r["_id"] for r in lines.select(F.get_json_object("text", "$._id").alias("_id"), "pos").orderBy("pos").collect()]
+    assert order == ["k9", "k1", "k8", "k2", "k7", "k3", "k4"]
+    assert len({r["path"] for r in lines.select("path").collect()}) <= 4
+
+
+def test_empty_tables_export_and_presplit(spark, scratch):
+    schema = docs(spark, ["a"]).schema
+    empty = spark.createDataFrame([], schema)
+    src = fs.join(scratch, "src")
+    write_new_table(spark, empty, src, ["m"])
+    assert read_table(spark, src).count() == 0
+    out = fs.join(scratch, "out")
+    export_json(spark, src, out)
+    assert spark.read.text(out).count() == 0
+    assert create_empty_table(spark, fs.join(scratch, "p"), schema, read_layout(spark, src).split_points)
+    assert read_layout(spark, fs.join(scratch, "p")).split_points == ["m"]
