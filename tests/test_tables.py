@@ -279,3 +279,28 @@ def test_empty_tables_export_and_presplit(spark, scratch):
     assert spark.read.text(out).count() == 0
     assert create_empty_table(spark, fs.join(scratch, "p"), schema, read_layout(spark, src).split_points)
     assert read_layout(spark, fs.join(scratch, "p")).split_points == ["m"]
+
+
+def test_variant_import_keeps_kinds_and_null_versus_absent(spark, scratch):
+    # Made-up landed lines for the test: the same field as number, string, object, null and absent.
+    lines = spark.createDataFrame(
+        [("f", 1, '{"_id":"a","v":1}'), ("f", 2, '{"_id":"b","v":"x"}'), ("f", 3, '{"_id":"c","v":{"k":1}}'),
+         ("f", 4, '{"_id":"d","v":null}'), ("f", 5, '{"_id":"e","V":2,"v":3}'), ("f", 6, '{"_id":"f"}')],
+        "path string, line_no long, text string",
+    ).withColumn("arrived", F.current_timestamp())
+    sink = fs.join(scratch, "sink")
+    import_json(spark, lines, sink, variant=True)
+    got = {
+        r["_id"]: (r["kind"], r["isnull"], r["V"], r["absent"])
+        for r in read_table(spark, sink).select(
+            "_id",
+            F.schema_of_variant(F.try_variant_get("doc", "$.v", "variant")).alias("kind"),
+            F.is_variant_null(F.try_variant_get("doc", "$.v", "variant")).alias("isnull"),
+            F.try_variant_get("doc", "$.V", "int").alias("V"),
+            F.try_variant_get("doc", "$.v", "variant").isNull().alias("absent"),
+        ).collect()
+    }
+    assert got["a"][0] == "BIGINT" and got["b"][0] == "STRING" and got["c"][0].startswith("OBJECT")
+    assert got["d"][1] is True and got["d"][3] is False
+    assert got["f"][3] is True
+    assert got["e"][2] == 2
