@@ -251,27 +251,31 @@ def _checksums(docs: DataFrame, points, table: str) -> DataFrame:
 
 
 def range_checksums(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count and order-independent content checksum per stored range, for both tables.
+    """Per stored range: count and order-independent checksum of both tables, side by side.
 
     The checksum combines a sum and an XOR of a 64-bit hash of every column of
-    each document, so two tables hold the same documents in a range exactly
-    when (barring hash collisions) their counts and checksums agree.
+    each document, so a range of a copy holds the same documents as its source
+    exactly when (barring hash collisions) counts and checksums agree; ``same``
+    says so.  Each table is read once and reduced to one row per range.
     """
     frame, points = rg.ranges_frame(tablet_ranges(spark, tables_dir, STORED_PATH))
-    parts = [
-        _checksums(read_input(spark, tables_dir, STORED), points, STORED),
-        _checksums(read_input(spark, tables_dir, ARCHIVE), points, ARCHIVE),
-    ]
-    sums = parts[0].unionByName(parts[1])
-    grid = frame.select(
-        "*", F.explode(F.array(F.lit(STORED), F.lit(ARCHIVE))).alias("table")
-    )
-    return grid.join(sums, ["table", "range_id"], "left").select(
-        "table",
+
+    def side(name: str, suffix: str) -> DataFrame:
+        return _checksums(read_input(spark, tables_dir, name), points, name).select(
+            "range_id", F.col("n_docs").alias(f"n_{suffix}"), F.col("checksum").alias(f"checksum_{suffix}")
+        )
+
+    out = frame.join(side(STORED, "source"), "range_id", "left").join(side(ARCHIVE, "target"), "range_id", "left")
+    out = out.select(
         "tablet_id",
         "start_key",
-        F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"),
-        F.coalesce("checksum", F.lit("0:0")).alias("checksum"),
+        F.coalesce("n_source", F.lit(0)).cast("long").alias("n_source"),
+        F.coalesce("n_target", F.lit(0)).cast("long").alias("n_target"),
+        F.coalesce("checksum_source", F.lit("0:0")).alias("checksum_source"),
+        F.coalesce("checksum_target", F.lit("0:0")).alias("checksum_target"),
+    )
+    return out.withColumn(
+        "same", (F.col("n_source") == F.col("n_target")) & (F.col("checksum_source") == F.col("checksum_target"))
     )
 
 

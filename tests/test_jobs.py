@@ -4,6 +4,7 @@ import bisect
 import math
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from keyshelf.jobs import blocks, copying, exporting, landed, merging, ranges
@@ -165,3 +166,18 @@ def test_line_reports(spark, tables):
     est = landed.estimated_distinct_keys(lines).first()["approx_keys"]
     assert est > 0
     con.close()
+
+
+def test_range_checksums_agree_exactly_for_a_copy(spark, tables):
+    from keyshelf.jobs.ranges import _checksums
+
+    docs = spark.read.parquet(f"{tables}/shipment_docs.parquet")
+    points = ["00000030", "00040404"]
+    a = {r["range_id"]: (r["n_docs"], r["checksum"]) for r in _checksums(docs, points, "a").collect()}
+    b = {r["range_id"]: (r["n_docs"], r["checksum"]) for r in _checksums(docs.repartition(3), points, "b").collect()}
+    assert a == b
+    changed = docs.withColumn("note", F.when(F.col("_id") == F.lit(docs.first()["_id"]), "x").otherwise(F.col("note")))
+    c = {r["range_id"]: r["checksum"] for r in _checksums(changed, points, "c").collect()}
+    assert sum(c[k] != a[k][1] for k in a) == 1
+    report = ranges.range_checksums(spark, tables).collect()
+    assert {"tablet_id", "same"} <= set(report[0].asDict())
