@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,8 +120,6 @@ def approx_stored_splits(spark: SparkSession, tables_dir: str, n_ranges: int = 1
     n = keys.count()
     fraction = min(1.0, APPROX_SAMPLE / max(1, n))
     sample = keys if fraction >= 1.0 else keys.sample(fraction=fraction, seed=seed)
-    from pyspark.sql import Window
-
     ranked = sample.select(
         KEY,
         F.row_number().over(Window.orderBy(KEY)).alias("_r"),
@@ -167,7 +166,9 @@ def rebalance_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     sink = fs.join(work_dir(spark, "rebalance"), "sink")
     write_new_table(spark, docs, sink, final)
     recorded = read_layout(spark, sink).split_points
-    return spark.createDataFrame([(k, k in new_keys and k not in old_keys) for k in recorded], "split_key string, is_new boolean")
+    return spark.createDataFrame(
+        [(k, k in new_keys and k not in old_keys) for k in recorded], "split_key string, is_new boolean"
+    )
 
 
 def merge_small_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
