@@ -36,16 +36,19 @@ def mark_repeated_keys(checked: DataFrame) -> DataFrame:
 
     The first line per key comes from a partially aggregated ``min`` over
     (path, line_no), joined back on the key; AQE's skew-join handling splits a
-    key that repeats on a large share of lines.
+    key that repeats on a large share of lines.  Only good lines take part in
+    the join: rejected lines (whose keys are mostly null) bypass it, so they
+    never pile up in one partition.
     """
     good = checked.where(F.col("verdict").isNull())
+    rest = checked.where(F.col("verdict").isNotNull())
     first = good.groupBy("key").agg(F.min(F.struct(*ORDER)).alias("_first"))
-    joined = checked.join(first, "key", "left")
+    joined = good.join(first, "key")
     is_first = (F.col("_first.path") == F.col("path")) & (F.col("_first.line_no") == F.col("line_no"))
-    return joined.withColumn(
-        "verdict",
-        F.when(F.col("verdict").isNull() & ~is_first, F.lit(jt.DUPLICATE_KEY)).otherwise(F.col("verdict")),
+    marked = joined.withColumn(
+        "verdict", F.when(is_first, F.lit(None).cast("string")).otherwise(F.lit(jt.DUPLICATE_KEY))
     ).drop("_first")
+    return marked.unionByName(rest)
 
 
 def rejected_lines(lines: DataFrame, key_field: str = "_id") -> DataFrame:
