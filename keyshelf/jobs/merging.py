@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyshelf import fs
 from keyshelf.functions.keys import KEY
@@ -10,7 +11,7 @@ from keyshelf.jobs.common import ARCHIVE, BATCHES, STORED, STORED_PATH, read_inp
 from keyshelf.operators.layout import create_empty_table, merge_into_table, write_new_table
 from keyshelf.plans.copy import copy_table
 from keyshelf.plans.resumable import copy_by_range
-from keyshelf.plans.upsert import newest_version_per_key, upsert_batches
+from keyshelf.plans.upsert import upsert_batches, upsert_newest
 from keyshelf.sources.table import RANGE_COL, read_table
 
 
@@ -35,11 +36,12 @@ def apply_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def newest_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per key the version with the newest update time, written as a table in key order."""
-    merged = newest_version_per_key(read_input(spark, tables_dir, STORED), read_input(spark, tables_dir, BATCHES))
-    path = fs.join(work_dir(spark, "upsert-newest"), "merged")
-    write_new_table(spark, merged, path, tablet_split_points(spark, tables_dir, STORED_PATH))
-    return read_table(spark, path).select(KEY, "source", "batch_id", "batch_pos", "updated")
+    """Incoming versions merged into the stored table, the newest update time winning per key."""
+    path = _stored_table(spark, tables_dir, "upsert-newest")
+    upsert_newest(spark, read_input(spark, tables_dir, BATCHES), path)
+    return read_table(spark, path).select(
+        KEY, F.coalesce("source", F.lit("stored")).alias("source"), "batch_id", "batch_pos", "updated"
+    )
 
 
 def clone_stored(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -202,14 +202,15 @@ def merge_into_table(
     path: str,
     *,
     check_keys: bool = True,
-    prefer: str | None = None,
+    prefer: str | Column | None = None,
     materialized: bool = False,
     partitions: int | None = None,
 ) -> Layout:
     """Load documents into an existing table; an incoming key replaces the stored document.
 
-    With ``prefer`` (a column of both stored and incoming documents) the copy
-    with the greater value wins instead, ties going to the incoming one.
+    With ``prefer`` (a column name, or an expression over the merged
+    schema's columns) the copy with the greater value wins instead, ties going
+    to the incoming one.
     ``materialized`` says ``incoming`` is already checkpointed or cheap to
     read twice.
 
@@ -240,7 +241,11 @@ def merge_into_table(
     )
     # The window below sorts by (range_id, key, _src), which is also write order.
     laid = arrange(both, key, partitions, sort=False)
-    rank_by = [F.col("_src").desc()] if prefer is None else [F.col(prefer).desc_nulls_last(), F.col("_src").desc()]
+    if prefer is None:
+        rank_by = [F.col("_src").desc()]
+    else:
+        preferred = F.col(prefer) if isinstance(prefer, str) else prefer
+        rank_by = [preferred.desc_nulls_last(), F.col("_src").desc()]
     w = Window.partitionBy(RANGE_COL, key).orderBy(*rank_by)
     laid = laid.withColumn("_rank", F.row_number().over(w))
     if check_keys:

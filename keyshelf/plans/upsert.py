@@ -57,3 +57,27 @@ def newest_version_per_key(stored: DataFrame, batches: DataFrame, time_col: str
     payload = [c for c in both.columns if c not in (KEY, "_is_batch")]
     win = both.groupBy(KEY).agg(F.max_by(F.struct(*payload), order).alias("_d"))
     return win.select(KEY, *[F.col(f"_d.{c}").alias(c) for c in payload])
+
+
+def newest_batch_version_per_key(batches: DataFrame, time_col: str = "updated") -> DataFrame:
+    """Per key, the incoming row with the newest ``time_col`` (null oldest), ties
+    to the greatest (batch_id, batch_pos); marked ``source = "batch"`` and
+    keeping its batch position."""
+    payload = [c for c in batches.columns if c not in (KEY, "loaded_at")]
+    order = F.struct(F.col(time_col).isNotNull(), F.col(time_col), F.col("batch_id"), F.col("batch_pos"))
+    best = batches.groupBy(KEY).agg(F.max_by(F.struct(*payload), order).alias("_d"))
+    return best.select(KEY, *[F.col(f"_d.{c}").alias(c) for c in payload], F.lit("batch").alias("source"))
+
+
+def upsert_newest(spark: SparkSession, batches: DataFrame, table: str, time_col: str = "updated") -> None:
+    """Merge incoming versions into an existing table, the newest ``time_col`` winning per key.
+
+    Incoming rows are first reduced to one per key; each then meets the stored
+    document with its key in the merge, where the newer time wins (a null
+    time loses, a tie goes to the incoming row).  Only ranges that incoming
+    keys touch are rewritten.  Stored documents have null ``source``,
+    ``batch_id`` and ``batch_pos``.
+    """
+    newest = newest_batch_version_per_key(batches, time_col)
+    prefer = F.struct(F.col(time_col).isNotNull(), F.col(time_col))
+    merge_into_table(spark, newest, table, prefer=prefer)
