@@ -267,7 +267,8 @@ def written_positions(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a table with ``pos``, their 1-based position as written.
 
     Order is range by number, then files by name, then rows inside each file.
-    Per-file offsets come from a small aggregate joined back on the file name.
+    Per-file offsets come from a one-row-per-file aggregate joined back on
+    the file name.
     """
     df = read_table(spark, path, with_range=True).select(
         "*",
@@ -279,6 +280,9 @@ def written_positions(spark: SparkSession, path: str) -> DataFrame:
     files = files.select(
         RANGE_COL, "_file", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset")
     )
+    # one row per file: broadcast while the file count, known before any job, is small
+    if len(df.inputFiles()) <= 2_000_000:
+        files = F.broadcast(files)
     return (
         df.join(files, [RANGE_COL, "_file"])
         .withColumn("pos", (F.col("_offset") + F.col("_row") + 1).cast("long"))

@@ -85,6 +85,8 @@ def file_positions(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("path").agg(F.max("line_no").alias("_n"))
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("path", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    if len(lines.inputFiles()) <= BROADCAST_SPLITS:
+        files = F.broadcast(files)
     return lines.join(files, "path").withColumn(
         "pos", (F.col("_offset") + F.col("line_no")).cast("long")
     ).drop("_offset")
