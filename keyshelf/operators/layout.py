@@ -290,11 +290,6 @@ def written_positions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def range_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a table with the ``range_id`` folder they were read from."""
-    return read_table(spark, path, with_range=True)
-
-
 def table_folder_ranges(spark: SparkSession, path: str) -> list[int]:
     return sorted(
         int(name.split("=", 1)[1]) for name in fs.list_names(spark, path) if name.startswith(RANGE_COL + "=")

@@ -4,28 +4,24 @@ Three ways, from cheapest to exact:
 
 * :func:`sampled_split_points` - quantiles of a Bernoulli sample of the keys;
   one scan of the key column, no sort of the table.
-* :func:`recorded_split_points` - the least key of each written range, read
-  back from a key-ranged table (the split points "as written").
-* :func:`exact_split_points` - keys at exact ranks, from
-  :func:`keyshelf.operators.rank.with_key_rank`.
+* :func:`keyshelf.operators.verify.recovered_split_points` - the least key of
+  each written range, read back from a key-ranged table (split points "as
+  written").
+* :func:`keyshelf.operators.rank.keys_at_ranks` - keys at exact ranks,
+  without sorting the whole table in one task.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from keyshelf.functions.keys import KEY
-from keyshelf.sources.table import RANGE_COL, read_table
 
 # Sampled keys per wanted range; the rank error of a sample quantile shrinks
 # with the square root of the sample size.
 SAMPLE_PER_RANGE = 64
-# Ranges of a new table hold about this many documents unless told otherwise.
-DEFAULT_RANGE_ROWS = 2_000_000
 
 
 def quantiles_of_sample(sample: DataFrame, key: str, n_ranges: int) -> list[str]:
@@ -75,25 +71,3 @@ def sampled_split_points(
     if fraction < 1.0:
         keys = keys.sample(fraction=fraction, seed=seed)
     return quantiles_of_sample(keys, key, n_ranges)
-
-
-def ranges_for_size(n_rows: int, range_rows: int = DEFAULT_RANGE_ROWS) -> int:
-    return max(1, math.ceil(n_rows / max(1, range_rows)))
-
-
-def recorded_split_points(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    """(range_id, least key) for every non-empty range above the lowest one.
-
-    Reads only the key column and the range folder name, and aggregates with
-    a partial ``min`` per task, so the table is never shuffled.
-    """
-    df = read_table(spark, path, with_range=True)
-    key = KEY if KEY in df.columns else df.columns[0]
-    rows = (
-        df.groupBy(RANGE_COL)
-        .agg(F.min(key).alias("split_key"))
-        .where(F.col(RANGE_COL) > 0)
-        .orderBy(RANGE_COL)
-        .collect()
-    )
-    return [(r[0], r[1]) for r in rows]

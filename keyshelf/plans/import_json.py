@@ -22,7 +22,7 @@ from keyshelf.operators.layout import merge_into_table, write_new_table
 from keyshelf.operators.lines import check_lines, mark_repeated_keys
 from keyshelf.operators.sizing import write_partitions
 from keyshelf.session import new_work_dir
-from keyshelf.sources.json_lines import number_lines, read_json_lines, read_raw_lines
+from keyshelf.sources.json_lines import number_lines, read_raw_lines
 from keyshelf.sources.table import table_exists
 
 KEEP_ONLY = "only"  # a repeated key is an error
@@ -30,13 +30,6 @@ KEEP_FIRST = "first"  # the line first in (path, line_no) order wins
 KEEP_LATEST = "latest"  # the line with the greatest (arrived, path, line_no) wins
 
 
-def as_lines(spark: SparkSession, src) -> DataFrame:
-    """JSON lines from a folder of files, or a DataFrame already holding them."""
-    if isinstance(src, DataFrame):
-        return src
-    return read_json_lines(spark, src)
-
-
 def decode_documents(
     good: DataFrame, schema: StructType | None, *, variant: bool = False, keep: tuple[str, ...] = ()
 ) -> DataFrame:

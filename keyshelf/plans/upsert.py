@@ -31,34 +31,6 @@ def upsert_batches(spark: SparkSession, batches: DataFrame, table: str) -> None:
     merge_into_table(spark, last_write_per_key(batches), table)
 
 
-def newest_version_per_key(stored: DataFrame, batches: DataFrame, time_col: str = "updated") -> DataFrame:
-    """Per key, the version with the newest ``time_col`` among stored and incoming.
-
-    A null time loses to any time; ties go to the incoming row with the
-    greatest (batch_id, batch_pos), and any incoming row beats the stored one.
-    The winner carries ``source`` (``stored`` or ``batch``) and its batch
-    position.
-    """
-    doc_cols = [c for c in stored.columns if c != KEY]
-    extra = [c for c in batches.columns if c not in stored.columns and c not in LOAD_COLUMNS]
-    s = stored.select(
-        KEY, *doc_cols, *[F.lit(None).cast(batches.schema[c].dataType).alias(c) for c in extra],
-        F.lit("stored").alias("source"), F.lit(None).cast("long").alias("batch_id"),
-        F.lit(None).cast("long").alias("batch_pos"), F.lit(0).alias("_is_batch"),
-    )
-    b = batches.select(
-        KEY, *[F.col(c) if c in batches.columns else F.lit(None).alias(c) for c in doc_cols], *extra,
-        F.lit("batch").alias("source"), "batch_id", "batch_pos", F.lit(1).alias("_is_batch"),
-    )
-    both = s.unionByName(b)
-    order = F.struct(
-        F.col(time_col).isNotNull(), F.col(time_col), F.col("_is_batch"), F.col("batch_id"), F.col("batch_pos")
-    )
-    payload = [c for c in both.columns if c not in (KEY, "_is_batch")]
-    win = both.groupBy(KEY).agg(F.max_by(F.struct(*payload), order).alias("_d"))
-    return win.select(KEY, *[F.col(f"_d.{c}").alias(c) for c in payload])
-
-
 def newest_batch_version_per_key(batches: DataFrame, time_col: str = "updated") -> DataFrame:
     """Per key, the incoming row with the newest ``time_col`` (null oldest), ties
     to the greatest (batch_id, batch_pos); marked ``source = "batch"`` and
