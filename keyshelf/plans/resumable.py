@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from keyshelf import fs
 from keyshelf.functions.keys import KEY, check_split_points, range_id_of
 from keyshelf.operators.layout import _write_ranges, create_empty_table
+from keyshelf.operators.sizing import TARGET_BYTES, input_bytes
 from keyshelf.sources.table import RANGE_COL, read_layout, read_source
 
 PROGRESS_DIR = "_progress"
@@ -25,7 +27,9 @@ def copy_by_range(
 ) -> None:
     """Copy ``src`` into a new table at ``sink``, ``ranges_per_job`` ranges per Spark job.
 
-    Each job reads only its key interval (pushed down to the scan), writes its
+    Each job reads only its key interval (pushed down to the scan), sizes its
+    write tasks from its row count and the source's bytes per row (so a range
+    holding a large share of the table is spread over many tasks), writes its
     ranges with dynamic overwrite (a partly written range from a stopped run
     is replaced whole), and then records the finished ranges under
     ``_progress``.  A restart skips recorded ranges, so every document ends up
@@ -36,6 +40,10 @@ def copy_by_range(
     source = read_source(spark, src)
     create_empty_table(spark, sink, source.schema, points)
     points = read_layout(spark, sink).split_points
+    # Bytes per document of the source, to size each job's write by its rows.
+    total_rows = source.count()
+    bytes_per_row = input_bytes(source) / total_rows if total_rows else 0.0
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
     progress = fs.join(sink, PROGRESS_DIR)
     done = {int(n.split("=", 1)[1]) for n in fs.list_names(spark, progress) if n.startswith("done=")}
     todo = [r for r in range(len(points) + 1) if r not in done]
@@ -47,12 +55,13 @@ def copy_by_range(
         docs = source if start is None else source.where(F.col(KEY) >= F.lit(start))
         if stop is not None:
             docs = docs.where(F.col(KEY) < F.lit(stop))
-        laid = (
-            docs.withColumn(RANGE_COL, range_id_of(F.col(KEY), points))
-            .where(F.col(RANGE_COL).isin(group))
-            .repartitionByRange(F.col(RANGE_COL), F.col(KEY))
-            .sortWithinPartitions(RANGE_COL, KEY)
-        )
+        routed = docs.withColumn(RANGE_COL, range_id_of(F.col(KEY), points)).where(F.col(RANGE_COL).isin(group))
+        wanted = math.ceil(routed.count() * bytes_per_row / TARGET_BYTES)
+        if wanted > default:
+            routed = routed.repartitionByRange(wanted, F.col(RANGE_COL), F.col(KEY))
+        else:
+            routed = routed.repartitionByRange(F.col(RANGE_COL), F.col(KEY))
+        laid = routed.sortWithinPartitions(RANGE_COL, KEY)
         _write_ranges(laid, sink)
         for r in group:
             fs.write_text(spark, fs.join(progress, f"done={r}"), "")
