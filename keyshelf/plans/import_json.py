@@ -64,13 +64,17 @@ def _fail_on_bad(checked: DataFrame) -> DataFrame:
     )
 
 
-def _keep_one(docs: DataFrame, keep: str) -> DataFrame:
-    """One document per key, chosen by line order; hot keys combine map-side."""
-    order = (
-        F.struct("arrived", "path", "line_no") if keep == KEEP_LATEST else F.struct("path", "line_no")
-    )
+def _keep_one(docs: DataFrame, keep: str, order_by: str | None = None) -> DataFrame:
+    """One document per key, chosen by line order (or by a field, then line
+    order); hot keys combine map-side."""
+    if order_by is not None:
+        order = F.struct(F.col(order_by), "arrived", "path", "line_no")
+    elif keep == KEEP_LATEST:
+        order = F.struct("arrived", "path", "line_no")
+    else:
+        order = F.struct("path", "line_no")
     payload = F.struct(*[c for c in docs.columns if c not in (KEY, "arrived", "path", "line_no")])
-    pick = F.max_by(payload, order) if keep == KEEP_LATEST else F.min_by(payload, order)
+    pick = F.max_by(payload, order) if keep == KEEP_LATEST or order_by else F.min_by(payload, order)
     return docs.groupBy(KEY).agg(pick.alias("_doc")).select(KEY, "_doc.*")
 
 
@@ -84,6 +88,7 @@ def import_json(
     variant: bool = False,
     keep: str = KEEP_ONLY,
     quarantine: str | None = None,
+    order_by: str | None = None,
     partitions: int | None = None,
 ) -> None:
     """Import JSON lines from ``src`` (a folder of files or a lines DataFrame).
@@ -97,6 +102,8 @@ def import_json(
     * Without ``quarantine`` any bad line fails the load, as does a repeated
       key unless ``keep`` is ``"first"`` or ``"latest"``; the failure comes
       before the sink is created or changed, so no partial table is left.
+    * ``order_by`` names a decoded field: of lines sharing a key the one with
+      its greatest value wins (null lowest, then the latest arrival).
     * With ``quarantine`` (a folder) bad lines and later repeats of a key are
       written there with their path, line number and reason, and the load
       never fails on a line.
@@ -123,7 +130,7 @@ def import_json(
             checked = number_lines(spark.read.parquet(staged)).withColumn("body", jt.strip_bom(F.col("text")))
         if isinstance(schema, str) and schema == "infer":
             schema = _inferred_schema(checked)
-        docs = _documents(spark, checked, schema, variant, keep, quarantine, from_files)
+        docs = _documents(spark, checked, schema, variant, keep, quarantine, from_files, order_by)
         # The range partitioner samples its input and the write reads it
         # again; decoding every line for each costs more than reading back
         # checkpointed rows.  Bad lines fail here, before any table exists.
@@ -143,7 +150,7 @@ def _inferred_schema(checked: DataFrame) -> StructType:
     return StructType([StructField(KEY, StringType())] + [f for f in schema.fields if f.name != KEY])
 
 
-def _documents(spark, checked, schema, variant, keep, quarantine, from_files) -> DataFrame:
+def _documents(spark, checked, schema, variant, keep, quarantine, from_files, order_by=None) -> DataFrame:
     """The documents to load, one per key; bad lines fail or go to the quarantine."""
     if quarantine is not None:
         checked = mark_repeated_keys(checked)
@@ -160,10 +167,10 @@ def _documents(spark, checked, schema, variant, keep, quarantine, from_files) ->
         docs = decode_documents(checked.where(F.col("verdict").isNull()), schema, variant=variant)
     else:
         guarded = _fail_on_bad(checked)
-        if keep == KEEP_ONLY:
+        if keep == KEEP_ONLY and order_by is None:
             docs = decode_documents(guarded, schema, variant=variant)
         else:
-            docs = _keep_one(_with_order(guarded, schema, variant), keep)
+            docs = _keep_one(_with_order(guarded, schema, variant), keep, order_by)
     return docs if variant else docs.select(*document_schema(schema, variant).fieldNames())
 
 

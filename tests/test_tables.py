@@ -304,3 +304,15 @@ def test_variant_import_keeps_kinds_and_null_versus_absent(spark, scratch):
     assert got["d"][1] is True and got["d"][3] is False
     assert got["f"][3] is True
     assert got["e"][2] == 2
+
+
+def test_import_keeps_the_greatest_value_of_a_field(spark, scratch):
+    # Made-up landed lines for the test: one key three times with different versions.
+    lines = spark.createDataFrame(
+        [("f", 1, '{"_id":"a","v":5}'), ("f", 2, '{"_id":"a","v":9}'), ("g", 1, '{"_id":"a","v":7}'),
+         ("g", 2, '{"_id":"b"}')],
+        "path string, line_no long, text string",
+    ).withColumn("arrived", F.current_timestamp())
+    sink = fs.join(scratch, "sink")
+    import_json(spark, lines, sink, schema=docs(spark, ["a"]).schema, order_by="v")
+    assert {r["_id"]: r["v"] for r in read_table(spark, sink).collect()} == {"a": 9, "b": None}
