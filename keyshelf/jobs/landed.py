@@ -35,7 +35,10 @@ def duplicate_keys(lines: DataFrame) -> DataFrame:
     One partially aggregated ``groupBy`` on the key: a key repeated on a large
     share of lines is combined map-side before the shuffle.
     """
-    valid = check_lines(lines).where(F.col("verdict").isNull())
+    # valid here: one strict JSON object with a non-empty string key; names
+    # that differ only in case do not matter for this report
+    v = F.col("verdict")
+    valid = check_lines(lines, allow_case_clash=True).where(v.isNull() | (v == jt.CASE_CLASH))
     return (
         valid.groupBy(F.col("key").alias("_id"))
         .agg(
