@@ -19,6 +19,14 @@ def test_tools_from_the_command_line(spark, scratch, tables):
     back = fs.join(scratch, "back")
     assert main(["import", "--src", out, "--sink", back, "--schema-from", src], spark) == 0
     assert read_table(spark, back).count() == docs.count()
+    inferred = fs.join(scratch, "inferred")
+    assert main(["import", "--src", out, "--sink", inferred, "--infer-schema"], spark) == 0
+    schema = read_layout(spark, inferred).schema
+    assert schema["created"].dataType.simpleString() == "timestamp"
+    assert schema["field1"].dataType.simpleString() == "binary"
+    assert schema["shipper"].dataType.simpleString() == "struct<flags:struct<priority:string,status:string>,key:bigint>"
+    same = read_table(spark, inferred).select("_id", "created", "field1").exceptAll(docs.select("_id", "created", "field1"))
+    assert same.count() == 0
     rnd = fs.join(scratch, "rnd")
     assert main(["export-randomized", "--src", src, "--sink", rnd, "--numsplit", "2"], spark) == 0
     assert spark.read.text(rnd).count() == docs.count()
