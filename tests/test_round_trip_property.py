@@ -53,7 +53,7 @@ def same(a, b):
     return a == b
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(documents, min_size=1, max_size=25))
 def test_encode_decode_round_trip(spark, rows):
     data = [(f"k{i}",) + r for i, r in enumerate(rows)]
