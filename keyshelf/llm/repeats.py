@@ -13,6 +13,7 @@ it stands for are known to repeat an earlier place. Ranks are 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -110,17 +111,20 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(keep)).select(["core", "hull", "id", "at", "low"])
 
 
-def decided(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One round: the nodes whose windows all stand earlier, and the nodes to rank by longer strings.
+def decided(nodes: DataFrame, name: str) -> DataFrame:
+    """One round: (`id`, `at`, `low`, `covered`) of the nodes that count or go on.
 
-    Of nodes with one hull, all but the first are covered. A first node stays open where its core has
-    several hulls; otherwise none of its windows repeats elsewhere.
+    Of nodes with one hull, all but the first are covered: their windows stand earlier. A first node
+    goes on to longer strings where its core has several hulls; otherwise it drops out, since none of
+    its windows repeats elsewhere.
     """
-    firsts = nodes.groupBy("core", "hull").agg(F.min(F.struct("id", "at", "low")).alias("first"))
+    place = F.struct("id", "at")
+    firsts = nodes.groupBy("core", "hull").agg(F.min(place).alias("first"))
     cores = firsts.groupBy("core").agg(F.count("*").alias("hulls")).where("hulls > 1")
-    place = F.struct("id", "at", "low")
-    covered = nodes.join(firsts, ["core", "hull"]).where(~place.eqNullSafe(F.col("first"))).select("id", "at", "low")
-    return covered, firsts.join(cores, "core").select("first.*")
+    kept = nodes.join(firsts, ["core", "hull"]).withColumn("covered", place != F.col("first"))
+    covered = kept.where("covered").select("id", "at", "low", "covered")
+    going_on = kept.where("not covered").join(cores, "core", "left_semi").select("id", "at", "low", "covered")
+    return staged(covered.union(going_on), name)
 
 
 def _surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,20 +178,18 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     nodes = ranked.repartition(meeting).sortWithinPartitions("core").mapInArrow(_repeated, NODES)
     nodes, size, found, around = staged(nodes, "repeats-first"), SPREAD, [], None
     for step in (*STEPS, 0):
-        covered, left = decided(nodes)
-        found.append(covered.select("id", (F.col("at") - F.col("low") - size + 1).alias("start"), (F.col("at") - F.col("low")).alias("stop")))
+        known = decided(nodes, f"repeats-known-{size}")
+        last = F.col("at") - F.col("low")
+        found.append(known.where("covered").select("id", (last - size + 1).alias("start"), last.alias("stop")))
         if not step:
             break
+        left = known.where("not covered").select("id", "at", "low")
         if around is None:
-            left = staged(left, "repeats-open")
             places = left.groupBy("id").agg(F.collect_list("at").alias("places"))
             around = staged(texts.join(places, "id").mapInArrow(_surround, "id long, at long, around binary"), "repeats-around")
         nodes = staged(left.join(around, ["id", "at"]).mapInArrow(_divide(size, step), NODES), f"repeats-{step}")
         size = step
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    return reduce(DataFrame.union, found)
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
