@@ -75,8 +75,8 @@ def inspect_line(text: str | None, key_field: str) -> tuple[str | None, str | No
     key = value.get(key_field)
     if key is None:
         return MISSING_KEY, None
-    if not isinstance(key, str) or key == "":
-        return BAD_KEY, None
+    if not isinstance(key, str) or key == "" or any("\ud800" <= c <= "\udfff" for c in key):
+        return BAD_KEY, None  # half a surrogate pair is no text that a table could store
     if seen["dup"]:
         return DUPLICATE_NAME, key
     if seen["clash"]:

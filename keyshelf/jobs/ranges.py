@@ -184,8 +184,9 @@ def merge_small_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_stored(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample of the stored documents; the same seed gives the same sample."""
-    return read_input(spark, tables_dir, STORED).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A sample of the stored documents by a hash of seed and key, however their files are split."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_id"), F.lit(1 << 30))
+    return read_input(spark, tables_dir, STORED).where(draw < int(fraction * (1 << 30)))
 
 
 def _paths(schema: StructType, prefix: str = ""):

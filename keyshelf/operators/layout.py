@@ -170,10 +170,10 @@ def write_new_table(
             laid = df.repartitionByRange(partitions, F.col(key))
         else:
             laid = df.repartitionByRange(F.col(key))
-        laid = laid.sortWithinPartitions(key)
         if check_keys:
             laid = guard_unique_non_null(laid, key, by_range=False)
-        laid = laid.withColumn(RANGE_COL, F.spark_partition_id())
+        # The writer needs rows ordered by range; sorting on the key as well keeps its order when that sort spills.
+        laid = laid.withColumn(RANGE_COL, F.spark_partition_id()).sortWithinPartitions(RANGE_COL, key)
         _write_ranges(laid, path)
         _refuse_leftovers(spark, path, before)
         _renumber_ranges(spark, path)

@@ -28,6 +28,9 @@ def check_lines(lines: DataFrame, key_field: str = "_id", allow_case_clash: bool
     if allow_case_clash:
         verdict = F.when(verdict == jt.CASE_CLASH, F.lit(None)).otherwise(verdict)
     verdict = F.when(verdict == jt.DUPLICATE_NAME, F.lit(jt.CASE_CLASH)).otherwise(verdict)
+    # Very deep nesting and very long numbers pass the strict check but cannot be decoded.
+    undecodable = verdict.isNull() & F.try_parse_json("body").isNull()
+    verdict = F.when(undecodable, F.lit(jt.MALFORMED)).otherwise(verdict)
     return checked.withColumn("verdict", verdict).withColumn("key", F.col("_v.key")).drop("_v")
 
 

@@ -105,8 +105,8 @@ def import_json(
     * ``order_by`` names a decoded field: of lines sharing a key the one with
       its greatest value wins (null lowest, then the latest arrival).
     * With ``quarantine`` (a folder) bad lines and later repeats of a key are
-      written there with their path, line number and reason, and the load
-      never fails on a line.
+      written there with their path, line number and reason, in a ``load=``
+      folder per load, and the load never fails on a line.
 
     Blank and whitespace-only lines are skipped.  A new sink is created in key
     order; an existing (for example pre-split) sink keeps its split points.
@@ -156,14 +156,7 @@ def _documents(spark, checked, schema, variant, keep, quarantine, from_files, or
         checked = mark_repeated_keys(checked)
         if not from_files:
             checked = checked.checkpoint(eager=True)
-        if not fs.exists(spark, fs.join(quarantine, "_SUCCESS")):
-            # a rerun after a stop finds the committed quarantine and keeps it
-            (
-                checked.where(F.col("verdict").isNotNull())
-                .select("path", "line_no", F.col("verdict").alias("reason"), "text")
-                .write.mode("errorifexists")
-                .parquet(quarantine)
-            )
+        _write_rejected(checked, quarantine)
         docs = decode_documents(checked.where(F.col("verdict").isNull()), schema, variant=variant)
     else:
         guarded = _fail_on_bad(checked)
@@ -174,5 +167,18 @@ def _documents(spark, checked, schema, variant, keep, quarantine, from_files, or
     return docs if variant else docs.select(*document_schema(schema, variant).fieldNames())
 
 
+def _write_rejected(checked: DataFrame, quarantine: str) -> None:
+    """Write rejected lines to a folder of this load's own, named by what it holds.
+
+    Another load adds its folder beside it; a rerun of the same load writes its own folder again.
+    """
+    rejected = checked.where(F.col("verdict").isNotNull()).select(
+        "path", "line_no", F.col("verdict").alias("reason"), "text"
+    )
+    total = F.sum(F.xxhash64("path", "line_no", "text").cast("decimal(38,0)"))
+    rows, digest = rejected.agg(F.count(F.lit(1)), total).first()
+    rejected.write.mode("overwrite").parquet(fs.join(quarantine, f"load={rows}-{abs(int(digest or 0)):x}"))
+
+
 def _with_order(guarded: DataFrame, schema, variant: bool) -> DataFrame:
     return decode_documents(guarded, schema, variant=variant, keep=("arrived", "path", "line_no"))

@@ -35,6 +35,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.shuffle.spill.numElementsForceSpillThreshold", "3000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -316,3 +316,32 @@ def test_import_keeps_the_greatest_value_of_a_field(spark, scratch):
     sink = fs.join(scratch, "sink")
     import_json(spark, lines, sink, schema=docs(spark, ["a"]).schema, order_by="v")
     assert {r["_id"]: r["v"] for r in read_table(spark, sink).collect()} == {"a": 9, "b": None}
+
+
+def _lines_of(spark, texts, path="made-up.jsonl"):
+    rows = [(path, i + 1, t) for i, t in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "path string, line_no long, text string")
+    return lines.withColumn("arrived", F.lit("2026-01-01").cast("timestamp"))
+
+
+def test_new_table_keeps_key_order_when_tasks_spill(spark, scratch):
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("_id"), "id")
+    write_new_table(spark, rows, fs.join(scratch, "spilled"), partitions=2)  # the session spills sorts early
+    report = layout_report(spark, fs.join(scratch, "spilled")).collect()
+    assert report and all(r["sorted"] for r in report)
+
+
+def test_every_load_adds_its_rejected_lines(spark, scratch):
+    """Made-up lines: two loads share a quarantine, and each line is loaded or rejected."""
+    schema = spark.createDataFrame([], "_id string, n long").schema
+    deep = '{"_id": "deep", "n": ' + "[" * 1100 + "]" * 1100 + "}"
+    long_number = '{"_id": "long", "n": ' + "9" * 1500 + "}"
+    loads = [['{"_id": "a", "n": 1}', "{broken", deep, long_number], ['{"_id": "b"}', '{"_id": "x\\ud800"}', "[]"]]
+    q = fs.join(scratch, "shared-quarantine")
+    for k, texts in enumerate(loads):
+        for _ in range(2):  # the second run repeats a load whose table was not finished
+            sink = fs.join(scratch, f"load-{k}-{_}")
+            import_json(spark, _lines_of(spark, texts, f"{k}.jsonl"), sink, schema=schema, quarantine=q)
+    rejected = {(r["path"], r["line_no"]) for r in spark.read.parquet(q).collect()}
+    assert rejected == {("0.jsonl", 2), ("0.jsonl", 3), ("0.jsonl", 4), ("1.jsonl", 2), ("1.jsonl", 3)}
+    assert spark.read.parquet(q).count() == len(rejected)
