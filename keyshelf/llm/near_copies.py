@@ -7,7 +7,8 @@ every chunk is indexed three times, each time without one of its symbols, and su
 
 Documents that meet are compared by 128 eight-bit symbols, and what passes is confirmed on full shingle
 sets. First each document is only paired with the most similar one in its bucket, which joins most groups
-of copies with few links. Then all remaining pairs between different components are checked.
+of copies with few links. Then all remaining pairs between different components are compared, by 512
+symbols, so that few pairs below the asked similarity need their full sets.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ from keyshelf.llm.shingles import mix, shingle_sets
 
 WIDTH = 5
 CHUNKS, PER_CHUNK = 5, 3
-SYMBOLS = 128
-SLACK = 0.16  # five standard deviations of a similarity estimated from 128 symbols
+SYMBOLS, MORE_SYMBOLS = 128, 512
 BUCKET = 4000
 SIGNED = "id long, n_shingles long, set_a long, set_b long, keys array<long>, finer array<long>, sketch binary"
 ROWS = "key long, slot int, id long, component long, n_shingles long, keys array<long>, sketch binary"
@@ -46,6 +46,29 @@ def chunk_keys(symbols: np.ndarray, chunks: int) -> np.ndarray:
     return np.stack(keys, axis=1).view(np.int64)
 
 
+def minimum_hashes(shingles: np.ndarray, bounds: np.ndarray, count: int) -> np.ndarray:
+    """Signatures of `count` symbols, one row per set; zeros for an empty set."""
+    filled = np.flatnonzero(np.diff(bounds))
+    symbols = np.zeros((len(bounds) - 1, count), dtype=np.uint64)
+    for k in range(count if len(filled) else 0):
+        turned = (shingles ^ mix(np.uint64([k]))) * (mix(np.uint64([k + 1000])) | np.uint64(1))
+        symbols[filled, k] = np.minimum.reduceat(turned ^ (turned >> np.uint64(32)), bounds[:-1][filled])
+    return symbols
+
+
+def sketches(symbols: np.ndarray) -> pa.Array:
+    """Eight bits of every symbol."""
+    return pa.array([row.tobytes() for row in mix(symbols).astype(np.uint8)], pa.binary())
+
+
+def _sketch_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            batch = whole.slice(at, 500)
+            symbols = minimum_hashes(*shingle_sets(batch.column("body"), WIDTH), MORE_SYMBOLS)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sketches(symbols)], ["id", "sketch"])
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size, set hashes, index keys and sketch of every text."""
     for whole in batches:
@@ -54,20 +77,16 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shingles, bounds = shingle_sets(batch.column("body"), WIDTH)
             sizes = np.diff(bounds)
             filled = np.flatnonzero(sizes)
-            symbols = np.zeros((batch.num_rows, SYMBOLS), dtype=np.uint64)
+            symbols = minimum_hashes(shingles, bounds, SYMBOLS)
             sums = np.zeros((batch.num_rows, 2), dtype=np.uint64)
             if len(filled):
-                for k in range(SYMBOLS):
-                    turned = (shingles ^ mix(np.uint64([k]))) * (mix(np.uint64([k + 1000])) | np.uint64(1))
-                    symbols[filled, k] = np.minimum.reduceat(turned ^ (turned >> np.uint64(32)), bounds[:-1][filled])
                 for k in range(2):
                     sums[filled, k] = np.add.reduceat(mix(shingles + np.uint64(k)), bounds[:-1][filled])
             lists = [
                 pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))
                 for keys in (chunk_keys(symbols, CHUNKS), chunk_keys(symbols[:, CHUNKS * PER_CHUNK :], CHUNKS))
             ]
-            sketch = [row.tobytes() for row in mix(symbols).astype(np.uint8)]
-            columns = [batch.column("id"), pa.array(sizes), *(pa.array(s.view(np.int64).copy()) for s in sums.T), *lists, pa.array(sketch, pa.binary())]
+            columns = [batch.column("id"), pa.array(sizes), *(pa.array(s.view(np.int64).copy()) for s in sums.T), *lists, sketches(symbols)]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_a", "set_b", "keys", "finer", "sketch"])
 
 
@@ -86,7 +105,9 @@ def _compare(similarity: float, nearest: bool) -> Callable:
 
     def pairs(bucket: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         ids, sizes, parts = (bucket[c].to_numpy() for c in ("id", "n_shingles", "component"))
-        sketch = np.frombuffer(b"".join(bucket["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SYMBOLS)
+        sketch = np.frombuffer(b"".join(bucket["sketch"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+        # An estimate from so many symbols stays within five standard deviations of the true similarity.
+        least = sketch.shape[1] * (similarity - 5 * (similarity * (1 - similarity) / sketch.shape[1]) ** 0.5)
         keys = np.array(bucket["keys"].to_pylist(), dtype=np.int64)
         slot = bucket["slot"][0].as_py()
         for j in range(1, len(ids)):
@@ -96,7 +117,7 @@ def _compare(similarity: float, nearest: bool) -> Callable:
                 & (np.minimum(sizes[from_row:j], sizes[j]) >= similarity * np.maximum(sizes[from_row:j], sizes[j]))
             ) + from_row
             alike = (sketch[possible] == sketch[j]).sum(axis=1)
-            close = alike >= (similarity - SLACK) * SYMBOLS
+            close = alike >= least
             possible, alike = possible[close], alike[close]
             if nearest and len(possible):
                 possible = possible[[np.argmax(alike)]]
@@ -181,7 +202,9 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
     joined = connected_components(links)
     rows = rows.drop("component").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     spread = rows.groupBy("key").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = rows.join(spread.where("low < high"), "key")
+    rows = staged(rows.join(spread.where("low < high"), "key").drop("sketch"), "near-open")
+    fine = bodies.join(rows.select("id").distinct(), "id").select("id", "body").mapInArrow(_sketch_finely, "id long, sketch binary")
+    rows = rows.join(fine, "id")
     finer = rows.where(F.col("rows") > BUCKET).withColumn("more", F.explode("finer"))
     finer = finer.withColumn("key", F.xxhash64("key", "more")).withColumn("slot", F.lit(-1))
     rows = rows.where(F.col("rows") <= BUCKET).select(*columns).union(finer.select(*columns))
