@@ -10,9 +10,23 @@ from __future__ import annotations
 import os
 import re
 
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 GAPS = re.compile(r"\s\s")
+# How byte-level vocabularies split a text before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+
+
+def byte_ranks(tokenizer: Tokenizer) -> dict[bytes, int]:
+    """The vocabulary by token bytes. It spells each unprintable byte as a character from 256 on."""
+    hidden = [b for b in range(256) if b not in PRINTABLE]
+    byte_of = {chr(b): b for b in PRINTABLE} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    words = tokenizer.get_vocab(with_added_tokens=True)
+    return {bytes(byte_of[c] for c in word): rank for word, rank in words.items() if word not in special}
 
 
 class TokenBytes(dict):
@@ -21,13 +35,13 @@ class TokenBytes(dict):
     def __init__(self, path: str, held: int = 200_000) -> None:
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer = tiktoken.Encoding(
+            path, pat_str=SPLIT, mergeable_ranks=byte_ranks(Tokenizer.from_file(path)), special_tokens={}
+        )
         self.held = held
 
     def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return np.array(self.tokenizer.encode_ordinary(text), dtype="<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.held:
