@@ -83,7 +83,7 @@ def mix_sources(
     shards: int = 8,
     block_words: int = 16,
     repeats: int = 3,
-    rows_per_bucket: int = 100_000,
+    rows_per_bucket: int = 5_000,
 ) -> DataFrame:
     """What the mix takes of each document: (`id`, `size`, `source`, `source_size`, `target`, `taken`,
     `whole`, `part`, `shard`).
