@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf.llm.corpus import read_table, staged
-from keyshelf.llm.shingles import IS_SPACE, buffer_of, run_hashes, word_hashes
+from keyshelf.llm.shingles import IS_SPACE, buffer_of, run_hashes, text_blocks, word_hashes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_lines")
 RULES = {
@@ -90,9 +90,11 @@ def _count(text_col: str) -> Callable:
         for batch in batches:
             row = batch.column("row")
             body = batch.column("body") if "body" in batch.schema.names else row.field(text_col).fill_null("")
-            counts = text_counts(body)
-            columns = [row, batch.column("stratum"), *(pa.array(counts[c].astype(np.int64)) for c in COUNTS)]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "stratum", *COUNTS])
+            for begin, end in text_blocks(body):
+                counts = text_counts(body.slice(begin, end - begin))
+                kept = [c.slice(begin, end - begin) for c in (row, batch.column("stratum"))]
+                columns = [*kept, *(pa.array(counts[c].astype(np.int64)) for c in COUNTS)]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "stratum", *COUNTS])
 
     return run
 

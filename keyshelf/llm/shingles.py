@@ -7,6 +7,8 @@ sum over its bytes and no Python loop runs over words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -35,6 +37,16 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
+def text_blocks(texts: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, int]]:
+    """Row ranges that hold at most `most` bytes of text each; a longer text is a range of its own."""
+    _, starts = buffer_of(texts)
+    begin = 0
+    while begin < len(texts):
+        end = max(begin + 1, int(np.searchsorted(starts, starts[begin] + most, side="right")) - 1)
+        yield begin, end
+        begin = end
+
+
 def run_hashes(
     data: np.ndarray, starts: np.ndarray, separator: np.ndarray, lower: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
