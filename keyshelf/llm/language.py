@@ -49,7 +49,7 @@ def blocks(texts: pa.Array) -> Iterator[np.ndarray]:
     held: list[str] = []
     for text in texts:
         held.append(text.as_py())
-        if len(held) == 64 or sum(map(len, held[-1:])) > BLOCK:
+        if len(held) == 64 or sum(map(len, held)) > BLOCK:
             yield ngram_counts(held)
             held = []
     if held:
