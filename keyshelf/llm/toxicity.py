@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf.llm.corpus import read_table
@@ -170,17 +170,26 @@ def suspicious_words(sample: pd.DataFrame, at_least: int = 2) -> tuple[list[str]
     return picked, [w for w, _ in clean.most_common()]
 
 
-def train(texts: DataFrame, per_label: int = 2000, seed: int = 23) -> tuple[np.ndarray, float, float, float]:
-    """Subsequence weights, offset, and the slope and middle of the score curve.
+def labelled_sample(texts: DataFrame, marks: DataFrame, per_label: int, seed: int = 23) -> pd.DataFrame:
+    """(`body`, `toxic`) of about `per_label` different texts of each label, drawn from all labelled ones.
 
-    The model is fitted on about `per_label` documents of each label, drawn from all labelled rows.
+    Only ids and text hashes are matched with the labels. The texts of the chosen documents are read
+    afterwards, so whole texts are never shuffled, and copies of one text count once.
     """
-    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
-    if len(sizes) < 2:
-        return np.zeros(SIZE, np.float32), -1.0 if not sizes.get(1) else 1.0, 4.0, 0.0
-    draw = F.pmod(F.xxhash64(F.lit(seed), "body"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chance = F.when(F.col("toxic") == 1, per_label / sizes[1]).otherwise(per_label / sizes[0])
-    sample = texts.where(draw < chance).toPandas()
+    hashed = texts.withColumn("hash", F.xxhash64(F.lit(seed), "body"))
+    labelled = hashed.select("id", "hash").join(marks, "id").groupBy("hash", "toxic").agg(F.min("id").alias("id"))
+    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    draw = F.pmod("hash", F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chance = F.when(F.col("toxic") == 1, per_label / sizes.get(1, 1)).otherwise(per_label / sizes.get(0, 1))
+    chosen = F.broadcast(labelled.where(draw < chance))
+    found = hashed.join(chosen, ["id", "hash"]).groupBy("hash", "toxic").agg(F.first("body").alias("body"))
+    return found.toPandas().sort_values(["hash", "toxic"], ignore_index=True)
+
+
+def train(sample: pd.DataFrame) -> tuple[np.ndarray, float, float, float]:
+    """Subsequence weights, offset, and the slope and middle of the score curve, from (`body`, `toxic`)."""
+    if sample["toxic"].nunique() < 2:
+        return np.zeros(SIZE, np.float32), 1.0 if (sample["toxic"] == 1).any() else -1.0, 4.0, 0.0
     bad, good = suspicious_words(sample)
     if not bad:
         return np.zeros(SIZE, np.float32), -1.0, 4.0, 0.0
@@ -195,13 +204,16 @@ def train(texts: DataFrame, per_label: int = 2000, seed: int = 23) -> tuple[np.n
 
 
 def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_label: int = 2000
+    docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_label: int = 2000
 ) -> DataFrame:
-    """(`id`, `score`) for every row; `labelled` holds training texts as (`body`, `toxic`).
+    """(`id`, `score`) for every row, learnt from the rows that `marks` labels as (`id`, `toxic`).
 
-    A null or empty text scores near 0. Without labels of both kinds, all texts score alike.
+    Training takes a bounded sample of about `per_label` different texts of each label. A null or empty
+    text scores near 0. Without labels of both kinds, all texts score alike.
     """
-    weights, bias, slope, middle = train(labelled, per_label)
+    body = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("body")
+    texts = docs.select(F.col(f"`{id_col}`").alias("id"), body)
+    weights, bias, slope, middle = train(labelled_sample(texts, marks, per_label))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
@@ -212,25 +224,16 @@ def score_toxicity(
             score = 1 / (1 + np.exp(-np.clip(slope * (margins - middle), -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(score)], ["id", "score"])
 
-    body = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("body")
-    texts = docs.select(F.col(f"`{id_col}`").alias("id"), body)
     return texts.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, score double")
 
 
-def training_texts(docs: DataFrame, labels: DataFrame, trainable: Column) -> DataFrame:
-    """(`body`, `toxic`) of labelled documents; a document with several labels has the highest."""
-    marks = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.where(trainable & F.col("text").isNotNull()).join(marks.where(trainable), "doc_id").select(
-        F.col("text").alias("body"), "toxic"
-    )
-
-
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learnt from four fifths of the labels."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels")
-    texts = training_texts(docs, labels, ~held_out(F.col("doc_id"), 5, 0))
-    found = score_toxicity(docs, texts)
+    labels = read_table(spark, tables_dir, "labels").where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"), 5, 0))
+    # A document with several labels has the highest.
+    marks = labels.groupBy(F.col("doc_id").alias("id")).agg(F.max("toxic").alias("toxic"))
+    found = score_toxicity(docs, marks)
     return found.select(
         F.col("id").alias("doc_id"), held_out(F.col("id"), 5, 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),

@@ -140,5 +140,5 @@ def test_toxicity_on_held_out_texts(spark, data_root, odd_rows):
     held = document_toxicity(spark, tables).where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("share"))
     share = {r["toxic"]: r["share"] for r in held.collect()}
     assert share[1] > 0.85 and share[0] < 0.05
-    nothing = spark.createDataFrame([], "body string, toxic int")
+    nothing = spark.createDataFrame([], "id long, toxic int")
     assert score_toxicity(odd_rows, nothing).count() == 7
