@@ -7,6 +7,8 @@ library never assumes a machine-local path.  Only metadata-sized content
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,14 +30,24 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it when present."""
+    """Write a small text file, replacing it when present.
+
+    The text goes to a hidden file that is then renamed, so a stop leaves the old text or the new one.
+    """
     fs, p = _jvm_path(spark, path)
-    out = fs.create(p, True)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    p = fs.makeQualified(p)
+    part = hadoop.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(part, True)
     try:
-        data = bytearray(text.encode("utf-8"))
-        out.write(data)
+        out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    how = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(how, 1)
+    options[0] = how.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(part, p, options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -10,6 +10,7 @@ and AQE may coalesce small neighbouring partitions without breaking order.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from keyshelf.operators.sizing import write_partitions
 from keyshelf.sources.table import (
     RANGE_COL,
     Layout,
+    load_folder,
+    publish,
     read_layout,
     read_table,
     table_exists,
@@ -66,6 +69,17 @@ def _write_ranges(df: DataFrame, path: str) -> None:
     )
 
 
+def _write_load(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Write ranges to a hidden folder of the table, for :func:`publish`; a failed write leaves none."""
+    load = uuid.uuid4().hex[:12]
+    try:
+        df.write.partitionBy(RANGE_COL).parquet(load_folder(path, load))
+    except BaseException:
+        fs.delete_tree(spark, fs.join(path, f"_load-{load}"))
+        raise
+    return load
+
+
 def _check_key(df: DataFrame, key: str) -> None:
     if key not in df.columns:
         raise ValueError(f"documents have no key column {key!r}")
@@ -97,29 +111,12 @@ def _least_keys(spark: SparkSession, path: str, key: str) -> list[str]:
     return [r["k"] for r in rows]
 
 
-def _data_files(spark: SparkSession, path: str) -> set[str]:
-    return {
-        f"{folder}/{name}"
-        for folder in fs.list_names(spark, path)
-        if folder.startswith(RANGE_COL + "=")
-        for name in fs.list_names(spark, fs.join(path, folder))
-        if not name.startswith(("_", "."))
-    }
-
-
-def _refuse_leftovers(spark: SparkSession, path: str, before: set[str]) -> None:
-    """Fail when files of an earlier, stopped write survived this one.
-
-    A rerun rewrites the same ranges as the stopped run and so replaces all
-    of its files; files that survive belong to ranges this run did not
-    write, and publishing the table would mix them in.
-    """
-    leftover = before & _data_files(spark, path)
-    if leftover:
-        raise RuntimeError(
-            f"{path} holds {len(leftover)} files of an earlier stopped write in ranges this run "
-            f"did not rewrite (for example {sorted(leftover)[0]}); move them away and run again"
-        )
+def _refuse_leftovers(spark: SparkSession, path: str, load: str) -> None:
+    """Fail when the folder holds ranges without a layout that this load would not replace."""
+    left = set(table_folder_ranges(spark, path)) - set(table_folder_ranges(spark, load_folder(path, load)))
+    if left:
+        fs.delete_tree(spark, fs.join(path, f"_load-{load}"))
+        raise RuntimeError(f"{path} holds ranges {sorted(left)[:5]} of something else; move them away and run again")
 
 
 def _renumber_ranges(spark: SparkSession, path: str) -> None:
@@ -148,21 +145,19 @@ def write_new_table(
     partition becomes one range, and the split points are read back from the
     written data rather than by evaluating ``df`` again.
 
-    Fails when a table already exists there.  Data is committed first and the
-    layout descriptor last, so a stopped run leaves no table and a rerun
-    produces the same one.
+    Fails when a table already exists there.  The ranges are written to a hidden
+    folder and published together, so a stopped run leaves no table, and nothing
+    of it gets into the table that a rerun makes.
     """
     if table_exists(spark, path):
         raise TableExistsError(f"table already exists: {path}")
     _check_key(df, key)
-    before = _data_files(spark, path)
     if split_points is not None:
         points = check_split_points(split_points)
         laid = arrange(with_range_id(df, points, key), key, partitions)
         if check_keys:
             laid = guard_unique_non_null(laid, key)
-        _write_ranges(laid, path)
-        _refuse_leftovers(spark, path, before)
+        load = _write_load(spark, laid, path)
     else:
         if partitions is None:
             partitions = write_partitions(df)
@@ -174,12 +169,12 @@ def write_new_table(
             laid = guard_unique_non_null(laid, key, by_range=False)
         # The writer needs rows ordered by range; sorting on the key as well keeps its order when that sort spills.
         laid = laid.withColumn(RANGE_COL, F.spark_partition_id()).sortWithinPartitions(RANGE_COL, key)
-        _write_ranges(laid, path)
-        _refuse_leftovers(spark, path, before)
-        _renumber_ranges(spark, path)
-        points = _least_keys(spark, path, key)
+        load = _write_load(spark, laid, path)
+        _renumber_ranges(spark, load_folder(path, load))
+        points = _least_keys(spark, load_folder(path, load), key)
     layout = Layout(schema=df.schema, split_points=points, key=key)
-    write_layout(spark, path, layout)
+    _refuse_leftovers(spark, path, load)
+    publish(spark, path, load, layout)
     return layout
 
 
@@ -219,7 +214,7 @@ def merge_into_table(
     untouched ranges read them as null).  Stored and incoming rows meet in the
     write's range shuffle, where a window over (range_id, key) keeps the
     incoming copy, so the replace costs no join.  Running the same load again
-    changes nothing.
+    changes nothing, and a stop at any point loses no stored document.
     """
     layout = read_layout(spark, path)
     key = layout.key
@@ -257,16 +252,15 @@ def merge_into_table(
             .otherwise(F.col("_rank")),
         )
     laid = laid.where(F.col("_rank") == 1).drop("_rank", "_src").sortWithinPartitions(RANGE_COL, key)
-    _write_ranges(laid, path)
     new_layout = Layout(schema=schema, split_points=layout.split_points, key=key)
-    write_layout(spark, path, new_layout)
+    publish(spark, path, _write_load(spark, laid, path), new_layout)
     return new_layout
 
 
 def written_positions(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a table with ``pos``, their 1-based position as written.
 
-    Order is range by number, then files by name, then rows inside each file.
+    Order is range by number, then files by the number in their name, then rows inside each file.
     Per-file offsets come from a one-row-per-file aggregate joined back on
     the file name.
     """
@@ -276,7 +270,7 @@ def written_positions(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.row_index").alias("_row"),
     )
     files = df.groupBy(RANGE_COL, "_file").agg(F.count(F.lit(1)).alias("_n"))
-    order = Window.orderBy(RANGE_COL, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.orderBy(RANGE_COL, F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select(
         RANGE_COL, "_file", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset")
     )

@@ -45,7 +45,7 @@ def layout_report(spark: SparkSession, path: str) -> DataFrame:
         F.max(key).alias("hi"),
         F.sum(F.when(F.col("_prev") == F.col(key), 1).otherwise(0)).alias("_adjacent_dups"),
     )
-    across = Window.partitionBy(RANGE_COL).orderBy("_file")
+    across = Window.partitionBy(RANGE_COL).orderBy(F.length("_file"), "_file")
     files = files.withColumn("_ok_edge", F.coalesce(F.lag("last_key").over(across) <= F.col("first_key"), F.lit(True)))
     per_range = files.groupBy(RANGE_COL).agg(
         F.sum("n").cast("long").alias("n_docs"),

@@ -12,6 +12,12 @@ of split points ``<= _id``.  Each range folder is sorted by key: files in name
 order, rows in file order.  Spark's Parquet reader ignores ``_layout.json``, so
 the folder stays readable by any Spark job; the descriptor is what keeps the
 schema of an empty table and the ranges that hold no document yet.
+
+A write puts its ranges into a hidden ``_load-*`` folder first and records the
+swap in ``_publish.json``; then folders are renamed into place.  Whoever opens
+the table next finishes a swap that was stopped.  Replaced ranges stay in hidden
+``_replaced-*`` folders, which the table's owner may delete once no job reads
+them.  One job may write to a table at a time, and none may open it meanwhile.
 """
 
 from __future__ import annotations
@@ -27,6 +33,7 @@ from keyshelf import fs
 from keyshelf.functions.keys import KEY, check_split_points, key_predicate, range_bounds_for
 
 LAYOUT_FILE = "_layout.json"
+PUBLISH_FILE = "_publish.json"
 RANGE_COL = "range_id"
 
 
@@ -65,7 +72,39 @@ class Layout:
         )
 
 
+def load_folder(path: str, load: str) -> str:
+    """Where a load keeps its ranges until they are published."""
+    return fs.join(path, f"_load-{load}", "ranges")
+
+
+def publish(spark: SparkSession, path: str, load: str, layout: Layout) -> None:
+    """Put a load's ranges in place of the table's own and record the layout."""
+    plan = json.dumps({"load": load, "layout": layout.to_json()})
+    fs.write_text(spark, fs.join(path, PUBLISH_FILE), plan)
+    finish_publish(spark, path)
+    fs.delete_tree(spark, fs.join(path, f"_load-{load}"))
+
+
+def finish_publish(spark: SparkSession, path: str) -> None:
+    """Carry out a recorded swap, from wherever an earlier run stopped."""
+    plan_file = fs.join(path, PUBLISH_FILE)
+    if not fs.exists(spark, plan_file):
+        return
+    plan = json.loads(fs.read_text(spark, plan_file))
+    ranges, replaced = load_folder(path, plan["load"]), fs.join(path, f"_replaced-{plan['load']}")
+    for name in fs.list_names(spark, ranges):
+        if not name.startswith(RANGE_COL + "="):
+            continue
+        if fs.exists(spark, fs.join(path, name)):
+            fs.mkdirs(spark, replaced)
+            fs.rename(spark, fs.join(path, name), fs.join(replaced, name))
+        fs.rename(spark, fs.join(ranges, name), fs.join(path, name))
+    write_layout(spark, path, Layout.from_json(plan["layout"]))
+    fs.rename(spark, plan_file, fs.join(path, f"_load-{plan['load']}", "published.json"))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
+    finish_publish(spark, path)
     return fs.exists(spark, fs.join(path, LAYOUT_FILE))
 
 

@@ -345,3 +345,40 @@ def test_every_load_adds_its_rejected_lines(spark, scratch):
     rejected = {(r["path"], r["line_no"]) for r in spark.read.parquet(q).collect()}
     assert rejected == {("0.jsonl", 2), ("0.jsonl", 3), ("0.jsonl", 4), ("1.jsonl", 2), ("1.jsonl", 3)}
     assert spark.read.parquet(q).count() == len(rejected)
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_a_merge_stopped_while_publishing_is_finished_by_the_next_reader(spark, scratch, monkeypatch, renames):
+    path = fs.join(scratch, "t")
+    write_new_table(spark, docs(spark, ["a", "b", "n", "x"]), path, ["m"])
+    rename, left = fs.rename, [renames]
+
+    def stop_later(*args):
+        if not left[0]:
+            raise KeyboardInterrupt
+        left[0] -= 1
+        rename(*args)
+
+    monkeypatch.setattr(fs, "rename", stop_later)
+    try:
+        merge_into_table(spark, docs(spark, ["b", "c", "x"], 2), path)
+    except KeyboardInterrupt:
+        pass
+    monkeypatch.setattr(fs, "rename", rename)
+    got = sorted((r["_id"], r["v"]) for r in read_table(spark, path).collect())
+    assert got == [("a", 1), ("b", 2), ("c", 2), ("n", 1), ("x", 2)]
+
+
+def test_a_rerun_with_fewer_tasks_replaces_a_stopped_write(spark, scratch, monkeypatch):
+    from keyshelf.operators import layout
+
+    path, keys = fs.join(scratch, "t"), [f"k{i:03d}" for i in range(200)]
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(layout, "publish", stop)
+        write_new_table(spark, docs(spark, keys), path, partitions=8)
+    write_new_table(spark, docs(spark, keys), path, partitions=3)
+    assert [r["_id"] for r in written_positions(spark, path).orderBy("pos").collect()] == keys
