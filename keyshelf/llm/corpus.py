@@ -25,13 +25,17 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, folders: list[str] | None = None) -> DataFrame:
     """The rows written once to the session's shared folder and read back.
 
-    Later steps read the stored rows, so a lost executor costs a read and not a recomputation.
+    Later steps read the stored rows, so a lost executor costs a read and not a recomputation. The new
+    folder is added to `folders`, for a caller that removes it after its last use.
     """
     spark = df.sparkSession
-    path = fs.join(new_work_dir(spark, name), "rows")
+    folder = new_work_dir(spark, name)
+    if folders is not None:
+        folders.append(folder)
+    path = fs.join(folder, "rows")
     df.write.parquet(path)
     # Spark deletes the shuffle files of finished jobs once the driver has collected their handles.
     gc.collect()
@@ -39,6 +43,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def remove_staged(spark: SparkSession, folders: list[str]) -> None:
+    """Remove folders that `staged` made in this run, and empty the list."""
+    while folders:
+        fs.delete_tree(spark, folders.pop())
+
+
 def rows_of(df: DataFrame, *more: Column) -> DataFrame:
     """Each row packed into one `row` struct beside computed columns, so that no names clash."""
     return df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), *more)

@@ -13,24 +13,27 @@ it stands for are known to repeat an earlier place. Ranks are 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshelf.llm.corpus import neighbours, read_table, staged
+from keyshelf.llm.corpus import neighbours, read_table, remove_staged, staged
 from keyshelf.llm.shingles import buffer_of, mix
 
 LENGTH, SPREAD = 100, 64
 CORE = LENGTH - SPREAD + 1
 AROUND = SPREAD - 1 + LENGTH
 STEPS = (16, 4, 1)
-CHUNK = 1 << 21
+CHUNK, BLOCK = 1 << 21, 1 << 14
 PLACE_BITS = np.uint64(22)
 WEIGHTS = mix(np.arange(AROUND, dtype=np.uint64) + np.uint64(77)) | np.uint64(1)
 BYTES = mix(np.arange(256, dtype=np.uint64) + np.uint64(501))
+# An odd multiplier and its inverse modulo 2 to the 64th.
+STEP = np.uint64(0x9E3779B97F4A7C15)
+BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 NODES = "core long, hull long, id long, at long, low int"
 
 
@@ -38,24 +41,46 @@ def core_hashes(data: np.ndarray) -> np.ndarray:
     """Hashes of the CORE bytes from each position, by doubling; CORE is 32 + 4 + 1."""
     hashes, by_width = BYTES[data], {1: BYTES[data]}
     for width in (1, 2, 4, 8, 16):
-        hashes = mix(hashes[:-width] * np.uint64(2 * width + 1) + hashes[width:])
+        hashes = hashes[:-width] * np.uint64(pow(int(STEP), width, 1 << 64)) + hashes[width:]
         by_width[2 * width] = hashes
     last = len(data) - CORE + 1
     return mix(by_width[32][:last] * np.uint64(3) + by_width[4][32 : 32 + last] * np.uint64(5) + by_width[1][36 : 36 + last])
 
 
-def anchors(data: np.ndarray, limit: np.ndarray) -> np.ndarray:
-    """Anchor positions of the windows that start at each position, where `limit` allows a window."""
-    if len(data) < LENGTH:
-        return np.zeros(0, dtype=np.int64)
-    least = core_hashes(data) >> PLACE_BITS << PLACE_BITS
-    least |= np.arange(len(least), dtype=np.uint64)
-    width = 1
-    while width < SPREAD:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    chosen = least[limit[: len(least)]] & np.uint64((1 << int(PLACE_BITS)) - 1)
-    return np.unique(chosen).astype(np.int64)
+def anchors(data: np.ndarray, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Anchor positions of the windows that start where `fits` says so, and the hashes of their cores.
+
+    Short blocks keep the arrays in the processor's cache.
+    """
+    places, cores = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for begin in range(0, len(data) - LENGTH + 1, BLOCK):
+        hashes = core_hashes(data[begin : begin + BLOCK + LENGTH - 1])
+        least = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
+        width = 1
+        while width < SPREAD:
+            least = np.minimum(least[:-width], least[width:])
+            width *= 2
+        chosen = least[fits[begin : begin + len(least)]] & np.uint64((1 << int(PLACE_BITS)) - 1)
+        # The anchors of successive windows never step back.
+        chosen = chosen[np.append(True, chosen[1:] != chosen[:-1])[: len(chosen)]].astype(np.int64)
+        places.append(chosen + begin)
+        cores.append(hashes[chosen])
+    at, first = np.unique(np.concatenate(places), return_index=True)
+    return at, np.concatenate(cores)[first]
+
+
+def hull_hashes(data: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of all bytes that windows around each position can cover inside of its document."""
+    low, high = np.maximum(at - SPREAD + 1, first), np.minimum(at + LENGTH, end)
+    sums = np.append(np.uint64(0), np.cumsum(BYTES[data] * powers(STEP)[: len(data)], dtype=np.uint64))
+    same = (sums[high] - sums[low]) * powers(BACK)[low]
+    return mix(same ^ mix(((at - low) * 1000 + high - at).astype(np.uint64)))
+
+
+@cache
+def powers(base: np.uint64) -> np.ndarray:
+    """The powers of a number from 0 on, modulo 2 to the 64th."""
+    return np.cumprod(np.append(np.uint64(1), np.full(CHUNK + 3 * AROUND, base)), dtype=np.uint64)
 
 
 def surroundings(data: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -76,39 +101,38 @@ def node_hashes(around: np.ndarray, low: int, size: int) -> tuple[np.ndarray, np
 
 
 def _first_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors of whole texts; `known` marks those whose core repeats in the same chunk of text."""
+    """Anchors of whole texts; `repeat` is 0, or 1 for the first and 2 for a later place of a core that
+    repeats in the same chunk of text."""
     for batch in batches:
         data, starts = buffer_of(batch.column("body"))
         ids = batch.column("id").to_numpy(zero_copy_only=False)
         for begin in range(0, len(data), CHUNK):
-            stop = min(len(data), begin + CHUNK + AROUND)
-            left = max(0, begin - SPREAD)
-            text = np.searchsorted(starts, np.arange(begin, stop), side="right") - 1
-            at = anchors(data[begin:stop], np.arange(begin, stop) + LENGTH <= starts[text + 1]) + begin
+            # Some bytes more on both sides hold the surroundings of the chunk's anchors.
+            left, stop = max(0, begin - SPREAD), min(len(data), begin + CHUNK + AROUND)
+            a, b = np.searchsorted(starts, [begin, stop - 1], side="right")
+            ends = np.repeat(starts[a : b + 1], np.diff(np.clip(starts[a - 1 : b + 1], begin, stop)))
+            at, core = anchors(data[begin:stop], ends - np.arange(begin, stop) >= LENGTH)
             if not len(at):
                 continue
-            owner = text[at - begin]
-            core, hull = np.zeros(len(at), np.uint64), np.zeros(len(at), np.uint64)
-            for k in range(0, len(at), 20_000):
-                one = slice(k, k + 20_000)
-                around = surroundings(data, at[one], starts[owner[one]], starts[owner[one] + 1])
-                core[one], hull[one] = node_hashes(around, 0, SPREAD)
+            at += begin
+            owner = np.searchsorted(starts, at, side="right") - 1
+            near = data[left : stop + LENGTH]
+            inside = (np.clip(edge - left, 0, len(near)) for edge in (starts[owner], starts[owner + 1]))
+            hull = hull_hashes(near, at - left, *inside)
             order = np.argsort(core, kind="stable")
             again = np.append(False, core[order][1:] == core[order][:-1])
-            known = again | np.append(again[1:], False)
+            repeat = np.where(again, 2, np.append(again[1:], False)).astype(np.int8)
             at, owner = at[order], owner[order]
-            rows = [core[order].view(np.int64), hull[order].view(np.int64), ids[owner], at - starts[owner]]
-            names = ["core", "hull", "id", "at", "low", "known", "again"]
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, rows), pa.array(np.zeros(len(at), np.int32)), pa.array(known), pa.array(again)], names
-            )
+            rows = [core[order].view(np.int64), hull[order].view(np.int64), ids[owner], at - starts[owner], repeat]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, rows)], ["core", "hull", "id", "at", "repeat"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep rows that are known to repeat, or whose core another row has."""
     for batch, before, behind in neighbours((b, b.column("core").to_numpy()) for b in batches):
-        keep = before | behind | batch.column("known").to_numpy(zero_copy_only=False)
-        yield batch.filter(pa.array(keep)).select(["core", "hull", "id", "at", "low"])
+        kept = batch.filter(pa.array(before | behind | (batch.column("repeat").to_numpy() > 0)))
+        columns = [kept.column(c) for c in ("core", "hull", "id", "at")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(np.zeros(len(kept), np.int32))], ["core", "hull", "id", "at", "low"])
 
 
 def decided(nodes: DataFrame, name: str) -> DataFrame:
@@ -171,14 +195,16 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     `texts` has a long `id` and a string `body` without nulls. Earlier means a smaller id, or an
     earlier start in the same text.
     """
-    ranked = texts.mapInArrow(_first_ranks, f"{NODES}, known boolean, again boolean")
+    ranked = texts.mapInArrow(_first_ranks, "core long, hull long, id long, at long, repeat byte")
     # One row of a core that repeats within a task speaks for it; the others need no comparison, so a
     # core that half the corpus has does not gather in one task.
-    meeting = F.when(F.col("again"), F.xxhash64("hull", "id", "at")).otherwise(F.col("core"))
+    meeting = F.when(F.col("repeat") == 2, F.xxhash64("hull", "id", "at")).otherwise(F.col("core"))
     nodes = ranked.repartition(meeting).sortWithinPartitions("core").mapInArrow(_repeated, NODES)
-    nodes, size, found, around = staged(nodes, "repeats-first"), SPREAD, [], None
+    size, found, around, spent, surrounding = SPREAD, [], None, [], []
+    nodes = staged(nodes, "repeats-first", spent)
     for step in (*STEPS, 0):
         known = decided(nodes, f"repeats-known-{size}")
+        remove_staged(texts.sparkSession, spent)
         last = F.col("at") - F.col("low")
         found.append(known.where("covered").select("id", (last - size + 1).alias("start"), last.alias("stop")))
         if not step:
@@ -186,9 +212,10 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
         left = known.where("not covered").select("id", "at", "low")
         if around is None:
             places = left.groupBy("id").agg(F.collect_list("at").alias("places"))
-            around = staged(texts.join(places, "id").mapInArrow(_surround, "id long, at long, around binary"), "repeats-around")
-        nodes = staged(left.join(around, ["id", "at"]).mapInArrow(_divide(size, step), NODES), f"repeats-{step}")
+            around = staged(texts.join(places, "id").mapInArrow(_surround, "id long, at long, around binary"), "repeats-around", surrounding)
+        nodes = staged(left.join(around, ["id", "at"]).mapInArrow(_divide(size, step), NODES), f"repeats-{step}", spent)
         size = step
+    remove_staged(texts.sparkSession, surrounding)
     return reduce(DataFrame.union, found)
 
 
