@@ -100,3 +100,13 @@ def range_bounds_for(split_points: Sequence[str], start: str | None, end: str |
     lo = 0 if start is None else bisect.bisect_right(points, start)
     hi = len(points) if end is None else bisect.bisect_right(points, end)
     return lo, hi
+
+
+def key_after_prefix(prefix: str) -> str | None:
+    """The least key above every key that starts with ``prefix``; None when there is none."""
+    for at in range(len(prefix) - 1, -1, -1):
+        code = ord(prefix[at]) + 1
+        if code <= 0x10FFFF:
+            # No key holds a code point from 0xD800 to 0xDFFF.
+            return prefix[:at] + chr(0xE000 if 0xD800 <= code <= 0xDFFF else code)
+    return None

@@ -87,6 +87,11 @@ def nested_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project_paths(docs, "shipper, shipper.key, parcels.sku, dest.geo.lat, dest.zip")
 
 
+def copy_hot_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document whose key starts with one account's prefix, whatever follows it, into a new table."""
+    return _copy_to_new(spark, tables_dir, "copy-prefix", prefix=HOT_RANGE[0])
+
+
 # DuckDB SQL stating what each copy job returns, over the input tables.
 
 COPY_HOT_ACCOUNT_PATHS_SQL = """
@@ -129,3 +134,5 @@ SELECT _id, shipper,
             ELSE {'lat': dest.geo.lat} END} END AS dest
 FROM shipment_docs
 """
+
+COPY_HOT_ACCOUNT_SQL = "SELECT * FROM shipment_docs WHERE starts_with(_id, '00040404:')"

@@ -200,12 +200,15 @@ def merge_into_table(
     prefer: str | Column | None = None,
     materialized: bool = False,
     partitions: int | None = None,
+    remove: str | None = None,
 ) -> Layout:
     """Load documents into an existing table; an incoming key replaces the stored document.
 
     With ``prefer`` (a column name, or an expression over the merged
     schema's columns) the copy with the greater value wins instead, ties going
     to the incoming one.
+    ``remove`` names a boolean column of ``incoming``: where it is true, the
+    stored document with that key is removed. The column is not stored.
     ``materialized`` says ``incoming`` is already checkpointed or cheap to
     read twice.
 
@@ -219,8 +222,10 @@ def merge_into_table(
     layout = read_layout(spark, path)
     key = layout.key
     _check_key(incoming, key)
-    schema = merge_schemas(layout.schema, incoming.schema)
-    inc = with_range_id(conform(incoming, schema), layout.split_points, key)
+    gone = F.coalesce(F.col(remove), F.lit(False)) if remove else F.lit(False)
+    incoming = incoming.withColumn("_gone", gone).drop(*([remove] if remove else []))
+    schema = merge_schemas(layout.schema, incoming.drop("_gone").schema)
+    inc = with_range_id(conform(incoming, schema, keep=("_gone",)), layout.split_points, key)
     # Materialise the incoming rows once: the set of touched ranges and the
     # merge itself both read them, and they may be costly to recompute.
     if not materialized:
@@ -231,8 +236,8 @@ def merge_into_table(
         return read_layout(spark, path)
     stored = read_table(spark, path, with_range=True).where(F.col(RANGE_COL).isin(touched))
     stored = conform(stored, schema, keep=(RANGE_COL,))
-    both = stored.select(*schema.fieldNames(), RANGE_COL, F.lit(0).alias("_src")).unionByName(
-        inc.select(*schema.fieldNames(), RANGE_COL, F.lit(1).alias("_src"))
+    both = stored.select(*schema.fieldNames(), RANGE_COL, F.lit(False).alias("_gone"), F.lit(0).alias("_src")).unionByName(
+        inc.select(*schema.fieldNames(), RANGE_COL, "_gone", F.lit(1).alias("_src"))
     )
     # The window below sorts by (range_id, key, _src), which is also write order.
     laid = arrange(both, key, partitions, sort=False)
@@ -251,9 +256,14 @@ def merge_into_table(
             .when(n_inc > 1, F.raise_error(F.concat(F.lit("repeated incoming key: "), F.col(key))))
             .otherwise(F.col("_rank")),
         )
-    laid = laid.where(F.col("_rank") == 1).drop("_rank", "_src").sortWithinPartitions(RANGE_COL, key)
+    laid = laid.where((F.col("_rank") == 1) & ~F.col("_gone")).drop("_rank", "_src", "_gone")
+    laid = laid.sortWithinPartitions(RANGE_COL, key)
     new_layout = Layout(schema=schema, split_points=layout.split_points, key=key)
-    publish(spark, path, _write_load(spark, laid, path), new_layout)
+    load = _write_load(spark, laid, path)
+    written = load_folder(path, load)
+    for emptied in set(touched) - set(table_folder_ranges(spark, written)):
+        fs.mkdirs(spark, fs.join(written, f"{RANGE_COL}={emptied}"))
+    publish(spark, path, load, new_layout)
     return new_layout
 
 

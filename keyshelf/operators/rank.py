@@ -1,10 +1,12 @@
 """Keys at exact ranks without sorting the whole table in one task.
 
 The key column is cut into buckets by sampled bounds (each about
-``bucket_rows`` keys), buckets are counted with one partially aggregated
-``groupBy``, and only the buckets that hold a wanted rank are ranked with a
-window, each in its own task.  Every step works on bounded data whatever the
-table size; the result is exact.
+``bucket_rows`` keys, but never more than ``max_buckets`` buckets), buckets are
+counted with one partially aggregated ``groupBy``, and only the buckets that
+hold a wanted rank are ranked with a window, each in its own task.  A bucket
+that is still too large is cut again in the same way, reading only its keys.
+The sample and the list of bounds are bounded whatever the table size; the
+result is exact.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from keyshelf.functions.keys import KEY, range_id_of
 from keyshelf.operators.splits import sampled_split_points
 
 BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 1000
 
 
 def keys_at_ranks(
@@ -30,6 +33,7 @@ def keys_at_ranks(
     key: str = KEY,
     n_rows: int | None = None,
     bucket_rows: int = BUCKET_ROWS,
+    max_buckets: int = MAX_BUCKETS,
     seed: int = 29,
 ) -> dict[int, str]:
     """{rank: key} for 0-based ranks of the ascending key column (keys unique)."""
@@ -40,7 +44,7 @@ def keys_at_ranks(
     n = n_rows if n_rows is not None else keys.count()
     if wanted[0] < 0 or wanted[-1] >= n:
         raise ValueError(f"ranks must lie in [0, {n})")
-    n_buckets = max(1, math.ceil(n / bucket_rows))
+    n_buckets = min(max_buckets, max(1, math.ceil(n / bucket_rows)))
     # Bucket bounds only bound the work per task, so a small sample suffices.
     bounds = (
         sampled_split_points(keys, n_buckets, key=key, seed=seed, n_rows=n, per_range=8) if n_buckets > 1 else []
@@ -57,6 +61,20 @@ def keys_at_ranks(
         i = bisect.bisect_right(starts, r) - 1
         b = order[i]
         targets.setdefault(b, []).append((r - starts[i], r))
+    found: dict[int, str] = {}
+    for b in [b for b in targets if 2 * bucket_rows < counts[b] < n]:
+        inside = keys
+        if b > 0:
+            inside = inside.where(F.col(key) >= bounds[b - 1])
+        if b < len(bounds):
+            inside = inside.where(F.col(key) < bounds[b])
+        picked = dict(targets.pop(b))
+        nested = keys_at_ranks(
+            inside, list(picked), key=key, n_rows=counts[b], bucket_rows=bucket_rows, max_buckets=max_buckets, seed=seed
+        )
+        found |= {picked[pos]: k for pos, k in nested.items()}
+    if not targets:
+        return found
     local = [(b, pos, r) for b, items in targets.items() for pos, r in items]
     picks = F.array(*[F.struct(F.lit(b).alias("b"), F.lit(p).alias("p"), F.lit(r).alias("r")) for b, p, r in local])
     ranked = bucketed.where(F.col("_b").isin(list(targets))).withColumn(
@@ -66,4 +84,4 @@ def keys_at_ranks(
         F.broadcast(bucketed.sparkSession.range(1).select(F.explode(picks).alias("t")).select("t.*")),
         (F.col("_b") == F.col("b")) & (F.col("_p") == F.col("p")),
     )
-    return {row["r"]: row[key] for row in hits.select("r", key).collect()}
+    return found | {row["r"]: row[key] for row in hits.select("r", key).collect()}

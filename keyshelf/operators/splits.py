@@ -35,9 +35,10 @@ def quantiles_of_sample(sample: DataFrame, key: str, n_ranges: int) -> list[str]
         F.row_number().over(Window.orderBy(key)).alias("_r"),
         F.count(F.lit(1)).over(whole).alias("_m"),
     )
-    targets = F.explode(F.sequence(F.lit(1), F.lit(n_ranges - 1))).alias("_i")
-    picks = ranked.select("*", targets).where(
-        F.col("_r") == F.floor(F.col("_m") * F.col("_i") / F.lit(n_ranges)) + 1
+    # Cut i falls on row floor(m * i / n) + 1; each row finds the first cut that can fall on it.
+    first = F.expr(f"((_r - 1) * {n_ranges} + _m - 1) div _m")
+    picks = ranked.withColumn("_i", first).where(
+        F.col("_i").between(1, n_ranges - 1) & F.expr(f"_m * _i div {n_ranges} = _r - 1")
     )
     keys = [r[0] for r in picks.orderBy("_i").select(key).collect()]
     out: list[str] = []

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyshelf.functions.keys import KEY, key_after_prefix
 from keyshelf.functions.paths import project_paths
 from keyshelf.operators.layout import merge_into_table, write_new_table
 from keyshelf.sources.table import read_source, table_exists
@@ -18,13 +20,22 @@ def select_documents(
     start_key: str | None = None,
     end_key: str | None = None,
     fields: str | Iterable[str] | None = None,
+    prefix: str | None = None,
 ) -> DataFrame:
     """The documents a copy reads: bounds pushed to the scan, paths pruned.
 
     Reversed bounds are swapped; with no bounds every document is read; with
-    no field list every field is kept.  A missing source raises.
+    no field list every field is kept.  A ``prefix`` selects the keys that
+    start with exactly these characters, instead of bounds.  A missing source
+    raises.
     """
+    if prefix:
+        if start_key is not None or end_key is not None:
+            raise ValueError("give a key prefix or key bounds, not both")
+        start_key, end_key = prefix, key_after_prefix(prefix)
     docs = read_source(spark, src, start_key=start_key, end_key=end_key)
+    if prefix:
+        docs = docs.where(F.col(KEY).startswith(prefix))
     return project_paths(docs, fields)
 
 
@@ -36,9 +47,10 @@ def copy_table(
     start_key: str | None = None,
     end_key: str | None = None,
     fields: str | Iterable[str] | None = None,
+    prefix: str | None = None,
     partitions: int | None = None,
 ) -> None:
-    """Copy documents with keys in [start_key, end_key] and the listed paths.
+    """Copy documents with keys in [start_key, end_key], or under a key prefix, and the listed paths.
 
     A new sink is created in key order and split into key ranges (range
     partitioning picks balanced split points, recorded from the written data);
@@ -46,7 +58,7 @@ def copy_table(
     sink keeps its split points, and each copied document replaces the stored
     one with its key.  The source is only read.
     """
-    docs = select_documents(spark, src, start_key=start_key, end_key=end_key, fields=fields)
+    docs = select_documents(spark, src, start_key=start_key, end_key=end_key, fields=fields, prefix=prefix)
     if table_exists(spark, sink):
         merge_into_table(spark, docs, sink)
         return

@@ -9,12 +9,14 @@ from pyspark.sql.types import StructType
 
 from keyshelf import fs
 from keyshelf.functions import json_text as jt
+from keyshelf.functions.keys import KEY
 from keyshelf.functions.tagged_json import encode_documents
-from keyshelf.operators.layout import merge_into_table
+from keyshelf.operators.layout import create_empty_table, merge_into_table
 from keyshelf.operators.lines import check_lines
 from keyshelf.plans.import_json import decode_documents
 from keyshelf.plans.upsert import last_write_per_key
 from keyshelf.sources.json_lines import number_lines
+from keyshelf.sources.table import read_layout, read_table
 
 
 def export_stream(docs: DataFrame, sink: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
@@ -39,15 +41,24 @@ def upsert_stream(batches: DataFrame, table: str, checkpoint: str, *, available_
     """Merge arriving document versions into an existing table, last write winning.
 
     Each micro-batch keeps the last version per key and merges it with
-    :func:`~keyshelf.operators.layout.merge_into_table`; a micro-batch that is
-    replayed after a stop applies the same versions again, which changes
-    nothing.
+    :func:`~keyshelf.operators.layout.merge_into_table`.  The load position
+    applied last to each key is kept beside the documents, in the table's
+    hidden ``_positions`` folder, so a version that arrives after a later one
+    is passed over.  A micro-batch that is replayed after a stop applies the
+    same versions again, which changes nothing.
     """
     spark = batches.sparkSession
+    positions = fs.join(table, "_positions")
+    place = ("batch_id", "batch_pos")
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        if batch.take(1):
-            merge_into_table(spark, last_write_per_key(batch), table)
+        newest = last_write_per_key(batch, drop=("loaded_at",))
+        create_empty_table(spark, positions, newest.select(KEY, *place).schema, read_layout(spark, table).split_points)
+        applied = read_table(spark, positions).select(KEY, F.struct(*place).alias("_applied"))
+        later = F.col("_applied").isNull() | (F.struct(*place) >= F.col("_applied"))
+        newest = newest.join(applied, KEY, "left").where(later).drop("_applied").checkpoint(eager=True)
+        merge_into_table(spark, newest.drop(*place), table, materialized=True)
+        merge_into_table(spark, newest.select(KEY, *place), positions, materialized=True)
 
     writer = batches.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:

@@ -7,7 +7,7 @@ import duckdb
 from pyspark.sql import functions as F
 import pytest
 
-from keyshelf.jobs import blocks, copying, exporting, landed, merging, ranges
+from keyshelf.jobs import blocks, copying, exporting, landed, merging, ranges, upkeep
 from tests import oracle
 
 WITH_SQL = [
@@ -19,6 +19,10 @@ WITH_SQL = [
     (copying.copy_listed_fields, copying.COPY_LISTED_FIELDS_SQL),
     (copying.copy_into_archive, copying.COPY_INTO_ARCHIVE_SQL),
     (copying.nested_paths, copying.NESTED_PATHS_SQL),
+    (copying.copy_hot_account, copying.COPY_HOT_ACCOUNT_SQL),
+    (upkeep.archive_old, upkeep.ARCHIVE_OLD_SQL),
+    (upkeep.index_parcels, upkeep.INDEX_PARCELS_SQL),
+    (upkeep.repair_account_keys, upkeep.REPAIR_ACCOUNT_KEYS_SQL),
     (exporting.export_all, exporting.EXPORT_ALL_SQL),
     (exporting.export_key_range, exporting.EXPORT_KEY_RANGE_SQL),
     (exporting.export_by_field1, exporting.EXPORT_BY_FIELD1_SQL),
