@@ -24,15 +24,16 @@ PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d
 CARD = r"\d(?:[ -]?\d){12,18}"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
 LABEL = r"(?:password|passwd|token|secret|api_key) {0,2}[=:] {0,2}[\"']?"
-SECRET = LABEL + r"[0-9A-Za-z+/_-]{8,200}"
-ANY = (
-    rf"(?<![\w.%+-])(?:{EMAIL}|(?:{DATE}|{ADDRESS}|{SOCIAL}|{PHONE}|{CARD})(?![\w-]|\.\d)|{ACCESS_KEY}|{SECRET})"
-)
+FORMATTED = rf"{EMAIL}|(?:{DATE}|{ADDRESS}|{SOCIAL}|{PHONE}|{CARD})(?![\w-]|\.\d)|{ACCESS_KEY}"
+# A short value behind a label can be the start of a card number or an address, which keeps its own format.
+SECRET = LABEL + rf"(?:(?=[0-9A-Za-z+/_-]{{8}})|(?!{FORMATTED}))[0-9A-Za-z+/_!@#$%^*~.-]*[0-9A-Za-z+/_-]"
+ANY = rf"(?<![\w.%+-])(?:{FORMATTED}|{SECRET})"
 HINT = r"[0-9@=:]"
 
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 FIRST_DAY, DAYS = "1900-01-01", (319, 229)  # 73,051 days from 1900 to 2099, of which 319 * 229 are permuted
 DATE_FORMATS = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"))
+LATE_DAYS = (250, 177)  # the 44,250 dates from 1900-01-13 to 2100-01-13 whose day of the month is above 12
 
 
 def number_from(key: str, *parts: Column) -> Column:
@@ -48,7 +49,7 @@ def characters(text: Column) -> Column:
 def shifted(text: Column, other: Column, turn: Column, key: str) -> Column:
     """Every letter and digit moved within its own alphabet by an amount that `other` and the key give."""
 
-    def move(char: Column, at: Column) -> Column:
+    def move(char: Column, at: Column, other: Column) -> Column:
         by, out = number_from(key, turn, at, other), char
         for alphabet in ALPHABETS:
             place = F.instr(F.lit(alphabet), char)
@@ -56,7 +57,9 @@ def shifted(text: Column, other: Column, turn: Column, key: str) -> Column:
             out = F.when(place > 0, moved).otherwise(out)
         return out
 
-    return F.array_join(F.transform(characters(text), move), "")
+    # A long half is hashed once and not again for every character.
+    short = F.array(F.when(F.length(other) > 64, F.sha2(other, 256)).otherwise(other))
+    return F.transform(short, lambda o: F.array_join(F.transform(characters(text), lambda c, at: move(c, at, o)), ""))[0]
 
 
 def permuted(text: Column, key: str, turns: int = 8) -> Column:
@@ -102,8 +105,25 @@ def address_pseudonym(value: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p < 256), octets).otherwise(value)
 
 
+def day_first_pseudonym(value: Column, key: str) -> Column:
+    """A dd/MM/yyyy date that no one can read month first, replaced by another such date."""
+    first = F.lit(FIRST_DAY).cast("date")
+    start = lambda month: F.datediff(F.add_months(first, month), first) - 12 * month  # late days before a month
+    day = F.try_to_timestamp(value, F.lit("dd/MM/yyyy")).cast("date")
+    month = (F.year(day) - 1900) * 12 + F.month(day) - 1
+    rank = start(month) + F.dayofmonth(day) - 13
+    late = (F.dayofmonth(day) > 12) & rank.between(0, LATE_DAYS[0] * LATE_DAYS[1] - 1)
+
+    def dated(new: Column) -> Column:
+        near = F.floor(new * 2400 / start(F.lit(2400))).cast("int")
+        month = F.array_max(F.filter(F.sequence(F.greatest(near - 1, F.lit(0)), near + 1), lambda m: start(m) <= new))
+        return F.date_format(F.date_add(F.add_months(first, month), (new - start(month) + 12).cast("int")), "dd/MM/yyyy")
+
+    return F.when(late, F.transform(F.array(permuted_number(rank, LATE_DAYS, key)), dated)[0]).otherwise(value)
+
+
 def date_pseudonym(value: Column, key: str) -> Column:
-    out = value
+    out = F.when(F.contains(value, F.lit("/")), day_first_pseudonym(value, key)).otherwise(value)
     for mark, form in DATE_FORMATS:
         day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         new = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(day, DAYS, key).cast("int")), form)

@@ -124,6 +124,23 @@ def test_pseudonyms_keep_formats_and_links(spark, odd_rows):
     assert pseudonymise(odd_rows, "key").where("n_pseudonyms > 0").count() == 0
 
 
+def test_day_first_dates_and_secrets_of_any_length(spark):
+    """Made-up dates and credentials."""
+    day = F.date_add(F.lit("1900-01-01"), F.col("id").cast("int"))
+    days = spark.range(73_062).where(F.dayofmonth(day) > 12).select(F.date_format(day, "dd/MM/yyyy").alias("text"))
+    new = [r["text"] for r in pseudonymise(days, "key").select("text").collect()]
+    assert set(new) == {r["text"] for r in days.collect()} and len(new) == len(set(new)) == 44_250
+    long, card = "aB3" * 150, "4111 1111 1111 1111"
+    texts = [f"né le 25/12/1990, token={long}.", "password: hunt3r", "password: p@ss!w0rd9, 31/02/1990", f"token: {card}", f"card {card}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    born, short, marked, labelled, plain = (r["text"] for r in pseudonymise(docs, "key").orderBy("doc_id").collect())
+    assert re.fullmatch(r"né le \d\d/\d\d/\d{4}, token=([a-z][A-Z]\d){150}\.", born) and "25/12/1990" not in born
+    assert not any(long[k : k + 12] in born for k in range(0, len(long), 12))
+    assert re.fullmatch(r"password: [a-z]{4}\d[a-z]", short) and "hunt3r" not in short
+    assert re.fullmatch(r"password: [a-z]@[a-z]{2}![a-z]\d[a-z]{2}\d, 31/02/1990", marked) and "ss!w0rd" not in marked
+    assert labelled[7:] == plain[5:] != card
+
+
 def test_language_on_held_out_texts(spark, data_root, odd_rows):
     tables = f"{data_root}/sf0.01"
     langs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
