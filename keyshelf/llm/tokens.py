@@ -2,7 +2,8 @@
 
 White space only ever joins the word behind it, so in a text without two white-space characters in a
 row, every piece between single spaces has the same ids wherever it stands. Those ids are remembered;
-other texts are encoded as a whole.
+other texts are encoded as a whole. A text that spells out one of the vocabulary's added tokens goes
+through the vocabulary's own tokenizer, which gives that string its single id.
 """
 
 from __future__ import annotations
@@ -35,8 +36,12 @@ class TokenBytes(dict):
     def __init__(self, path: str, held: int = 200_000) -> None:
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.exact = Tokenizer.from_file(path)
+        self.exact.no_truncation()
+        self.exact.no_padding()
+        self.added = [t.content for t in self.exact.get_added_tokens_decoder().values()]
         self.tokenizer = tiktoken.Encoding(
-            path, pat_str=SPLIT, mergeable_ranks=byte_ranks(Tokenizer.from_file(path)), special_tokens={}
+            path, pat_str=SPLIT, mergeable_ranks=byte_ranks(self.exact), special_tokens={}
         )
         self.held = held
 
@@ -50,7 +55,9 @@ class TokenBytes(dict):
         return found
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text; strings that look like special tokens are ordinary text."""
+        """The ids of a text, with one id for each added token that it spells out."""
+        if any(token in text for token in self.added):
+            return np.array(self.exact.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if not text or GAPS.search(text):
             return self.whole(text)
         first, *rest = text.split(" ")

@@ -16,6 +16,7 @@ from keyshelf.llm.packing import best_fit, pack_documents
 from keyshelf.llm.pseudonyms import pseudonymise
 from keyshelf.llm.quality import at_most, certified_cutoff, judge_quality, keep_good
 from keyshelf.llm.sharding import shard_by_size
+from keyshelf.llm.tokens import TokenBytes
 from keyshelf.llm.toxicity import document_toxicity, score_toxicity
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -99,6 +100,14 @@ def test_packed_pieces_hold_the_tokens(spark, odd_rows):
     assert pack_documents(odd_rows.limit(0), VOCABULARY).count() == 0
 
 
+def test_added_tokens_in_texts_keep_their_ids():
+    tokenizer, ours = Tokenizer.from_file(VOCABULARY), TokenBytes(VOCABULARY)
+    for text in ("<|endoftext|>", "one<|endoftext|> two", "a  b <|endoftext|><|endoftext|>\n", "<|endoftext", "plain words"):
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ours.encode(text), dtype="<u4").tolist() == ids
+    assert np.frombuffer(ours.encode("x <|endoftext|>"), dtype="<u4")[-1] == 50256
+
+
 def test_shards_are_even_and_gapless(spark, odd_rows):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("if(id % 3 = 0, 'one text', repeat('x', int(id % 50)))").alias("text"))
     shards = defaultdict(list)
