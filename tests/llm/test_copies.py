@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from corpus_pipeline import drop_near
 from keyshelf.llm.components import connected_components
 from keyshelf.llm.exact_copies import RadixTrie, find_exact_copies
 from keyshelf.llm.near_copies import drop_near_copies, near_copies
@@ -74,6 +75,13 @@ def test_near_copies(spark, texts):
     assert drop_near_copies(docs).count() == len(set(owner))
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    words = prose(5, 104).split(" ")
+    changed = [*words[:50], "new", *words[51:98], "new", *words[99:]]  # 90 of 110 joint shingles: 82 percent
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert drop_near(spark, docs, "").count() == 1 and drop_near_copies(docs).count() == 2
+
+
 def test_repeated_passages(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     found, seen = {r["id"]: r for r in remove_repeats(docs).collect()}, set()
