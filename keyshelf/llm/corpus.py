@@ -54,6 +54,11 @@ def rows_of(df: DataFrame, *more: Column) -> DataFrame:
     return df.select(F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row"), *more)
 
 
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """Each row as a `row` struct with its own `number`, stored, so that every later read sees the same numbers."""
+    return staged(rows_of(df, F.monotonically_increasing_id().alias("number")), name)
+
+
 def neighbours(keys: Iterator[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """For sorted batches: whether the row before, and the row behind, has the same key.
 

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshelf.llm.corpus import read_table, rows_of
+from keyshelf.llm.corpus import numbered, read_table
 
-OWNERS = "n_bytes long, digest string, text binary, keep_id long, group_size long"
+OWNERS = "n_bytes long, digest string, text binary, keep_id long, keep_number long, group_size long"
 
 
 class Node:
@@ -77,52 +77,59 @@ def shared_prefix(a: bytes, b: bytes) -> int:
 
 def _own(by_subtree: bool, largest: bool, held_bytes: int) -> Callable:
     """Insert rows of OWNERS into tries and return one row per distinct text of each trie."""
-    better = max if largest else min
+
+    def better(one: tuple, two: tuple) -> tuple:
+        """Of two (id, row number), the one that stays: null ids last, equal ids by the lower number."""
+        if one[0] == two[0]:
+            return min(one, two, key=lambda x: x[1])
+        if one[0] is None or two[0] is None:
+            return two if one[0] is None else one
+        return max(one, two) if largest else min(one, two)
 
     def flush(tries: dict) -> pa.RecordBatch:
-        rows = [(*subtree, text, *value) for subtree, trie in tries.items() for text, value in trie.items()]
+        rows = [(*subtree, text, *keep, size) for subtree, trie in tries.items() for text, (keep, size) in trie.items()]
         if by_subtree and len(rows) > len(tries):
             raise ValueError("two different texts share their length and SHA-256 digest")
-        types = (pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.int64())
+        types = (pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
         columns = list(zip(*rows)) or [()] * len(types)
-        names = ("n_bytes", "digest", "text", "keep_id", "group_size")
+        names = ("n_bytes", "digest", "text", "keep_id", "keep_number", "group_size")
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[tuple[int, str], RadixTrie] = {}
         held = 0
         for batch in batches:
-            columns = [batch.column(i) for i in range(5)]
-            for n, digest, text, keep, size in zip(*columns):
+            columns = [batch.column(i) for i in range(6)]
+            for n, digest, text, keep, number, size in zip(*columns):
                 subtree, text = (n.as_py(), digest.as_py()), text.as_py()
                 if subtree not in tries and held > held_bytes:
                     yield flush(tries)
                     tries, held = {}, 0
                 node = tries.setdefault(subtree, RadixTrie()).terminal(text)
                 if node.value is None:
-                    node.value, held = (keep.as_py(), size.as_py()), held + len(text) + 500
+                    node.value, held = ((keep.as_py(), number.as_py()), size.as_py()), held + len(text) + 500
                 else:
-                    ids = [i for i in (node.value[0], keep.as_py()) if i is not None]
-                    node.value = (better(ids, default=None), node.value[1] + size.as_py())
+                    node.value = (better(node.value[0], (keep.as_py(), number.as_py())), node.value[1] + size.as_py())
         yield flush(tries)
 
     return run
 
 
 def text_owners(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", held_bytes: int = 32 << 20
+    rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest", held_bytes: int = 32 << 20
 ) -> DataFrame:
-    """One row per distinct text: byte length, SHA-256, the id that stays and the number of copies.
+    """One row per distinct text: byte length, SHA-256, id and number of the row that stays, and the number of copies.
 
-    A null text is an empty one. `keep` is "smallest" or "largest"; a null id only stays where every
+    `rows` are numbered rows. A null text is an empty one. `keep` is "smallest" or "largest"; a null id only stays where every
     copy has a null id. `held_bytes` bounds the text that a task's tries hold at once.
     """
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    single = docs.select(
+    text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
+    single = rows.select(
         F.octet_length(text).cast("long").alias("n_bytes"),
         F.sha2(text, 256).alias("digest"),
         text.cast("binary").alias("text"),
-        F.col(f"`{id_col}`").cast("long").alias("keep_id"),
+        F.col("row").getField(id_col).cast("long").alias("keep_id"),
+        F.col("number").alias("keep_number"),
         F.lit(1).cast("long").alias("group_size"),
     )
     largest = keep == "largest"
@@ -136,18 +143,19 @@ def find_exact_copies(
 ) -> DataFrame:
     """Every input row as a `row` struct with `keep_id`, `group_size`, `kept` and `text_sha256`.
 
-    Texts are equal when their bytes are. Rows that repeat both the id and the text of the row that
-    stays are the same document, and all of them are marked kept. An empty table gives no rows.
+    Texts are equal when their bytes are. One row of every text is marked kept, also where rows repeat
+    their id or have none. An empty table gives no rows.
     """
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    rows = rows_of(
-        docs,
-        F.col(f"`{id_col}`").cast("long").alias("id"),
+    stored = numbered(docs, "exact-rows")
+    text = F.coalesce(F.col("row").getField(text_col), F.lit(""))
+    rows = stored.select(
+        "row",
+        "number",
         F.octet_length(text).cast("long").alias("n_bytes"),
         F.sha2(text, 256).alias("digest"),
     )
-    return rows.join(text_owners(docs, id_col, text_col, keep), ["n_bytes", "digest"]).select(
-        "row", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+    return rows.join(text_owners(stored, id_col, text_col, keep), ["n_bytes", "digest"]).select(
+        "row", "keep_id", "group_size", (F.col("number") == F.col("keep_number")).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 

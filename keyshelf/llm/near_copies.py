@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf.llm.components import connected_components
-from keyshelf.llm.corpus import neighbours, read_table, rows_of, staged
+from keyshelf.llm.corpus import neighbours, numbered, read_table, staged
 from keyshelf.llm.shingles import mix, shingle_sets
 
 WIDTH = 5
 CHUNKS, PER_CHUNK = 5, 3
 SYMBOLS, MORE_SYMBOLS = 128, 512
 BUCKET = 4000
-SIGNED = "id long, n_shingles long, set_a long, set_b long, keys array<long>, finer array<long>, sketch binary"
+SIGNED = "id long, doc long, n_shingles long, set_a long, set_b long, keys array<long>, finer array<long>, sketch binary"
 ROWS = "key long, slot int, id long, component long, n_shingles long, keys array<long>, sketch binary"
 
 
@@ -86,8 +86,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), keys.shape[1]).cast(pa.list_(pa.int64()))
                 for keys in (chunk_keys(symbols, CHUNKS), chunk_keys(symbols[:, CHUNKS * PER_CHUNK :], CHUNKS))
             ]
-            columns = [batch.column("id"), pa.array(sizes), *(pa.array(s.view(np.int64).copy()) for s in sums.T), *lists, sketches(symbols)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_a", "set_b", "keys", "finer", "sketch"])
+            columns = [batch.column("id"), batch.column("doc"), pa.array(sizes), *(pa.array(s.view(np.int64).copy()) for s in sums.T), *lists, sketches(symbols)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "doc", "n_shingles", "set_a", "set_b", "keys", "finer", "sketch"])
 
 
 def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,25 +172,24 @@ def _bucketed(rows: DataFrame, similarity: float, nearest: bool) -> DataFrame:
     return dealt.mapInArrow(_compare(similarity, nearest), "a long, b long")
 
 
-def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(`id`, `n_shingles`, `component_id`, `kept`) for every row.
-
-    Two documents are linked when they share at least `percent` of their joint shingles. A component's
-    id is its smallest document id, and that document is kept. A text without words has no shingles and
-    no links. A null id counts as -1; rows that repeat an id are one document.
-    """
+def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """(`number`, `id`, `n_shingles`, `component_id`, `kept`) of numbered rows; inside, rows go by their number."""
     similarity = percent / 100
-    texts = docs.select(F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-1)).alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("body"))
+    field = F.col("row").getField
+    texts = stored.select(
+        F.col("number").alias("id"), F.coalesce(field(id_col).cast("long"), F.lit(-1)).alias("doc"),
+        F.coalesce(field(text_col), F.lit("")).alias("body"),
+    )
     signed = staged(texts.mapInArrow(_sign, SIGNED), "near-signed")
     same = ["n_shingles", "set_a", "set_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("owner"))
-    owners = signed.join(classes, same).where("id = owner").dropDuplicates(["id"]).select("id", "n_shingles", "keys", "finer", "sketch")
+    owners = signed.join(classes, same).where("id = owner").select("id", "n_shingles", "keys", "finer", "sketch")
     met = (
         owners.select("id", F.posexplode("keys").alias("slot", "key")).repartition("key").sortWithinPartitions("key")
         .mapInArrow(_met, "id long, slot int, key long")
     )
     rows = staged(met.join(owners, "id").withColumn("component", F.col("id")), "near-buckets")
-    bodies = staged(texts.join(rows.select("id").distinct(), "id").dropDuplicates(["id"]), "near-texts")
+    bodies = staged(texts.drop("doc").join(rows.select("id").distinct(), "id"), "near-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         with_a = pairs.distinct().join(bodies.select(F.col("id").alias("a"), F.col("body").alias("body_a")), "a")
@@ -210,16 +209,30 @@ def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text
     rows = rows.where(F.col("rows") <= BUCKET).select(*columns).union(finer.select(*columns))
     links = links.union(confirmed(_bucketed(rows, similarity, nearest=False)))
     joined = connected_components(links).withColumnRenamed("id", "owner")
-    found = signed.select("id", *same).join(classes, same, "left").join(joined, "owner", "left")
-    component = F.coalesce("component", "owner", "id")
-    return found.select("id", "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept"))
+    found = signed.select("id", "doc", *same).join(classes, same, "left").join(joined, "owner", "left")
+    found = staged(found.select("id", "doc", "n_shingles", F.coalesce("component", "owner", "id").alias("component")), "near-found")
+    first = found.groupBy("component").agg(F.min(F.struct("doc", "id")).alias("first"))
+    return found.join(first, "component").select(
+        F.col("id").alias("number"), F.col("doc").alias("id"), "n_shingles", F.col("first.doc").alias("component_id"),
+        (F.col("id") == F.col("first.id")).alias("kept"),
+    )
+
+
+def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(`id`, `n_shingles`, `component_id`, `kept`) for every row.
+
+    Two rows are linked when they share at least `percent` of their joint shingles. A component's id is
+    its smallest document id, and one row with that id is kept. A text without words has no shingles and
+    no links. A null id counts as -1; rows that repeat an id are documents of their own.
+    """
+    return _grouped(numbered(docs, "near-rows"), percent, id_col, text_col).drop("number")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of `docs` without the near copies of kept documents. Rows with a null id go by -1."""
-    kept = near_copies(docs, percent, id_col, text_col).where("kept").select(F.col("id").alias("kept_id")).distinct()
-    rows = rows_of(docs, F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-1)).alias("id"))
-    return rows.join(kept, F.col("id") == F.col("kept_id"), "left_semi").select("row.*")
+    """The rows of `docs` without the near copies of kept rows."""
+    stored = numbered(docs, "near-rows")
+    kept = _grouped(stored, percent, id_col, text_col).where("kept").select("number")
+    return stored.join(kept, "number", "left_semi").select("row.*")
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

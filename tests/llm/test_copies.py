@@ -75,6 +75,19 @@ def test_near_copies(spark, texts):
     assert drop_near_copies(docs).count() == len(set(owner))
 
 
+def test_rows_with_repeated_or_missing_ids(spark):
+    """Every text stays once, whatever the ids; made-up rows."""
+    base, other = prose(1, 80), prose(2, 80)
+    near = base.rsplit(" ", 1)[0] + " new"
+    rows = [(1, base), (1, base), (None, other), (None, other), (2, near), (2, prose(3, 80)), (None, prose(4, 80))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for keep in ("largest", "smallest"):
+        once = find_exact_copies(docs, keep=keep).where("kept").select("row.*")
+        assert sorted(r["text"] for r in once.collect()) == sorted({t for _, t in rows})
+    left = [r["text"] for r in drop_near_copies(docs).collect()]
+    assert sorted(left) == sorted([base, other, prose(3, 80), prose(4, 80)])
+
+
 def test_pipeline_drops_near_copies_from_80_percent(spark):
     words = prose(5, 104).split(" ")
     changed = [*words[:50], "new", *words[51:98], "new", *words[99:]]  # 90 of 110 joint shingles: 82 percent
