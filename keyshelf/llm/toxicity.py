@@ -6,7 +6,8 @@ landmarks. Its decision is linear in the subsequence weights, so a trained model
 subsequence weights, and a word is scored without comparing it with the landmarks again.
 
 Training looks at sentences: words that occur in several different sentences of toxic documents and
-hardly in clean ones are the positive examples, and words of clean sentences are the negative ones.
+far more rarely in clean ones are the positive examples, and the other words of clean sentences are the
+negative ones.
 """
 
 from __future__ import annotations
@@ -124,15 +125,28 @@ def text_margins(texts: list[str], weights: np.ndarray, bias: float, known: dict
     return np.array([max(map(known.__getitem__, w), default=-5.0) for w in words])
 
 
+def marks_toxic(toxic: int, n_toxic: int, clean: int, n_clean: int) -> bool:
+    """Whether a word in so many of the toxic and clean texts belongs to the toxic ones.
+
+    Where clean texts hold it too, its smoothed odds must be eight times as high in toxic texts, and
+    higher by more than five standard errors: texts on one subject share many words, so fewer prove little.
+    """
+    if not clean:
+        return True
+    odds = math.log((toxic + 0.5) / (n_toxic - toxic + 0.5)) - math.log((clean + 0.5) / (n_clean - clean + 0.5))
+    return odds > max(math.log(8), 5 * math.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)))
+
+
 def suspicious_words(sample: pd.DataFrame, at_least: int = 2) -> tuple[list[str], list[str]]:
     """Words that mark toxic texts, and words of clean ones, from (`body`, `toxic`).
 
-    The marking words never occur in a clean text. First come those behind so many different words of
+    A marking word occurs in no clean text, or so much more often in toxic ones that a few quotations or
+    wrong labels explain the rest; it is no example of a clean word then. First come those behind so many different words of
     toxic texts that chance would not bring a single word that far; counting neighbours keeps out words
     that copies of one text repeat. Then words are picked one by one, each time the word in the
     most toxic texts that no earlier word explains.
     """
-    clean, texts, behind = Counter(), [], {}
+    clean, clean_texts, texts, behind = Counter(), Counter(), [], {}
     for body, label in zip(sample["body"], sample["toxic"]):
         sentences = [WORD.findall(s) for s in dict.fromkeys(SENTENCE.split(body.lower()))]
         if label:
@@ -141,9 +155,15 @@ def suspicious_words(sample: pd.DataFrame, at_least: int = 2) -> tuple[list[str]
                 for before, word in zip(["", *words], words):
                     behind.setdefault(word, []).append(before)
         else:
+            clean_texts.update(set().union(*sentences))
             for words in sentences:
                 clean.update(set(words))
-    texts = [{w for w in words if w not in clean and len(w) > 2} for words in texts]
+    # Copies of one text repeat a word behind the same neighbour and count once.
+    toxic_texts = {w: min(n, len(set(behind[w]))) for w, n in Counter(w for words in texts for w in words).items()}
+    n_toxic, n_clean = len(texts), len(sample) - len(texts)
+    marking = {w for w, n in toxic_texts.items() if len(w) > 2 and marks_toxic(n, n_toxic, clean_texts[w], n_clean)}
+    texts = [words & marking for words in texts]
+    clean = Counter({w: n for w, n in clean.items() if w not in marking})
     left, picked = Counter(w for words in texts for w in words), []
     holders: dict[str, list[int]] = {}
     for i, words in enumerate(texts):

@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,7 +18,7 @@ from keyshelf.llm.pseudonyms import pseudonymise
 from keyshelf.llm.quality import at_most, certified_cutoff, judge_quality, keep_good
 from keyshelf.llm.sharding import shard_by_size
 from keyshelf.llm.tokens import TokenBytes
-from keyshelf.llm.toxicity import document_toxicity, score_toxicity
+from keyshelf.llm.toxicity import document_toxicity, score_toxicity, suspicious_words
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -160,6 +161,16 @@ def test_language_on_held_out_texts(spark, data_root, odd_rows):
     assert identify_language(odd_rows.limit(0), F.lit(True)).count() == 0
 
 
+def test_quoted_insult_still_marks_toxic_texts():
+    """Made-up texts: one clean text quotes the insult, and toxic texts also use common words more often."""
+    draw = np.random.default_rng(3)
+    plain = [" ".join(f"word{chr(97 + k)}" for k in draw.integers(0, 26, 12)) for _ in range(600)]
+    toxic = [f"{t} you {t.split()[0]} clown {t}" for t in plain[:60]]
+    clean = [f"{t} you" if k % 2 else t for k, t in enumerate(plain[60:])] + ["he quoted the word clown there"]
+    bad, good = suspicious_words(pd.DataFrame({"body": toxic + clean, "toxic": [1] * 60 + [0] * len(clean)}))
+    assert bad == ["clown"] and "clown" not in good and "you" in good
+
+
 def test_toxicity_on_held_out_texts(spark, data_root, odd_rows):
     tables = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
