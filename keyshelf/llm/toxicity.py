@@ -33,9 +33,15 @@ REACH = 5
 DECAY = 0.6
 PICKS = [(0, *p) for p in combinations(range(1, REACH), 2)]
 WORD = re.compile(r"[^\W\d_](?:[^\s]*[^\W\d_])?")
+SPACED = re.compile(r"(?<!\S)[^\W\d_](?:\s+[^\W\d_]){2,}(?!\S)")
 SENTENCE = re.compile(r"[.!?\n]+")
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text; three or more single letters in a row also count as the word that they spell."""
+    return WORD.findall(text) + ["".join(run.split()) for run in SPACED.findall(text)]
+
+
 def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(word, feature, weight) of every three-character subsequence within REACH characters.
 
@@ -113,7 +119,7 @@ def fit_hardest(positive: list[str], negative: list[str], rounds: int = 3, size:
 
 def text_margins(texts: list[str], weights: np.ndarray, bias: float, known: dict[str, float]) -> np.ndarray:
     """Per text, the highest decision value of a word; -5 for a text without words."""
-    words = [set(WORD.findall(t.lower())) for t in texts]
+    words = [set(words_of(t.lower())) for t in texts]
     fresh = [w for w in set().union(*words) if w not in known] if words else []
     if len(known) > 300_000:
         known.clear()
@@ -148,7 +154,7 @@ def suspicious_words(sample: pd.DataFrame, at_least: int = 2) -> tuple[list[str]
     """
     clean, clean_texts, texts, behind = Counter(), Counter(), [], {}
     for body, label in zip(sample["body"], sample["toxic"]):
-        sentences = [WORD.findall(s) for s in dict.fromkeys(SENTENCE.split(body.lower()))]
+        sentences = [words_of(s) for s in dict.fromkeys(SENTENCE.split(body.lower()))]
         if label:
             texts.append(set().union(*sentences))
             for words in sentences:

@@ -18,7 +18,7 @@ from keyshelf.llm.pseudonyms import pseudonymise
 from keyshelf.llm.quality import at_most, certified_cutoff, judge_quality, keep_good
 from keyshelf.llm.sharding import shard_by_size
 from keyshelf.llm.tokens import TokenBytes
-from keyshelf.llm.toxicity import document_toxicity, score_toxicity, suspicious_words
+from keyshelf.llm.toxicity import document_toxicity, score_toxicity, suspicious_words, words_of
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -171,6 +171,11 @@ def test_quoted_insult_still_marks_toxic_texts():
     assert bad == ["clown"] and "clown" not in good and "you" in good
 
 
+def test_spaced_letters_spell_a_word():
+    assert words_of("what an i d i o t") == ["what", "an", "i", "d", "i", "o", "t", "idiot"]
+    assert words_of("a b c-d") == ["a", "b", "c-d"]
+
+
 def test_toxicity_on_held_out_texts(spark, data_root, odd_rows):
     tables = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
