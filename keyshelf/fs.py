@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -29,10 +30,11 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it when present.
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> bool:
+    """Write a small text file whole or not at all.
 
-    The text goes to a hidden file that is then renamed, so a stop leaves the old text or the new one.
+    The text goes to a hidden file that is then renamed. Without ``replace`` a file that exists stays as
+    it is, and the result is False.
     """
     fs, p = _jvm_path(spark, path)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
@@ -45,9 +47,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
     how = getattr(hadoop, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(how, 1)
-    options[0] = how.OVERWRITE
+    options[0] = how.OVERWRITE if replace else how.NONE
     context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.rename(part, p, options)
+    try:
+        context.rename(part, p, options)
+    except Py4JJavaError as failed:
+        fs.delete(part, False)
+        if "FileAlreadyExistsException" in str(failed.java_exception):
+            return False
+        raise
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -39,7 +39,7 @@ def write_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored documents loaded into an existing table holding the archive."""
     sink = fs.join(work_dir(spark, "write-existing"), "sink")
     write_new_table(spark, read_input(spark, tables_dir, ARCHIVE), sink, tablet_split_points(spark, tables_dir, ARCHIVE_PATH))
-    merge_into_table(spark, read_input(spark, tables_dir, STORED), sink)
+    merge_into_table(spark, read_input(spark, tables_dir, STORED), sink, materialized=True)
     return read_table(spark, sink).select(KEY, "acct", "archived_at")
 
 

@@ -24,7 +24,7 @@ def _stored_table(spark: SparkSession, tables_dir: str, job: str) -> str:
 def merge_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived documents loaded into the stored table, replacing by key."""
     path = _stored_table(spark, tables_dir, "merge-by-key")
-    merge_into_table(spark, read_input(spark, tables_dir, ARCHIVE), path)
+    merge_into_table(spark, read_input(spark, tables_dir, ARCHIVE), path, materialized=True)
     return read_table(spark, path).select(KEY, "acct", "weight_kg", "created", "updated", "note", "archived_at")
 
 

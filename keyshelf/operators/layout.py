@@ -25,12 +25,15 @@ from keyshelf.operators.sizing import write_partitions
 from keyshelf.sources.table import (
     RANGE_COL,
     Layout,
+    Version,
+    WriteConflictError,
+    commit,
+    commit_load,
     load_folder,
-    publish,
-    read_layout,
+    read_ranges,
     read_table,
+    read_version,
     table_exists,
-    write_layout,
 )
 
 
@@ -58,24 +61,13 @@ def arrange(df: DataFrame, key: str = KEY, partitions: int | None = None, sort:
     return df.sortWithinPartitions(RANGE_COL, key) if sort else df
 
 
-def _write_ranges(df: DataFrame, path: str) -> None:
-    # Dynamic overwrite replaces exactly the ranges present in ``df``; a rerun
-    # after a stop rewrites the same ranges with the same rows.
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(RANGE_COL)
-        .parquet(path)
-    )
-
-
-def _write_load(spark: SparkSession, df: DataFrame, path: str) -> str:
-    """Write ranges to a hidden folder of the table, for :func:`publish`; a failed write leaves none."""
+def write_load(spark: SparkSession, df: DataFrame, path: str) -> str:
+    """Write rows with ``range_id`` to a new load of the table; a failed write leaves no folder."""
     load = uuid.uuid4().hex[:12]
     try:
         df.write.partitionBy(RANGE_COL).parquet(load_folder(path, load))
     except BaseException:
-        fs.delete_tree(spark, fs.join(path, f"_load-{load}"))
+        fs.delete_tree(spark, load_folder(path, load))
         raise
     return load
 
@@ -111,14 +103,6 @@ def _least_keys(spark: SparkSession, path: str, key: str) -> list[str]:
     return [r["k"] for r in rows]
 
 
-def _refuse_leftovers(spark: SparkSession, path: str, load: str) -> None:
-    """Fail when the folder holds ranges without a layout that this load would not replace."""
-    left = set(table_folder_ranges(spark, path)) - set(table_folder_ranges(spark, load_folder(path, load)))
-    if left:
-        fs.delete_tree(spark, fs.join(path, f"_load-{load}"))
-        raise RuntimeError(f"{path} holds ranges {sorted(left)[:5]} of something else; move them away and run again")
-
-
 def _renumber_ranges(spark: SparkSession, path: str) -> None:
     """Close gaps left by empty partitions so folder numbers count split points."""
     present = table_folder_ranges(spark, path)
@@ -145,9 +129,8 @@ def write_new_table(
     partition becomes one range, and the split points are read back from the
     written data rather than by evaluating ``df`` again.
 
-    Fails when a table already exists there.  The ranges are written to a hidden
-    folder and published together, so a stopped run leaves no table, and nothing
-    of it gets into the table that a rerun makes.
+    Fails when a table already exists there.  A stopped run leaves no table, and
+    nothing of it gets into the table that a rerun makes.
     """
     if table_exists(spark, path):
         raise TableExistsError(f"table already exists: {path}")
@@ -157,7 +140,7 @@ def write_new_table(
         laid = arrange(with_range_id(df, points, key), key, partitions)
         if check_keys:
             laid = guard_unique_non_null(laid, key)
-        load = _write_load(spark, laid, path)
+        load = write_load(spark, laid, path)
     else:
         if partitions is None:
             partitions = write_partitions(df)
@@ -169,12 +152,14 @@ def write_new_table(
             laid = guard_unique_non_null(laid, key, by_range=False)
         # The writer needs rows ordered by range; sorting on the key as well keeps its order when that sort spills.
         laid = laid.withColumn(RANGE_COL, F.spark_partition_id()).sortWithinPartitions(RANGE_COL, key)
-        load = _write_load(spark, laid, path)
+        load = write_load(spark, laid, path)
         _renumber_ranges(spark, load_folder(path, load))
         points = _least_keys(spark, load_folder(path, load), key)
     layout = Layout(schema=df.schema, split_points=points, key=key)
-    _refuse_leftovers(spark, path, load)
-    publish(spark, path, load, layout)
+    written = table_folder_ranges(spark, load_folder(path, load))
+    if not commit(spark, path, Version(0, layout).with_load(layout, load, written, [], [])):
+        fs.delete_tree(spark, load_folder(path, load))
+        raise TableExistsError(f"table already exists: {path}")
     return layout
 
 
@@ -187,8 +172,7 @@ def create_empty_table(
     """
     if table_exists(spark, path):
         return False
-    write_layout(spark, path, Layout(schema=schema, split_points=check_split_points(split_points), key=key))
-    return True
+    return commit(spark, path, Version(1, Layout(schema=schema, split_points=check_split_points(split_points), key=key)))
 
 
 def merge_into_table(
@@ -201,7 +185,8 @@ def merge_into_table(
     materialized: bool = False,
     partitions: int | None = None,
     remove: str | None = None,
-) -> Layout:
+    name: str | None = None,
+) -> Version:
     """Load documents into an existing table; an incoming key replaces the stored document.
 
     With ``prefer`` (a column name, or an expression over the merged
@@ -210,16 +195,22 @@ def merge_into_table(
     ``remove`` names a boolean column of ``incoming``: where it is true, the
     stored document with that key is removed. The column is not stored.
     ``materialized`` says ``incoming`` is already checkpointed or cheap to
-    read twice.
+    read twice, such as a plain scan, of which the first pass reads only the key.
+    ``name`` is recorded with the load; a load whose name the table has already
+    applied is left out, so a series of loads can be rerun after a stop.
 
     Only ranges that incoming keys touch are read and rewritten; the split
     points stay as they are; new fields join the recorded schema (documents in
     untouched ranges read them as null).  Stored and incoming rows meet in the
     write's range shuffle, where a window over (range_id, key) keeps the
-    incoming copy, so the replace costs no join.  Running the same load again
-    changes nothing, and a stop at any point loses no stored document.
+    incoming copy, so the replace costs no join.  Readers see the table before
+    or after the whole merge, which becomes a new version of it.
     """
-    layout = read_layout(spark, path)
+    base = read_version(spark, path)
+    if name is not None and name in base.applied:
+        return base
+    names = [name] if name is not None else []
+    layout = base.layout
     key = layout.key
     _check_key(incoming, key)
     gone = F.coalesce(F.col(remove), F.lit(False)) if remove else F.lit(False)
@@ -231,10 +222,10 @@ def merge_into_table(
     if not materialized:
         inc = inc.checkpoint(eager=True)
     touched = sorted(r[0] for r in inc.select(RANGE_COL).distinct().collect())
+    new_layout = Layout(schema=schema, split_points=layout.split_points, key=key)
     if not touched:
-        write_layout(spark, path, Layout(schema=schema, split_points=layout.split_points, key=key))
-        return read_layout(spark, path)
-    stored = read_table(spark, path, with_range=True).where(F.col(RANGE_COL).isin(touched))
+        return base if schema == layout.schema and not names else commit_load(spark, path, base, new_layout, "", [], [], names)
+    stored = read_ranges(spark, path, base).where(F.col(RANGE_COL).isin(touched))
     stored = conform(stored, schema, keep=(RANGE_COL,))
     both = stored.select(*schema.fieldNames(), RANGE_COL, F.lit(False).alias("_gone"), F.lit(0).alias("_src")).unionByName(
         inc.select(*schema.fieldNames(), RANGE_COL, "_gone", F.lit(1).alias("_src"))
@@ -258,13 +249,13 @@ def merge_into_table(
         )
     laid = laid.where((F.col("_rank") == 1) & ~F.col("_gone")).drop("_rank", "_src", "_gone")
     laid = laid.sortWithinPartitions(RANGE_COL, key)
-    new_layout = Layout(schema=schema, split_points=layout.split_points, key=key)
-    load = _write_load(spark, laid, path)
-    written = load_folder(path, load)
-    for emptied in set(touched) - set(table_folder_ranges(spark, written)):
-        fs.mkdirs(spark, fs.join(written, f"{RANGE_COL}={emptied}"))
-    publish(spark, path, load, new_layout)
-    return new_layout
+    load = write_load(spark, laid, path)
+    try:
+        written = table_folder_ranges(spark, load_folder(path, load))
+        return commit_load(spark, path, base, new_layout, load, written, touched, names)
+    except WriteConflictError:
+        fs.delete_tree(spark, load_folder(path, load))
+        raise
 
 
 def written_positions(spark: SparkSession, path: str) -> DataFrame:

@@ -43,3 +43,12 @@ def write_partitions(df: DataFrame, extra_bytes: int = 0, target: int = TARGET_B
     default = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = math.ceil(size / target)
     return wanted if wanted > default else None
+
+
+def selected_partitions(selected: DataFrame, source: DataFrame, target: int = TARGET_BYTES) -> int:
+    """Write tasks for rows selected from a plain scan, from their share of the source's rows.
+
+    The counts read file footers and the columns of the filter only.
+    """
+    total = source.count()
+    return max(1, math.ceil(input_bytes(source) * selected.count() / max(1, total) / target))

@@ -7,10 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyshelf.functions.keys import KEY, key_after_prefix
+from keyshelf.functions.keys import KEY, key_after_prefix, ordered_bounds
 from keyshelf.functions.paths import project_paths
 from keyshelf.operators.layout import merge_into_table, write_new_table
-from keyshelf.sources.table import read_source, table_exists
+from keyshelf.operators.sizing import selected_partitions
+from keyshelf.sources.table import read_layout, read_source, table_exists
 
 
 def select_documents(
@@ -52,14 +53,20 @@ def copy_table(
 ) -> None:
     """Copy documents with keys in [start_key, end_key], or under a key prefix, and the listed paths.
 
-    A new sink is created in key order and split into key ranges (range
-    partitioning picks balanced split points, recorded from the written data);
-    an existing
-    sink keeps its split points, and each copied document replaces the stored
-    one with its key.  The source is only read.
+    A new sink takes those key ranges of the source that the copy overlaps; from a source without recorded
+    ranges, range partitioning picks balanced ones. It has as many files as the selected documents need. An
+    existing sink keeps its split points, and each copied document replaces the stored one with its key.
+    The source is only read.
     """
     docs = select_documents(spark, src, start_key=start_key, end_key=end_key, fields=fields, prefix=prefix)
     if table_exists(spark, sink):
-        merge_into_table(spark, docs, sink)
+        merge_into_table(spark, docs, sink, materialized=True)
         return
-    write_new_table(spark, docs, sink, partitions=partitions)
+    if partitions is None:
+        partitions = selected_partitions(docs, read_source(spark, src))
+    points = None
+    if table_exists(spark, src):
+        recorded = read_layout(spark, src).split_points
+        least, most = (prefix, key_after_prefix(prefix)) if prefix else ordered_bounds(start_key, end_key)
+        points = [p for p in recorded if (least is None or p > least) and (most is None or p <= most)]
+    write_new_table(spark, docs, sink, points or None, partitions=partitions)

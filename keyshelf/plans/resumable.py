@@ -8,13 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from keyshelf import fs
 from keyshelf.functions.keys import KEY, check_split_points, range_id_of
-from keyshelf.operators.layout import _write_ranges, create_empty_table
+from keyshelf.operators.layout import create_empty_table, table_folder_ranges, write_load
 from keyshelf.operators.sizing import TARGET_BYTES, input_bytes
-from keyshelf.sources.table import RANGE_COL, read_layout, read_source
-
-PROGRESS_DIR = "_progress"
+from keyshelf.sources.table import RANGE_COL, commit_load, load_folder, read_source, read_version
 
 
 def copy_by_range(
@@ -29,24 +26,23 @@ def copy_by_range(
 
     Each job reads only its key interval (pushed down to the scan), sizes its
     write tasks from its row count and the source's bytes per row (so a range
-    holding a large share of the table is spread over many tasks), writes its
-    ranges with dynamic overwrite (a partly written range from a stopped run
-    is replaced whole), and then records the finished ranges under
-    ``_progress``.  A restart skips recorded ranges, so every document ends up
-    in the sink exactly once, whatever the stops.
+    holding a large share of the table is spread over many tasks), and adds its
+    ranges to the table in one step that also records them as copied.  A restart
+    skips recorded ranges, so every document ends up in the sink exactly once,
+    whatever the stops.
     """
     points = check_split_points(split_points)
     # One source DataFrame for every job, so its file listing is done once.
     source = read_source(spark, src)
     create_empty_table(spark, sink, source.schema, points)
-    points = read_layout(spark, sink).split_points
+    state = read_version(spark, sink)
+    points = state.layout.split_points
     # Bytes per document of the source, to size each job's write by its rows.
-    total_rows = source.count()
-    bytes_per_row = input_bytes(source) / total_rows if total_rows else 0.0
+    per_range = source.groupBy(range_id_of(F.col(KEY), points).alias(RANGE_COL)).count().collect()
+    rows = {r[RANGE_COL]: r["count"] for r in per_range}
+    bytes_per_row = input_bytes(source) / max(1, sum(rows.values()))
     default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    progress = fs.join(sink, PROGRESS_DIR)
-    done = {int(n.split("=", 1)[1]) for n in fs.list_names(spark, progress) if n.startswith("done=")}
-    todo = [r for r in range(len(points) + 1) if r not in done]
+    todo = [r for r in range(len(points) + 1) if f"range {r}" not in state.applied]
     for i in range(0, len(todo), max(1, ranges_per_job)):
         group = todo[i : i + ranges_per_job]
         lo_range, hi_range = group[0], group[-1]
@@ -56,12 +52,12 @@ def copy_by_range(
         if stop is not None:
             docs = docs.where(F.col(KEY) < F.lit(stop))
         routed = docs.withColumn(RANGE_COL, range_id_of(F.col(KEY), points)).where(F.col(RANGE_COL).isin(group))
-        wanted = math.ceil(routed.count() * bytes_per_row / TARGET_BYTES)
+        wanted = math.ceil(sum(rows.get(r, 0) for r in group) * bytes_per_row / TARGET_BYTES)
         if wanted > default:
             routed = routed.repartitionByRange(wanted, F.col(RANGE_COL), F.col(KEY))
         else:
             routed = routed.repartitionByRange(F.col(RANGE_COL), F.col(KEY))
         laid = routed.sortWithinPartitions(RANGE_COL, KEY)
-        _write_ranges(laid, sink)
-        for r in group:
-            fs.write_text(spark, fs.join(progress, f"done={r}"), "")
+        load = write_load(spark, laid, sink)
+        written = table_folder_ranges(spark, load_folder(sink, load))
+        state = commit_load(spark, sink, state, state.layout, load, written, group, [f"range {r}" for r in group])

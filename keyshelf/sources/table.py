@@ -1,44 +1,49 @@
-"""Key-ranged document tables on Parquet.
+"""Key-ranged document tables on Parquet, with a snapshot for every write.
 
 Layout of a table folder::
 
-    _layout.json            schema, key name and split points
-    range_id=0/part-*.parquet
-    range_id=1/part-*.parquet
+    _versions/0000000001.json                 schema, key name, split points, and where each range lies
+    _load=5f0c.../range_id=0/part-*.parquet   the ranges that one write made
+    _load=5f0c.../range_id=1/part-*.parquet
     ...
 
 With split points ``s1 < ... < sk`` a document lives in range ``i``, the number
-of split points ``<= _id``.  Each range folder is sorted by key: files in name
-order, rows in file order.  Spark's Parquet reader ignores ``_layout.json``, so
-the folder stays readable by any Spark job; the descriptor is what keeps the
-schema of an empty table and the ranges that hold no document yet.
-
-A write puts its ranges into a hidden ``_load-*`` folder first and records the
-swap in ``_publish.json``; then folders are renamed into place.  Whoever opens
-the table next finishes a swap that was stopped.  Replaced ranges stay in hidden
-``_replaced-*`` folders, which the table's owner may delete once no job reads
-them.  One job may write to a table at a time, and none may open it meanwhile.
+of split points ``<= _id``.  Each range is sorted by key: files in name order,
+rows in file order.
+
+A write puts its ranges into a folder of its own and then adds the next version
+file in one step, so readers see the table before the write or after it, and a
+stopped write leaves the table as it was.  No data file is ever changed or moved:
+earlier versions stay readable until the table's owner deletes the folders that
+:func:`unused_folders` lists.  Two writers can work at once.  The second to finish
+keeps both results when they wrote different ranges, else it fails.  This needs a
+file system on which a file cannot be renamed onto another one, such as HDFS.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from keyshelf import fs
 from keyshelf.functions.keys import KEY, check_split_points, key_predicate, range_bounds_for
 
-LAYOUT_FILE = "_layout.json"
-PUBLISH_FILE = "_publish.json"
+VERSIONS_DIR = "_versions"
+EMPTY_DIR = "_empty"
 RANGE_COL = "range_id"
+LOAD_COL = "_load"
 
 
 class TableMissingError(FileNotFoundError):
-    """Raised when a source table does not exist."""
+    """Raised when a source table, or the asked version of it, does not exist."""
+
+
+class WriteConflictError(RuntimeError):
+    """Raised when another write changed the same part of a table in the meantime."""
 
 
 @dataclass
@@ -51,72 +56,136 @@ class Layout:
     def n_ranges(self) -> int:
         return len(self.split_points) + 1
 
+
+@dataclass
+class Version:
+    """One state of a table.
+
+    ``ranges`` gives the load that holds each range; ``whole`` the loads of which no range was replaced.
+    ``applied`` lists the names of the loads that went into this state.
+    """
+
+    number: int
+    layout: Layout
+    ranges: dict[int, str] = field(default_factory=dict)
+    whole: list[str] = field(default_factory=list)
+    applied: list[str] = field(default_factory=list)
+
     def to_json(self) -> str:
+        by_load: dict[str, list[int]] = {}
+        for n, load in sorted(self.ranges.items()):
+            by_load.setdefault(load, []).append(n)
         return json.dumps(
             {
-                "key": self.key,
-                "schema": json.loads(self.schema.json()),
-                "split_points": self.split_points,
+                "key": self.layout.key, "schema": json.loads(self.layout.schema.json()), "split_points": self.layout.split_points,
+                "ranges": by_load, "whole": self.whole, "applied": self.applied,
             },
-            ensure_ascii=False,
-            indent=1,
+            ensure_ascii=False, indent=1,
         )
 
     @staticmethod
-    def from_json(text: str) -> "Layout":
+    def from_json(number: int, text: str) -> "Version":
         raw = json.loads(text)
-        return Layout(
-            schema=StructType.fromJson(raw["schema"]),
-            split_points=check_split_points(raw.get("split_points", [])),
-            key=raw.get("key", KEY),
-        )
+        layout = Layout(StructType.fromJson(raw["schema"]), check_split_points(raw["split_points"]), raw["key"])
+        ranges = {n: load for load, held in raw["ranges"].items() for n in held}
+        return Version(number, layout, ranges, raw["whole"], raw["applied"])
+
+    def with_load(self, layout: Layout, load: str, written: list[int], replaced: list[int], names: list[str]) -> "Version":
+        """The next state, in which a load's ranges take the place of ``replaced`` ones."""
+        kept = {n: other for n, other in self.ranges.items() if n not in set(replaced)}
+        hit = {self.ranges[n] for n in replaced if n in self.ranges}
+        whole = [other for other in self.whole if other not in hit] + ([load] if written else [])
+        return Version(self.number + 1, layout, kept | dict.fromkeys(written, load), whole, self.applied + names)
 
 
 def load_folder(path: str, load: str) -> str:
-    """Where a load keeps its ranges until they are published."""
-    return fs.join(path, f"_load-{load}", "ranges")
-
-
-def publish(spark: SparkSession, path: str, load: str, layout: Layout) -> None:
-    """Put a load's ranges in place of the table's own and record the layout."""
-    plan = json.dumps({"load": load, "layout": layout.to_json()})
-    fs.write_text(spark, fs.join(path, PUBLISH_FILE), plan)
-    finish_publish(spark, path)
-    fs.delete_tree(spark, fs.join(path, f"_load-{load}"))
-
-
-def finish_publish(spark: SparkSession, path: str) -> None:
-    """Carry out a recorded swap, from wherever an earlier run stopped."""
-    plan_file = fs.join(path, PUBLISH_FILE)
-    if not fs.exists(spark, plan_file):
-        return
-    plan = json.loads(fs.read_text(spark, plan_file))
-    ranges, replaced = load_folder(path, plan["load"]), fs.join(path, f"_replaced-{plan['load']}")
-    for name in fs.list_names(spark, ranges):
-        if not name.startswith(RANGE_COL + "="):
-            continue
-        if fs.exists(spark, fs.join(path, name)):
-            fs.mkdirs(spark, replaced)
-            fs.rename(spark, fs.join(path, name), fs.join(replaced, name))
-        fs.rename(spark, fs.join(ranges, name), fs.join(path, name))
-    write_layout(spark, path, Layout.from_json(plan["layout"]))
-    fs.rename(spark, plan_file, fs.join(path, f"_load-{plan['load']}", "published.json"))
+    """Where a write keeps its ranges."""
+    return fs.join(path, f"{LOAD_COL}={load}")
+
+
+def versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of all versions that can be read, oldest first."""
+    return [int(name.split(".")[0]) for name in fs.list_names(spark, fs.join(path, VERSIONS_DIR)) if name.endswith(".json") and name[0] != "."]
+
+
+def _version_file(path: str, number: int) -> str:
+    return fs.join(path, VERSIONS_DIR, f"{number:010d}.json")
+
+
+def read_version(spark: SparkSession, path: str, number: int | None = None) -> Version:
+    """The newest version of a table, or the one with the given number."""
+    found = versions(spark, path)
+    if not found or number is not None and number not in found:
+        raise TableMissingError(f"table not found: {path}" + (f", version {number}" if found else ""))
+    number = found[-1] if number is None else number
+    return Version.from_json(number, fs.read_text(spark, _version_file(path, number)))
+
+
+def commit(spark: SparkSession, path: str, version: Version) -> bool:
+    """Make a version the newest; False when one with its number exists."""
+    for folder in (VERSIONS_DIR, EMPTY_DIR):
+        fs.mkdirs(spark, fs.join(path, folder))
+    return fs.write_text(spark, _version_file(path, version.number), version.to_json(), replace=False)
+
+
+def commit_load(
+    spark: SparkSession, path: str, base: Version, layout: Layout, load: str, written: list[int], replaced: list[int],
+    names: list[str],
+) -> Version:
+    """Commit a load that was worked out from ``base``, and record it as applied under ``names``.
+
+    Versions that other writes added since are kept, unless they changed the layout or one of the ranges
+    that this load replaces; then the load fails and the table stays as it is.
+    """
+    newest = base
+    while True:
+        following = newest.with_load(layout, load, written, replaced, names)
+        if commit(spark, path, following):
+            return following
+        newest = read_version(spark, path)
+        touched = [n for n in replaced if newest.ranges.get(n) != base.ranges.get(n)]
+        if touched or newest.layout != base.layout or set(names) & set(newest.applied):
+            raise WriteConflictError(f"another write changed {path} (ranges {touched[:5]}); run this one again")
+
+
+def restore_version(spark: SparkSession, path: str, number: int) -> Version:
+    """Make an earlier version the newest state again, as a version of its own."""
+    newest = read_version(spark, path)
+    restored = replace(read_version(spark, path, number), number=newest.number + 1)
+    if not commit(spark, path, restored):
+        raise WriteConflictError(f"another write changed {path}; run this one again")
+    return restored
+
+
+def unused_folders(spark: SparkSession, path: str, keep: int = 1) -> list[str]:
+    """Version files and data folders that the newest ``keep`` versions do not need.
+
+    Nothing is deleted. The table's owner can delete them once no job reads older versions and no write
+    is under way, version files first. Folders of writes that were stopped are among them.
+    """
+    found = versions(spark, path)
+    kept = found[-max(1, keep):]
+    needed = {load for n in kept for load in read_version(spark, path, n).ranges.values()}
+    loads = [n for n in fs.list_names(spark, path) if n.startswith(LOAD_COL + "=") and n.split("=", 1)[1] not in needed]
+    return [_version_file(path, n) for n in found if n not in kept] + [fs.join(path, n) for n in loads]
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    finish_publish(spark, path)
-    return fs.exists(spark, fs.join(path, LAYOUT_FILE))
+    return bool(versions(spark, path))
 
 
 def read_layout(spark: SparkSession, path: str) -> Layout:
-    if not table_exists(spark, path):
-        raise TableMissingError(f"table not found: {path}")
-    return Layout.from_json(fs.read_text(spark, fs.join(path, LAYOUT_FILE)))
+    return read_version(spark, path).layout
 
 
-def write_layout(spark: SparkSession, path: str, layout: Layout) -> None:
-    fs.mkdirs(spark, path)
-    fs.write_text(spark, fs.join(path, LAYOUT_FILE), layout.to_json())
+def read_ranges(spark: SparkSession, path: str, version: Version) -> DataFrame:
+    """All documents of a version, with their ``range_id``."""
+    whole = set(version.whole)
+    folders = {load_folder(path, load) for load in version.ranges.values() if load in whole}
+    folders |= {fs.join(load_folder(path, load), f"{RANGE_COL}={n}") for n, load in version.ranges.items() if load not in whole}
+    schema = StructType([*version.layout.schema.fields, StructField(LOAD_COL, StringType()), StructField(RANGE_COL, IntegerType(), False)])
+    reader = spark.read.schema(schema).option("basePath", path).option("mergeSchema", "false")
+    return reader.parquet(*sorted(folders or {fs.join(path, EMPTY_DIR)})).drop(LOAD_COL)
 
 
 def read_table(
@@ -126,31 +195,22 @@ def read_table(
     start_key: str | None = None,
     end_key: str | None = None,
     with_range: bool = False,
+    version: int | None = None,
 ) -> DataFrame:
     """Read a key-ranged table, optionally limited to inclusive key bounds.
 
     Bounds become both a pushed-down Parquet filter on the key and a
     ``range_id`` filter, so folders that cannot hold matching keys are pruned
-    before any file is opened.  A missing table raises
-    :class:`TableMissingError`.
+    before any file is opened.  ``version`` reads an earlier state.  A missing
+    table raises :class:`TableMissingError`.
     """
-    layout = read_layout(spark, path)
-    schema = StructType(
-        list(layout.schema.fields) + [StructField(RANGE_COL, IntegerType(), False)]
-    )
-    df = (
-        spark.read.schema(schema)
-        .option("basePath", path)
-        .option("mergeSchema", "false")
-        .parquet(path)
-    )
-    cond = key_predicate(F.col(layout.key), start_key, end_key)
+    state = read_version(spark, path, version)
+    df = read_ranges(spark, path, state)
+    cond = key_predicate(F.col(state.layout.key), start_key, end_key)
     if cond is not None:
-        lo, hi = range_bounds_for(layout.split_points, start_key, end_key)
+        lo, hi = range_bounds_for(state.layout.split_points, start_key, end_key)
         df = df.where(F.col(RANGE_COL).between(lo, hi) & cond)
-    if not with_range:
-        df = df.drop(RANGE_COL)
-    return df
+    return df if with_range else df.drop(RANGE_COL)
 
 
 def read_source(

@@ -1,4 +1,3 @@
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from keyshelf.operators.verify import layout_report, recovered_split_points
 from keyshelf.plans.export import export_json, export_randomized
 from keyshelf.plans.import_json import import_json
 from keyshelf.plans.resumable import copy_by_range
-from keyshelf.sources.table import TableMissingError, read_layout, read_table
+from keyshelf.sources.table import TableMissingError, read_layout, read_table, read_version
 
 
 def docs(spark, keys, value=1):
@@ -57,11 +56,12 @@ def test_repeated_or_null_key_fails_without_table(spark, scratch):
 def test_merge_replaces_by_key_and_is_idempotent(spark, scratch):
     path = fs.join(scratch, "t")
     write_new_table(spark, docs(spark, ["a", "b", "c", "x", "y"]), path, ["m"])
-    before = {f: fs.list_names(spark, fs.join(path, f)) for f in ("range_id=0", "range_id=1")}
+    before = read_version(spark, path)
     incoming = spark.createDataFrame([("b", 2, "new"), ("z", 2, "new")], "_id string, v int, extra string")
     # only range 0 is touched by "b"; "z" lands in range 1
     merge_into_table(spark, incoming.where(F.col("_id") == "b"), path)
-    assert fs.list_names(spark, fs.join(path, "range_id=1")) == before["range_id=1"]
+    after = read_version(spark, path)
+    assert after.ranges[1] == before.ranges[1] and after.ranges[0] != before.ranges[0]
     merge_into_table(spark, incoming, path)
     merge_into_table(spark, incoming, path)
     got = {r["_id"]: (r["v"], r["extra"]) for r in read_table(spark, path).collect()}
@@ -116,17 +116,28 @@ def test_import_fails_on_bad_line_and_quarantines(spark, scratch):
     assert reasons == {("f1", 2): "malformed", ("f2", 1): "duplicate_key", ("f2", 2): "case_clash"}
 
 
-def test_copy_by_range_resumes(spark, scratch):
-    src = fs.join(scratch, "src")
+def test_copy_by_range_resumes(spark, scratch, monkeypatch):
+    from keyshelf.plans import resumable
+
+    src, sink = fs.join(scratch, "src"), fs.join(scratch, "sink")
     keys = [f"k{i:03d}" for i in range(60)]
     write_new_table(spark, docs(spark, keys), src, [])
-    sink = fs.join(scratch, "sink")
-    # a first run that stopped after range 0 (made-up progress for the test)
+    commit_load, loads = resumable.commit_load, []
+
+    def stop_at_second(*args):
+        loads.append(args[4])
+        if len(loads) == 2:
+            raise KeyboardInterrupt
+        return commit_load(*args)
+
+    monkeypatch.setattr(resumable, "commit_load", stop_at_second)
+    with pytest.raises(KeyboardInterrupt):
+        copy_by_range(spark, src, sink, ["k020", "k040"])
+    assert sorted(r["_id"] for r in read_table(spark, sink).collect()) == keys[:20]
     copy_by_range(spark, src, sink, ["k020", "k040"])
-    fs.write_text(spark, fs.join(sink, "_progress", "done=1"), "")
     copy_by_range(spark, src, sink, ["k020", "k040"])
-    got = sorted(r["_id"] for r in read_table(spark, sink).collect())
-    assert got == keys
+    assert len(loads) == 4 and read_version(spark, sink).ranges[0] == loads[0]
+    assert [r["_id"] for r in written_positions(spark, sink).orderBy("pos").collect()] == keys
 
 
 def test_one_range_over_many_tasks_stays_in_key_order(spark, scratch, monkeypatch):
@@ -140,7 +151,8 @@ def test_one_range_over_many_tasks_stays_in_key_order(spark, scratch, monkeypatc
     assert sizing.write_partitions(df, target=2_000) > 8
     path = fs.join(scratch, "t")
     write_new_table(spark, df, path, ["k02900"], partitions=sizing.write_partitions(df, target=2_000))
-    files = fs.list_names(spark, fs.join(path, "range_id=0"))
+    load = read_version(spark, path).ranges[0]
+    files = fs.list_names(spark, fs.join(path, f"_load={load}", "range_id=0"))
     assert len([f for f in files if f.endswith(".parquet")]) > 1
     assert [r["_id"] for r in written_positions(spark, path).orderBy("pos").collect()] == keys
     assert all(r["sorted"] and r["in_bounds"] for r in layout_report(spark, path).collect())
@@ -231,26 +243,6 @@ def test_import_with_quarantine_reruns_to_the_same_result(spark, scratch):
         (2, "malformed"), (3, "duplicate_key")]
 
 
-def test_rerun_after_a_stopped_write(spark, scratch):
-    from keyshelf.sources.table import LAYOUT_FILE
-
-    path = fs.join(scratch, "t")
-    keys = [f"k{i:03d}" for i in range(50)]
-    write_new_table(spark, docs(spark, keys), path, ["k010", "k020"])
-    # a stop before the layout descriptor is written (simulated for the test)
-    layout_text = fs.read_text(spark, fs.join(path, LAYOUT_FILE))
-    fs.rename(spark, fs.join(path, LAYOUT_FILE), fs.join(scratch, "saved-layout"))
-    write_new_table(spark, docs(spark, keys), path, ["k010", "k020"])
-    assert sorted(r["_id"] for r in read_table(spark, path).collect()) == keys
-    assert fs.read_text(spark, fs.join(path, LAYOUT_FILE)) == layout_text
-    # a rerun that no longer writes range 2 must not publish its stale files
-    fs.rename(spark, fs.join(path, LAYOUT_FILE), fs.join(scratch, "saved-layout-2"))
-    with pytest.raises(RuntimeError):
-        write_new_table(spark, docs(spark, keys[:15]), path, ["k010", "k020"])
-    with pytest.raises(TableMissingError):
-        read_table(spark, path)
-
-
 def test_randomized_export_orders_unsigned_bytes_nulls_first(spark, scratch):
     from keyshelf.sources.json_lines import file_positions, read_json_lines
 
@@ -347,28 +339,6 @@ def test_every_load_adds_its_rejected_lines(spark, scratch):
     assert spark.read.parquet(q).count() == len(rejected)
 
 
-@pytest.mark.parametrize("renames", range(6))
-def test_a_merge_stopped_while_publishing_is_finished_by_the_next_reader(spark, scratch, monkeypatch, renames):
-    path = fs.join(scratch, "t")
-    write_new_table(spark, docs(spark, ["a", "b", "n", "x"]), path, ["m"])
-    rename, left = fs.rename, [renames]
-
-    def stop_later(*args):
-        if not left[0]:
-            raise KeyboardInterrupt
-        left[0] -= 1
-        rename(*args)
-
-    monkeypatch.setattr(fs, "rename", stop_later)
-    try:
-        merge_into_table(spark, docs(spark, ["b", "c", "x"], 2), path)
-    except KeyboardInterrupt:
-        pass
-    monkeypatch.setattr(fs, "rename", rename)
-    got = sorted((r["_id"], r["v"]) for r in read_table(spark, path).collect())
-    assert got == [("a", 1), ("b", 2), ("c", 2), ("n", 1), ("x", 2)]
-
-
 def test_a_rerun_with_fewer_tasks_replaces_a_stopped_write(spark, scratch, monkeypatch):
     from keyshelf.operators import layout
 
@@ -378,7 +348,9 @@ def test_a_rerun_with_fewer_tasks_replaces_a_stopped_write(spark, scratch, monke
         raise KeyboardInterrupt
 
     with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
-        stopped.setattr(layout, "publish", stop)
+        stopped.setattr(layout, "commit", stop)
         write_new_table(spark, docs(spark, keys), path, partitions=8)
+    with pytest.raises(TableMissingError):
+        read_table(spark, path)
     write_new_table(spark, docs(spark, keys), path, partitions=3)
     assert [r["_id"] for r in written_positions(spark, path).orderBy("pos").collect()] == keys
