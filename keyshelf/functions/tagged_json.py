@@ -292,62 +292,3 @@ def decode_frame(df: DataFrame, doc: str, schema: StructType, keep: list[str] |
     for depth, cols in enumerate(stages):
         out = out.select("*", *cols)
     return out.select(*keep, *final)
-
-
-# ------------------------------------------------------------------ schema inference
-
-# Spark types for tag objects met while inferring a schema; a decimal tag
-# carries no column scale, so inferred decimals take a wide one.
-INFERRED_TAG_TYPES = {
-    "$byte": ByteType(),
-    "$short": ShortType(),
-    "$int": IntegerType(),
-    "$long": LongType(),
-    "$float": FloatType(),
-    "$decimal": DecimalType(38, 18),
-    "$binary": BinaryType(),
-    "$date": DateType(),
-    "$timestamp": TimestampType(),
-    "$timestamp_ntz": TimestampNTZType(),
-    "$interval": DayTimeIntervalType(),
-}
-
-
-def _collapse_tags(dtype: DataType) -> DataType:
-    if isinstance(dtype, StructType):
-        lowered = [f.name.lower() for f in dtype.fields]
-        if len(set(lowered)) != len(lowered):
-            raise ValueError(
-                "documents hold field names that differ only in case; import them with variant=True"
-            )
-        if len(dtype.fields) == 1 and dtype.fields[0].name in INFERRED_TAG_TYPES:
-            return INFERRED_TAG_TYPES[dtype.fields[0].name]
-        return StructType([StructField(f.name, _collapse_tags(f.dataType), True) for f in dtype.fields])
-    if isinstance(dtype, ArrayType):
-        return ArrayType(_collapse_tags(dtype.elementType), True)
-    return dtype
-
-
-def schema_from_variant_schema(text: str) -> StructType:
-    """A Spark schema from ``schema_of_variant_agg`` output, tag objects collapsed.
-
-    Objects become structs, null-only values strings, and values whose kinds
-    differ across documents stay variants.
-    """
-    import re
-
-    from pyspark.sql.types import _parse_datatype_string
-
-    ddl = re.sub(r"(^|: |ARRAY<)OBJECT<", r"\1STRUCT<", text)
-    ddl = re.sub(r"(^|: |ARRAY<)OBJECT<", r"\1STRUCT<", ddl)
-    ddl = re.sub(r"(: |ARRAY<)VOID\b", r"\1STRING", ddl)
-    parsed = _parse_datatype_string(ddl)
-    if not isinstance(parsed, StructType):
-        raise ValueError("documents are not JSON objects")
-    return _collapse_tags(parsed)
-
-
-def infer_document_schema(docs: DataFrame, doc: str) -> StructType:
-    """Union schema of the variant documents in column ``doc``, in one aggregation."""
-    merged = docs.agg(F.schema_of_variant_agg(F.col(doc)).alias("s")).first()["s"]
-    return schema_from_variant_schema(merged) if merged else StructType([])

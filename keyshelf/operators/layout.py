@@ -275,9 +275,6 @@ def written_positions(spark: SparkSession, path: str) -> DataFrame:
     files = files.select(
         RANGE_COL, "_file", F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset")
     )
-    # one row per file: broadcast while the file count, known before any job, is small
-    if len(df.inputFiles()) <= 2_000_000:
-        files = F.broadcast(files)
     return (
         df.join(files, [RANGE_COL, "_file"])
         .withColumn("pos", (F.col("_offset") + F.col("_row") + 1).cast("long"))

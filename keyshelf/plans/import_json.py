@@ -1,4 +1,4 @@
-"""Load JSON-lines files into key-ranged tables.
+"""Load files of JSON documents into key-ranged tables.
 
 Lines are checked strictly (see :mod:`keyshelf.operators.lines`), good lines
 are parsed once into a variant inside the JVM and decoded field by field from
@@ -16,14 +16,19 @@ from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from keyshelf import fs
 from keyshelf.functions import json_text as jt
+from keyshelf.functions.infer import infer_shape, settled, shape_schema
 from keyshelf.functions.keys import KEY
-from keyshelf.functions.tagged_json import decode_frame, infer_document_schema
+from keyshelf.functions.schema import qcol
+from keyshelf.functions.tagged_json import decode_frame
 from keyshelf.operators.layout import merge_into_table, write_new_table
 from keyshelf.operators.lines import check_lines, mark_repeated_keys
-from keyshelf.operators.sizing import write_partitions
 from keyshelf.session import new_work_dir
+from keyshelf.sources.json_documents import cut_documents, join_documents
 from keyshelf.sources.json_lines import number_lines, read_raw_lines
-from keyshelf.sources.table import table_exists
+from keyshelf.sources.table import LOAD_COL, RANGE_COL, table_exists
+
+# Columns that a document's own fields cannot take.
+RESERVED = (KEY, RANGE_COL, LOAD_COL)
 
 KEEP_ONLY = "only"  # a repeated key is an error
 KEEP_FIRST = "first"  # the line first in (path, line_no) order wins
@@ -78,6 +83,23 @@ def _keep_one(docs: DataFrame, keep: str, order_by: str | None = None) -> DataFr
     return docs.groupBy(KEY).agg(pick.alias("_doc")).select(KEY, "_doc.*")
 
 
+class _Store:
+    """Rows written once to the shared folder, and removed together when the load is over."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.folders = spark, []
+
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        self.folders.append(new_work_dir(self.spark, name))
+        path = fs.join(self.folders[-1], "rows")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        while self.folders:
+            fs.delete_tree(self.spark, self.folders.pop())
+
+
 def import_json(
     spark: SparkSession,
     src,
@@ -90,15 +112,19 @@ def import_json(
     quarantine: str | None = None,
     order_by: str | None = None,
     partitions: int | None = None,
+    multi_line: bool = False,
 ) -> None:
-    """Import JSON lines from ``src`` (a folder of files or a lines DataFrame).
+    """Import JSON documents from ``src`` (a folder of files or a lines DataFrame).
 
+    * Files hold one document per line, or with ``multi_line`` documents that
+      may each span several lines, with white space between them.  A document's
+      line number is that of its first line.
     * ``id_field`` names the string field that becomes the key ``_id``; the
       field itself is kept and any ``_id`` in the line is replaced.
     * ``schema`` declares the fields to decode, or ``"infer"`` derives it from
-      all good lines in one aggregation (tag objects become their types,
-      fields whose kinds differ stay variants); ``variant=True`` keeps each
-      document whole instead.
+      all good lines in one aggregation (see :mod:`keyshelf.functions.infer`);
+      ``variant=True`` keeps each document whole instead.  Both accept names that
+      differ only in case.
     * Without ``quarantine`` any bad line fails the load, as does a repeated
       key unless ``keep`` is ``"first"`` or ``"latest"``; the failure comes
       before the sink is created or changed, so no partial table is left.
@@ -113,49 +139,46 @@ def import_json(
     """
     if schema is None and not variant:
         raise ValueError("give a schema, or variant=True to keep documents whole")
-    from_files = not isinstance(src, DataFrame)
-    lines = read_raw_lines(spark, src) if from_files else src
-    if partitions is None:
-        partitions = write_partitions(lines)
-    checked = check_lines(lines, id_field, allow_case_clash=variant).where(
-        F.col("verdict").isNull() | (F.col("verdict") != jt.BLANK)
-    )
-    staged = new_work_dir(spark, "import-lines") if from_files else None
+    infer = isinstance(schema, str) and schema == "infer"
+    stored = _Store(spark)
+
+    def check(lines: DataFrame) -> DataFrame:
+        return check_lines(lines, id_field, allow_case_clash=variant or infer)
+
     try:
-        if staged is not None:
-            # One scan of the text and one pass of the line checks: the checked
-            # lines go to a columnar copy, and line numbers come from three of
-            # its small columns instead of a second scan of the text.
-            checked.drop("body").write.mode("overwrite").parquet(staged)
-            checked = number_lines(spark.read.parquet(staged)).withColumn("body", jt.strip_bom(F.col("text")))
-        if isinstance(schema, str) and schema == "infer":
-            schema = _inferred_schema(checked)
-        docs = _documents(spark, checked, schema, variant, keep, quarantine, from_files, order_by)
-        # The range partitioner samples its input and the write reads it
-        # again; decoding every line for each costs more than reading back
-        # checkpointed rows.  Bad lines fail here, before any table exists.
-        docs = docs.checkpoint(eager=True)
+        # Each text is checked once. What is read more than once after that is stored.
+        if isinstance(src, DataFrame) or multi_line:
+            lines = src if isinstance(src, DataFrame) else join_documents(stored(cut_documents(spark, src), "import-parts"))
+            checked = check(lines)
+            if quarantine is not None or infer:
+                checked = stored(checked, "import-lines")
+        else:
+            # Blank lines count for the numbers, which come from small columns of the stored lines.
+            lines = stored(check(read_raw_lines(spark, src)).drop("body"), "import-lines")
+            checked = number_lines(lines).withColumn("body", jt.strip_bom(F.col("text")))
+        checked = checked.where(F.col("verdict").isNull() | (F.col("verdict") != jt.BLANK))
+        if infer:
+            shape = infer_shape(checked.where(F.col("verdict").isNull()))
+            shape.fields.pop(KEY, None)
+            schema = shape_schema(shape, RESERVED)
+            checked = checked.withColumn("body", F.when(F.col("verdict").isNull(), settled(F.col("body"), shape, RESERVED)))
+        # The range partitioner samples its input and the write reads it again, so decoded documents
+        # are stored. Bad lines fail here, before any table exists.
+        docs = stored(_documents(checked, schema, variant, keep, quarantine, order_by), "import-documents")
+        if infer:
+            docs = docs.select(KEY, *(F.col(f"`{f.name}`").alias(f.name, metadata=f.metadata) for f in schema.fields))
         if table_exists(spark, sink):
             merge_into_table(spark, docs, sink, materialized=True, partitions=partitions)
         else:
             write_new_table(spark, docs, sink, partitions=partitions)
     finally:
-        if staged is not None:
-            fs.delete_tree(spark, staged)
-
-
-def _inferred_schema(checked: DataFrame) -> StructType:
-    good = checked.where(F.col("verdict").isNull()).select(F.try_parse_json("body").alias("_doc"))
-    schema = infer_document_schema(good, "_doc")
-    return StructType([StructField(KEY, StringType())] + [f for f in schema.fields if f.name != KEY])
+        stored.remove()
 
 
-def _documents(spark, checked, schema, variant, keep, quarantine, from_files, order_by=None) -> DataFrame:
+def _documents(checked, schema, variant, keep, quarantine, order_by) -> DataFrame:
     """The documents to load, one per key; bad lines fail or go to the quarantine."""
     if quarantine is not None:
         checked = mark_repeated_keys(checked)
-        if not from_files:
-            checked = checked.checkpoint(eager=True)
         _write_rejected(checked, quarantine)
         docs = decode_documents(checked.where(F.col("verdict").isNull()), schema, variant=variant)
     else:
@@ -164,7 +187,7 @@ def _documents(spark, checked, schema, variant, keep, quarantine, from_files, or
             docs = decode_documents(guarded, schema, variant=variant)
         else:
             docs = _keep_one(_with_order(guarded, schema, variant), keep, order_by)
-    return docs if variant else docs.select(*document_schema(schema, variant).fieldNames())
+    return docs if variant else docs.select(*(qcol(n) for n in document_schema(schema, variant).fieldNames()))
 
 
 def _write_rejected(checked: DataFrame, quarantine: str) -> None:

@@ -5,8 +5,7 @@ The result has one row per line: ``path`` (the file), ``line_no`` (1-based),
 ``\\n``; a UTF-8 byte-order mark at the very start of a file is dropped by the
 line reader).  Files may be split across tasks; line numbers are rebuilt from the
 per-split line counts, a table with one row per file split that is joined
-back (broadcast when a bound on its size, known before any job runs, allows),
-so no file is ever funnelled through a single task.
+back, so no file is ever funnelled through a single task.
 """
 
 from __future__ import annotations
@@ -17,19 +16,6 @@ from pyspark.sql import Window
 
 LINE_COLUMNS = ("path", "line_no", "arrived", "text")
 
-# Most rows the per-split table may have to be broadcast.
-BROADCAST_SPLITS = 2_000_000
-
-
-def _split_bound(raw: DataFrame) -> int | None:
-    """An upper bound on (file, split) pairs, known without running a job:
-    every split is a whole file or ends a read partition."""
-    try:
-        return len(raw.inputFiles()) + raw.rdd.getNumPartitions()
-    except Exception:
-        return None
-
-
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under ``path`` with its file, split start and a per-task row id.
 
@@ -54,8 +40,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     """Replace (``_block``, ``_mid``) by ``line_no``, 1-based within each file.
 
     Rows of one split are consecutive in one task, so their ids are
-    consecutive too; a split's offset is the line count of the file's earlier
-    splits.  Only ``path``, ``_block`` and ``_mid`` are read for the counts.
+    consecutive too, as long as none was dropped; a split's offset is the line
+    count of the file's earlier splits.  Only ``path``, ``_block`` and ``_mid`` are read for the counts.
     """
     splits = raw.groupBy("path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
@@ -65,9 +51,6 @@ def number_lines(raw: DataFrame) -> DataFrame:
         "path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     others = [c for c in raw.columns if c not in ("path", "_block", "_mid")]
-    bound = _split_bound(raw)
-    if bound is not None and bound <= BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
     return raw.join(splits, ["path", "_block"]).select(
         "path",
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"),
@@ -85,8 +68,6 @@ def file_positions(lines: DataFrame) -> DataFrame:
     files = lines.groupBy("path").agg(F.max("line_no").alias("_n"))
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("path", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    if len(lines.inputFiles()) <= BROADCAST_SPLITS:
-        files = F.broadcast(files)
     return lines.join(files, "path").withColumn(
         "pos", (F.col("_offset") + F.col("line_no")).cast("long")
     ).drop("_offset")

@@ -83,8 +83,7 @@ def import_stream(
     carry their (arrived, path, line_no) as ``_source``; the table keeps, per
     key, the document with the greatest one, so files arriving out of order
     still give the same table.  Bad lines go to ``quarantine`` with path, line
-    number and reason, one folder per micro-batch; a replayed micro-batch
-    whose quarantine folder was committed does not write it again.
+    number and reason, one folder per micro-batch, which a replayed micro-batch writes anew.
     """
     # Landed files can be months apart and sit in dated sub-folders.
     reader = (
@@ -107,15 +106,8 @@ def import_stream(
         lines = number_lines(batch.withColumn("_mid", F.monotonically_increasing_id()))
         checked = check_lines(lines).where(F.col("verdict").isNull() | (F.col("verdict") != jt.BLANK))
         checked = checked.checkpoint(eager=True)
-        target = fs.join(quarantine, f"epoch={epoch}")
-        if not fs.exists(spark, fs.join(target, "_SUCCESS")):
-            # a replayed micro-batch whose quarantine was committed is skipped
-            (
-                checked.where(F.col("verdict").isNotNull())
-                .select("path", "line_no", F.col("verdict").alias("reason"), "text")
-                .write.mode("append")
-                .parquet(target)
-            )
+        rejected = checked.where(F.col("verdict").isNotNull()).select("path", "line_no", F.col("verdict").alias("reason"), "text")
+        rejected.write.mode("overwrite").parquet(fs.join(quarantine, f"epoch={epoch}"))
         good = checked.where(F.col("verdict").isNull())
         newest = (
             good.groupBy("key")

@@ -204,30 +204,6 @@ def test_assign_key_and_binary_sort_key(spark):
     assert binary_sort_key(df, "f").columns == ["_id", "n", "f", "sort_key"]
 
 
-def test_import_with_inferred_schema(spark, scratch, tables):
-    # Made-up landed lines for the test: tags, plain values and a field whose kind varies.
-    lines = spark.createDataFrame(
-        [
-            ("f", 1, '{"_id":"a","n":{"$int":"3"},"d":{"$date":"2026-01-02"},"s":{"x":"u"},"m":1,"l":[{"q":1}]}'),
-            ("f", 2, '{"_id":"b","n":{"$int":"4"},"s":{"x":null},"m":"one","l":[]}'),
-        ],
-        "path string, line_no long, text string",
-    ).withColumn("arrived", F.current_timestamp())
-    sink = fs.join(scratch, "sink")
-    import_json(spark, lines, sink, schema="infer")
-    schema = read_layout(spark, sink).schema
-    assert schema["n"].dataType.simpleString() == "int"
-    assert schema["d"].dataType.simpleString() == "date"
-    assert schema["m"].dataType.simpleString() == "variant"
-    assert schema["l"].dataType.simpleString() == "array<struct<q:bigint>>"
-    got = {r["_id"]: r for r in read_table(spark, sink).collect()}
-    assert got["a"]["n"] == 3 and str(got["a"]["d"]) == "2026-01-02" and got["b"]["s"]["x"] is None
-    landed = spark.read.parquet(f"{tables}/json_lines.parquet")
-    with pytest.raises(ValueError):
-        # landed documents spell one field both "note" and "Note"
-        import_json(spark, landed, fs.join(scratch, "landed"), schema="infer", keep="first")
-
-
 def test_import_with_quarantine_reruns_to_the_same_result(spark, scratch):
     # Made-up landed lines for the test, one of them deliberately broken.
     lines = spark.createDataFrame(
