@@ -6,8 +6,8 @@ give a whole-number type, other numbers a decimal or a double, and a type tag it
 have no common type becomes text that keeps every value as written.
 
 Names are case-sensitive, but Spark's columns usually are not. Of names that differ only in case, the first in
-code-point order keeps its name and the others get a number behind it; each column's metadata holds the name in
-the documents.
+code-point order keeps its name and the others get a number behind it. Each column's metadata holds the name in
+the documents and the kinds that were found.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ from pyspark.sql.types import (
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SOURCE_NAME = "source_name"
+SOURCE_NAME, KINDS = "source_name", "kinds"
 NUMBER = re.compile(r"-?(\d+)(?:\.(\d+))?")
 # Python calls that the most deeply nested document may take.
 DEEPEST = 10_000
@@ -126,7 +126,7 @@ class Shape:
         kinds = self.kinds - {"null"}
         bare = {k.removeprefix("plain ") for k in kinds}
         if kinds == {"object"} and self.fields:
-            return StructType([StructField(c, self.fields[n].dtype(), True, {SOURCE_NAME: n}) for n, c in self.columns().items()])
+            return StructType(self.struct_fields())
         if kinds == {"list"}:
             return ArrayType(self.fields[None].dtype() if None in self.fields else StringType())
         if kinds == {"boolean"}:
@@ -143,6 +143,12 @@ class Shape:
             return DecimalType(whole + scale, scale) if fits else DoubleType()
         return StringType()
 
+    def struct_fields(self, taken: tuple[str, ...] = ()) -> list[StructField]:
+        return [
+            StructField(column, self.fields[name].dtype(), True, {SOURCE_NAME: name, KINDS: sorted(self.fields[name].kinds)})
+            for name, column in self.columns(taken).items()
+        ]
+
     def columns(self, taken: tuple[str, ...] = ()) -> dict[str, str]:
         """The column of each field; names that are taken, ignoring case, get a number."""
         used, found = {name.lower() for name in taken}, {}
@@ -235,6 +241,4 @@ def settled(body: Column, shape: Shape, taken: tuple[str, ...]) -> Column:
 
 def shape_schema(shape: Shape, taken: tuple[str, ...]) -> StructType:
     """The columns of all top-level fields, none of them named like ``taken``."""
-    return StructType([
-        StructField(column, shape.fields[name].dtype(), True, {SOURCE_NAME: name}) for name, column in shape.columns(taken).items()
-    ])
+    return StructType(shape.struct_fields(taken))

@@ -9,7 +9,7 @@ from keyshelf import fs
 from keyshelf.functions.tagged_json import encode_columns
 from keyshelf.jobs.common import ARCHIVE, STORED, STORED_PATH, read_input, source_path, tablet_split_points, work_dir
 from keyshelf.operators.layout import create_empty_table
-from keyshelf.plans.export import export_json, export_randomized
+from keyshelf.plans.export import export_json, export_randomized, export_shuffled
 from keyshelf.plans.import_json import import_json
 from keyshelf.sources.json_lines import file_positions, read_json_lines
 from keyshelf.sources.table import read_table
@@ -54,6 +54,14 @@ def _randomized(spark: SparkSession, tables_dir: str, job: str, num_splits: int,
     return lines.select(F.get_json_object("text", "$._id").alias("_id"), "pos")
 
 
+def export_in_random_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In a seeded random order into 2 x 4 files; each line's position in file-name order."""
+    out = fs.join(work_dir(spark, "export-shuffled"), "out")
+    export_shuffled(spark, source_path(tables_dir, STORED), out, num_splits=4, seed=7)
+    lines = file_positions(read_json_lines(spark, out))
+    return lines.select(F.get_json_object("text", "$._id").alias("_id"), "pos")
+
+
 def export_by_field1(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered by ``field1`` into 2 x 4 files; each line's position in file-name order."""
     return _randomized(spark, tables_dir, "export-randomized", 4, "field1")

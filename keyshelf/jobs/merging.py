@@ -10,6 +10,7 @@ from keyshelf.functions.keys import KEY
 from keyshelf.jobs.common import ARCHIVE, BATCHES, STORED, STORED_PATH, read_input, source_path, tablet_split_points, work_dir
 from keyshelf.operators.layout import create_empty_table, merge_into_table, write_new_table
 from keyshelf.plans.copy import copy_table
+from keyshelf.plans.loads import apply_loads, changes_after, undo_load
 from keyshelf.plans.resumable import copy_by_range
 from keyshelf.plans.upsert import upsert_batches, upsert_newest
 from keyshelf.sources.table import RANGE_COL, read_table
@@ -44,6 +45,25 @@ def newest_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def log_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each incoming batch added or changed in the stored table."""
+    path = _stored_table(spark, tables_dir, "change-log")
+    log = fs.join(path, "_changes")
+    apply_loads(spark, read_input(spark, tables_dir, BATCHES), path, log)
+    new = [F.col(f"after.{c}").alias(c) for c in ("updated", "weight_kg", "note")]
+    return changes_after(spark, path, log).select(F.col("load").alias("batch_id"), KEY, "change", F.col("before.updated").alias("old_updated"), *new)
+
+
+def undo_faulty_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All batches applied to the stored table, then batch 12 taken back out."""
+    path = _stored_table(spark, tables_dir, "undo-load")
+    log = fs.join(path, "_changes")
+    apply_loads(spark, read_input(spark, tables_dir, BATCHES), path, log)
+    reverted = undo_load(spark, path, log, 12).withColumn("reverted", F.lit(True))
+    kept = ["acct", "weight_kg", "updated", "field1", "carrier_ref", "note"]
+    return read_table(spark, path).join(reverted, KEY, "left").select(KEY, *kept, F.coalesce("reverted", F.lit(False)).alias("reverted"))
+
+
 def clone_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A new table with the stored table's ranges, then every document copied into it."""
     sink = fs.join(work_dir(spark, "clone"), "sink")
@@ -101,3 +121,26 @@ FROM shipment_docs s
 """
 
 RESUMABLE_COPY_SQL = "SELECT _id, acct, updated, field1, note FROM shipment_docs"
+
+LOG_LOADS_SQL = """
+WITH versions AS (
+    SELECT _id, -1 AS batch_id, {columns}, NULL::VARCHAR AS carrier_ref FROM shipment_docs
+    UNION ALL
+    SELECT _id, batch_id, {columns}, carrier_ref FROM (SELECT DISTINCT * FROM shipment_batches)
+    QUALIFY row_number() OVER (PARTITION BY batch_id, _id ORDER BY batch_pos DESC) = 1),
+states AS (SELECT *, row({columns}, carrier_ref) AS doc FROM versions),
+steps AS (SELECT *, lag(doc) OVER w AS old, lag(batch_id) OVER w IS NULL AS is_new, lag(updated) OVER w AS old_updated
+          FROM states WINDOW w AS (PARTITION BY _id ORDER BY batch_id))
+SELECT batch_id, _id, CASE WHEN is_new THEN 'added' ELSE 'replaced' END AS change, old_updated, updated, weight_kg, note
+FROM steps WHERE batch_id >= 0 AND (is_new OR doc IS DISTINCT FROM old)
+""".format(columns="acct, shipper, weight_kg, declared, pieces, created, updated, ship_day, field1, digest, tags, parcels, dest, note")
+
+UNDO_FAULTY_LOAD_SQL = """
+WITH last AS (SELECT _id, max_by(batch_id, batch_id) = 12 AS reverted FROM shipment_batches GROUP BY _id),
+kept AS (SELECT * FROM (SELECT DISTINCT * FROM shipment_batches WHERE batch_id <> 12)
+         QUALIFY row_number() OVER (PARTITION BY _id ORDER BY batch_id DESC, batch_pos DESC) = 1),
+docs AS (SELECT _id, acct, weight_kg, updated, field1, carrier_ref, note FROM kept
+         UNION ALL
+         SELECT _id, acct, weight_kg, updated, field1, NULL, note FROM shipment_docs WHERE _id NOT IN (SELECT _id FROM kept))
+SELECT docs.*, coalesce(reverted, false) AS reverted FROM docs LEFT JOIN last USING (_id)
+"""

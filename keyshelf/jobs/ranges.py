@@ -23,6 +23,7 @@ from keyshelf.operators import ranges as rg
 from keyshelf.operators.layout import create_empty_table, write_new_table, written_positions
 from keyshelf.operators.rank import keys_at_ranks
 from keyshelf.operators.splits import sampled_split_points
+from keyshelf.plans.cluster import cluster_table
 from keyshelf.sources.table import RANGE_COL, read_layout, read_table
 
 
@@ -65,6 +66,13 @@ def sort_stored_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return written_positions(spark, sink).select(KEY, "pos")
 
 
+def cluster_stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table rewritten for searches by account and by creation time; each document's file."""
+    sink = fs.join(work_dir(spark, "cluster"), "sink")
+    cluster_table(spark, read_input(spark, tables_dir, STORED), sink, "acct", "created")
+    return read_table(spark, sink, with_range=True).select(KEY, "acct", "created", F.col(RANGE_COL).alias("file_no"))
+
+
 def route_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived documents written into the archive table's own ranges."""
     sink = fs.join(work_dir(spark, "partition-by-splits"), "sink")

@@ -120,6 +120,7 @@ def write_new_table(
     key: str = KEY,
     check_keys: bool = True,
     partitions: int | None = None,
+    one_file_each: bool = False,
 ) -> Layout:
     """Create a table at ``path`` from ``df``.
 
@@ -129,6 +130,8 @@ def write_new_table(
     partition becomes one range, and the split points are read back from the
     written data rather than by evaluating ``df`` again.
 
+    ``one_file_each`` writes each of the given ranges as one file, by one task.
+
     Fails when a table already exists there.  A stopped run leaves no table, and
     nothing of it gets into the table that a rerun makes.
     """
@@ -137,7 +140,11 @@ def write_new_table(
     _check_key(df, key)
     if split_points is not None:
         points = check_split_points(split_points)
-        laid = arrange(with_range_id(df, points, key), key, partitions)
+        laid = with_range_id(df, points, key)
+        if one_file_each:
+            laid = laid.repartitionById(len(points) + 1, F.col(RANGE_COL)).sortWithinPartitions(RANGE_COL, key)
+        else:
+            laid = arrange(laid, key, partitions)
         if check_keys:
             laid = guard_unique_non_null(laid, key)
         load = write_load(spark, laid, path)
@@ -185,7 +192,7 @@ def merge_into_table(
     materialized: bool = False,
     partitions: int | None = None,
     remove: str | None = None,
-    name: str | None = None,
+    applies: Sequence[str] = (),
 ) -> Version:
     """Load documents into an existing table; an incoming key replaces the stored document.
 
@@ -196,8 +203,9 @@ def merge_into_table(
     stored document with that key is removed. The column is not stored.
     ``materialized`` says ``incoming`` is already checkpointed or cheap to
     read twice, such as a plain scan, of which the first pass reads only the key.
-    ``name`` is recorded with the load; a load whose name the table has already
-    applied is left out, so a series of loads can be rerun after a stop.
+    ``applies`` names the loads that ``incoming`` holds.  The names are recorded with
+    the merge, and a merge whose loads were all applied before is left out, so a
+    series of loads can be rerun after a stop.
 
     Only ranges that incoming keys touch are read and rewritten; the split
     points stay as they are; new fields join the recorded schema (documents in
@@ -207,9 +215,9 @@ def merge_into_table(
     or after the whole merge, which becomes a new version of it.
     """
     base = read_version(spark, path)
-    if name is not None and name in base.applied:
+    names = list(applies)
+    if names and set(names) <= set(base.applied):
         return base
-    names = [name] if name is not None else []
     layout = base.layout
     key = layout.key
     _check_key(incoming, key)

@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf import fs
-from keyshelf.functions.keys import KEY
+from keyshelf.functions.keys import KEY, range_id_of
 from keyshelf.functions.tagged_json import encode_documents
 from keyshelf.operators.keying import binary_sort_key
+from keyshelf.operators.rank import keys_at_ranks
 from keyshelf.plans.copy import select_documents
 
 
@@ -61,3 +62,29 @@ def export_randomized(
     order = [F.col("_sort").asc_nulls_first(), F.col(KEY).asc_nulls_first()]
     spread = keyed.repartitionByRange(2 * int(num_splits), *order).sortWithinPartitions(*order)
     encode_documents(spread, docs.columns).write.mode("errorifexists").text(sink)
+
+
+def export_shuffled(
+    spark: SparkSession, src: str, sink: str, *, num_splits: int, seed: int = 0, only: int | None = None
+) -> None:
+    """Export in a seeded random order into ``2 * num_splits`` files of equal length.
+
+    A document's place depends on its key, the seed and the other keys only, so every run gives the same
+    files, whatever the order of the source or the number of tasks. ``only`` writes one of the files again,
+    counted from 0, into a new folder.
+    """
+    if num_splits is None or int(num_splits) < 1:
+        raise ValueError("num_splits must be a positive integer")
+    _refuse_existing(spark, sink)
+    docs = select_documents(spark, src)
+    drawn = F.lpad(F.hex(F.xxhash64(F.lit(seed), F.col(KEY))), 16, "0")
+    placed = docs.withColumn("_place", F.concat(drawn, F.col(KEY)))
+    files, total = 2 * int(num_splits), docs.count()
+    cuts = sorted({total * n // files for n in range(1, files)} - {0})
+    bounds = sorted(keys_at_ranks(placed, cuts, key="_place", n_rows=total).values())
+    placed = placed.withColumn("_file", range_id_of(F.col("_place"), bounds))
+    if only is not None:
+        placed = placed.where(F.col("_file") == only).withColumn("_file", F.lit(0))
+    count = len(bounds) + 1 if only is None else 1
+    ordered = placed.repartitionById(count, F.col("_file")).sortWithinPartitions("_place")
+    encode_documents(ordered, docs.columns).write.mode("errorifexists").text(sink)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("shipment_docs", "shipment_batches", "archive_docs", "json_lines", "tablets")
+TABLES = ("shipment_docs", "shipment_batches", "archive_docs", "json_lines", "tablets", "orders", "customer", "lineitem")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

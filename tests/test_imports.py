@@ -121,7 +121,7 @@ def test_inferred_schema(spark, scratch):
         "l": "array<struct<q:bigint>>", "p": DecimalType(21, 2).simpleString(), "Note": "int", "note~2": "string", "range_id~2": "bigint",
         "e": "string", "f": "double", "big": "double", "bad": "string", "t": "timestamp", "y": "binary",
     }
-    assert schema["note~2"].metadata == {"source_name": "note"}
+    assert schema["note~2"].metadata == {"source_name": "note", "kinds": ["null", "text"]}
     rows = {r["_id"]: r.asDict(recursive=True) for r in read_table(spark, sink).collect()}
     a, b = rows["a"], rows["b"]
     assert (a["n"], a["w"], a["m"], a["s"], str(a["p"]), a["Note"], a["note~2"]) == (3, 3, "1.50", {"X": 1, "x~2": "u"}, "12.30", 7, "x")

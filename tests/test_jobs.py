@@ -7,7 +7,7 @@ import duckdb
 from pyspark.sql import functions as F
 import pytest
 
-from keyshelf.jobs import blocks, copying, exporting, landed, merging, ranges, upkeep
+from keyshelf.jobs import blocks, copying, exporting, landed, merging, orders, ranges, upkeep
 from tests import oracle
 
 WITH_SQL = [
@@ -57,6 +57,9 @@ WITH_SQL = [
     (blocks.field1_sort_key, blocks.FIELD1_SORT_KEY_SQL),
     (blocks.split_into_files, blocks.SPLIT_INTO_FILES_SQL),
     (blocks.sorted_by_field1, blocks.SORTED_BY_FIELD1_SQL),
+    (orders.build_order_table, orders.BUILD_ORDER_TABLE_SQL),
+    (merging.log_loads, merging.LOG_LOADS_SQL),
+    (merging.undo_faulty_load, merging.UNDO_FAULTY_LOAD_SQL),
 ]
 
 

@@ -101,9 +101,9 @@ def test_earlier_versions_can_be_restored_and_given_up(spark, table):
 
 
 def test_a_named_load_is_applied_once(spark, table):
-    merge_into_table(spark, docs(spark, {"b": 2}), table, name="monday")
-    merge_into_table(spark, docs(spark, {"b": 3}), table, name="tuesday")
-    merge_into_table(spark, docs(spark, {"b": 2}), table, name="monday")
+    merge_into_table(spark, docs(spark, {"b": 2}), table, applies=["monday"])
+    merge_into_table(spark, docs(spark, {"b": 3}), table, applies=["tuesday"])
+    merge_into_table(spark, docs(spark, {"b": 2}), table, applies=["monday"])
     assert stored(spark, table)["b"] == 3
     assert read_version(spark, table).applied == ["monday", "tuesday"]
 
