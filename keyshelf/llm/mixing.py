@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keyshelf.llm.corpus import read_table, rows_of, staged, word_count
 
 CYCLE = (5, 2, 1)
+SEED = 17
 
 
 def source_targets(sizes: DataFrame, cycle: tuple[int, ...] = CYCLE, repeats: int = 3) -> DataFrame:
@@ -74,9 +75,14 @@ def shard_quotas(targets: DataFrame, shards: int = 8, block_words: int = 16) ->
     return quotas.groupBy("source").agg(ends.alias("ends"))
 
 
+def seeded_place(seed: int, id_col: str, text_col: str) -> Column:
+    """Where a document stands in the seeded order."""
+    return F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("place")
+
+
 def mix_sources(
     docs: DataFrame,
-    seed: int = 17,
+    seed: int = SEED,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -99,7 +105,7 @@ def mix_sources(
         F.col(f"`{id_col}`").alias("id"),
         F.col(f"`{source_col}`").alias("source"),
         word_count(F.col(f"`{text_col}`")).alias("size"),
-        F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col(f"`{text_col}`")).alias("place"),
+        seeded_place(seed, id_col, text_col),
     )
     slim = staged(slim, "mix-sizes")
     buckets = max(1, slim.count() // rows_per_bucket)
@@ -136,7 +142,7 @@ def mix_sources(
         .withColumn("whole", whole.cast("long"))
         .withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), rest)).cast("long"))
         .withColumn("taken", taken.cast("long"))
-        .select("id", "size", "source", "source_size", "target", "taken", "whole", "part",
+        .select("id", "size", "source", "source_size", "target", "taken", "whole", "part", "place",
                 F.when(F.col("taken") > 0, shard).alias("shard"))
     )
 
@@ -147,19 +153,25 @@ def first_words(text: Column, count: Column) -> Column:
     return F.concat_ws("", F.slice(pieces, F.lit(1), count.cast("int")))
 
 
-def take_mix(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **options) -> DataFrame:
+def take_mix(
+    docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", source_col: str = "source", seed: int = SEED, **options
+) -> DataFrame:
     """The mixed corpus, with the columns of `docs`: a document appears as often as the mix takes it.
 
     The one document per source that is taken in part has its text cut behind the last word taken.
-    Documents without words are in no block, so the mix does not take them. Rows that repeat an id and
-    a size are taken alike.
+    Documents without words are in no block, so the mix does not take them. Rows may repeat ids or have
+    none. Rows that agree in id and text stand together in the seeded order, and share what it takes of them.
     """
-    mix = mix_sources(docs, text_col=text_col, id_col=id_col, **options).where("taken > 0")
-    mix = mix.groupBy("id", "size").agg(F.max("whole").alias("whole"), F.max("part").alias("part"))
+    mix = mix_sources(docs, seed, id_col, text_col, source_col, **options).where("taken > 0")
+    mix = mix.groupBy("place", "size", F.struct("source").alias("source")).agg(F.max("whole").alias("whole"), F.sum("part").alias("parts"))
     text = F.col(f"`{text_col}`")
-    rows = rows_of(docs, F.col(f"`{id_col}`").alias("row_id"), word_count(text).alias("words"))
-    copies = F.sequence(F.lit(1), F.col("whole") + (F.col("part") > 0).cast("int"))
-    taken = rows.join(mix, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("words") == F.col("size"))).withColumn("copy", F.explode(copies))
+    source = F.struct(F.col(f"`{source_col}`").alias("source")).alias("source")
+    rows = rows_of(docs, seeded_place(seed, id_col, text_col), word_count(text).alias("size"), source)
+    equal = F.row_number().over(Window.partitionBy("place", "size", "source").orderBy("place")) - 1
+    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("parts") - F.col("equal") * F.col("size")))
+    taken = rows.withColumn("equal", equal).join(mix, ["place", "size", "source"]).withColumn("part", part)
+    counts = F.col("whole") + (F.col("part") > 0).cast("int")
+    taken = taken.where(counts > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), counts)))
     body = F.col("row").getField(text_col)
     cut = (F.col("copy") > F.col("whole")) & (F.col("part") < F.col("size"))
     body = F.when(cut, first_words(body, F.col("part"))).otherwise(body)

@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts, made by keyed Feistel networks.
 
-Card numbers, phone numbers, social security numbers, network addresses, e-mail names, dates and access
-secrets are replaced by values of the same format. Each replacement is a keyed permutation of its
+Card numbers, bank accounts, phone numbers, social security numbers, network addresses, e-mail names, dates
+and access secrets are replaced by values of the same format. Each replacement is a keyed permutation of its
 format, so equal values get equal pseudonyms in every document, and different values stay different.
 Numbers and dates are validated first; what does not validate is left alone. All of it is built from
 Spark's own functions.
@@ -10,27 +10,36 @@ Spark's own functions.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf.llm.corpus import read_table
 
-EMAIL = r"[\w.%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+# Only single characters repeat without bound: Java's matcher would run out of stack on long repeats of groups.
+EMAIL = r"[\w.%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+ACCOUNT = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+HEX = "[0-9A-Fa-f]{1,4}"
+LONG_ADDRESS = rf"(?:{HEX}:){{7}}{HEX}|(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}}"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
 DATE = r"\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}"
+PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}|0[1-9](?:(?:[ .-]\d{2}){4}|\d{8})"
 CARD = r"\d(?:[ -]?\d){12,18}"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
-LABEL = r"(?:password|passwd|token|secret|api_key) {0,2}[=:] {0,2}[\"']?"
-FORMATTED = rf"{EMAIL}|(?:{DATE}|{ADDRESS}|{SOCIAL}|{PHONE}|{CARD})(?![\w-]|\.\d)|{ACCESS_KEY}"
+LABEL = r"(?i:password|passwd|token|secret|api[_-]?key) {0,2}[=:] {0,2}[\"']?"
+# A time may follow a date, as in 2026-01-31T04:05.
+FORMATTED = (
+    rf"{EMAIL}|(?:{ACCOUNT}|{LONG_ADDRESS}|{DATE}|{ADDRESS}|{SOCIAL}|{PHONE}|{CARD})(?:(?![\w-]|\.\d)|(?=T\d\d:))|{ACCESS_KEY}"
+)
 # A short value behind a label can be the start of a card number or an address, which keeps its own format.
 SECRET = LABEL + rf"(?:(?=[0-9A-Za-z+/_-]{{8}})|(?!{FORMATTED}))[0-9A-Za-z+/_!@#$%^*~.-]*[0-9A-Za-z+/_-]"
 ANY = rf"(?<![\w.%+-])(?:{FORMATTED}|{SECRET})"
 HINT = r"[0-9@=:]"
 
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+HEX_DIGITS = ("0123456789abcdef",)
 FIRST_DAY, DAYS = "1900-01-01", (319, 229)  # 73,051 days from 1900 to 2099, of which 319 * 229 are permuted
 DATE_FORMATS = (("-", "yyyy-MM-dd"), (".", "dd.MM.yyyy"), ("/", "MM/dd/yyyy"))
 LATE_DAYS = (250, 177)  # the 44,250 dates from 1900-01-13 to 2100-01-13 whose day of the month is above 12
@@ -46,12 +55,12 @@ def characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
 
 
-def shifted(text: Column, other: Column, turn: Column, key: str) -> Column:
+def shifted(text: Column, other: Column, turn: Column, key: str, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
     """Every letter and digit moved within its own alphabet by an amount that `other` and the key give."""
 
     def move(char: Column, at: Column, other: Column) -> Column:
         by, out = number_from(key, turn, at, other), char
-        for alphabet in ALPHABETS:
+        for alphabet in alphabets:
             place = F.instr(F.lit(alphabet), char)
             moved = F.substring(F.lit(alphabet), F.pmod(place - 1 + by, F.lit(len(alphabet))).cast("int") + 1, F.lit(1))
             out = F.when(place > 0, moved).otherwise(out)
@@ -62,11 +71,11 @@ def shifted(text: Column, other: Column, turn: Column, key: str) -> Column:
     return F.transform(short, lambda o: F.array_join(F.transform(characters(text), lambda c, at: move(c, at, o)), ""))[0]
 
 
-def permuted(text: Column, key: str, turns: int = 8) -> Column:
+def permuted(text: Column, key: str, turns: int = 8, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
     """A Feistel network over the two halves of a string; letters stay letters and digits digits."""
     half = F.floor(F.length(text) / 2).cast("int")
     halves = F.struct(F.substring(text, F.lit(1), half).alias("a"), F.substring(text, half + 1, F.length(text)).alias("b"))
-    swap = lambda x, turn: F.struct(x["b"].alias("a"), shifted(x["a"], x["b"], turn, key).alias("b"))
+    swap = lambda x, turn: F.struct(x["b"].alias("a"), shifted(x["a"], x["b"], turn, key, alphabets).alias("b"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(turns)), halves, swap, lambda x: F.concat(x["a"], x["b"]))
 
 
@@ -83,9 +92,9 @@ def permuted_number(number: Column, sizes: tuple[int, int], key: str, turns: int
 
 
 def refilled(value: Column, digits: Column) -> Column:
-    """`value` with its digits replaced in turn, separators kept."""
-    seen = lambda at: F.length(F.regexp_replace(F.substring(value, F.lit(1), at + 1), "[^0-9]", ""))
-    put = lambda char, at: F.when(char.between("0", "9"), F.substring(digits, seen(at), F.lit(1))).otherwise(char)
+    """`value` with its digits, and letters if `digits` has any, replaced in turn; separators are kept."""
+    seen = lambda at: F.length(F.regexp_replace(F.substring(value, F.lit(1), at + 1), "[^0-9A-Z]", ""))
+    put = lambda char, at: F.when(char.rlike("[0-9A-Z]"), F.substring(digits, seen(at), F.lit(1))).otherwise(char)
     return F.array_join(F.transform(characters(value), put), "")
 
 
@@ -97,6 +106,29 @@ def card_pseudonym(value: Column, key: str) -> Column:
     return F.when(F.call_function("luhn_check", digits), refilled(value, F.concat(body, check[0].cast("string")))).otherwise(value)
 
 
+def remainder(text: Column) -> Column:
+    """A number modulo 97 in which letters stand for 10 to 35."""
+
+    def add(total: Column, char: Column) -> Column:
+        letter = (total * 100 + F.ascii(char) - 55) % 97
+        return F.when(char.between("0", "9"), (total * 10 + F.ascii(char) - 48) % 97).otherwise(letter).cast("long")
+
+    return F.aggregate(characters(text), F.lit(0).cast("long"), add)
+
+
+def account_pseudonym(value: Column, key: str) -> Column:
+    """An international account number of the same country, with check digits that fit."""
+    plain = F.replace(value, F.lit(" "), F.lit(""))
+    country, account = F.substring(plain, 1, 2), F.substring(plain, F.lit(5), F.length(plain))
+    valid = remainder(F.concat(account, F.substring(plain, 1, 4))) == 1
+
+    def checked(new: Column) -> Column:
+        check = F.lpad((98 - remainder(F.concat(new, country, F.lit("00")))).cast("string"), 2, "0")
+        return refilled(value, F.concat(country, check, new))
+
+    return F.when(valid, F.transform(F.array(permuted(account, key)), checked)[0]).otherwise(value)
+
+
 def address_pseudonym(value: Column, key: str) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda p: p.cast("long"))
     number = F.aggregate(parts, F.lit(0).cast("long"), lambda total, p: total * 256 + p)
@@ -137,11 +169,16 @@ def pseudonym(value: Column, key: str) -> Column:
     name = F.substring_index(value, "@", 1)
     digits = F.regexp_replace(value, "[^0-9]", "")
     label = F.regexp_extract(value, f"^{LABEL}", 0)
-    kept = F.when(value.startswith("+"), F.length(F.regexp_extract(value, r"^\+(\d{1,3}?)(?=[ .(-])", 1))).otherwise(0)
+    kept = (
+        F.when(value.startswith("+"), F.length(F.regexp_extract(value, r"^\+(\d{1,3}?)(?=[ .(-])", 1)))
+        .when(value.startswith("0"), 1).otherwise(0)
+    )
     phone = F.concat(F.substring(digits, F.lit(1), kept), permuted(F.substring(digits, kept + 1, F.length(digits)), key))
     return (
         F.when(is_a(EMAIL), F.concat(permuted(name, key), F.substring(value, F.length(name) + 1, F.length(value))))
         .when(is_a(DATE), date_pseudonym(value, key))
+        .when(is_a(ACCOUNT), account_pseudonym(value, key))
+        .when(is_a(LONG_ADDRESS), permuted(F.lower(value), key, alphabets=HEX_DIGITS))
         .when(is_a(ADDRESS), address_pseudonym(value, key))
         .when(is_a(SOCIAL), refilled(value, permuted(digits, key)))
         .when(is_a(CARD) & F.call_function("luhn_check", digits), card_pseudonym(value, key))
@@ -155,8 +192,8 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_pseudonyms") -> DataFrame:
     """`docs` with personal data in `text_col` replaced, and the number of replacements.
 
-    A null text stays null with 0 replacements. `count_col` must not be a column of `docs`. Whoever has
-    the key can recompute pseudonyms, so keep it out of logs and shared plans.
+    A null text stays null with 0 replacements. The count takes the place of a column with its name. Whoever
+    has the key can recompute pseudonyms, so keep it out of logs and shared plans.
     """
     text = F.col(f"`{text_col}`")
     found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
@@ -166,12 +203,15 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     rows = rows.withColumn("new", F.transform("found", lambda v: pseudonym(v, key)))
     pieces = F.zip_with(F.split(text, ANY, -1), F.col("new"), lambda gap, v: F.concat(gap, F.coalesce(v, F.lit(""))))
     replaced = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(text)
-    fields = [replaced.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns]
+    fields = [replaced.alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns if c != count_col]
     changed = F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda x: x))
     return rows.select(*fields, F.when(F.size("found") > 0, changed).otherwise(0).alias(count_col))
 
 
 def pseudonymous_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by linked pseudonyms."""
+    """Every document with its personal data replaced by linked pseudonyms.
+
+    The key comes from PSEUDONYM_KEY. Without it every run draws its own, so its pseudonyms cannot be reversed.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "corpus"))
+    return pseudonymise(docs, os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))

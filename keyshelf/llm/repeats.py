@@ -245,22 +245,29 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "n_bytes", "n_removed", "spans", "kept"])
 
 
+def _placed(texts: DataFrame) -> DataFrame:
+    """Rows with `doc` and `body`, and an `id` of their own that is in the order of `doc`."""
+    if texts.groupBy("doc").count().where("doc IS NULL OR count > 1").isEmpty():
+        return texts.withColumn("id", F.col("doc"))
+    # Equal rows are spread by a seeded draw, so that many of them don't meet in one task.
+    order = ["doc", "hash", "draw"]
+    rows = texts.withColumn("hash", F.xxhash64("body")).withColumn("draw", F.rand(7))
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return staged(rows.select("doc", "body", F.monotonically_increasing_id().alias("id")), "repeats-rows")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(`id`, `n_bytes`, `n_removed`, `spans`, `kept`) per document, `kept` being the bytes that stay.
 
     A byte goes when a 100-byte string around it also starts earlier. A cut can fall inside a character,
-    so `kept` is binary. Null texts are empty. Ids identify documents: rows that repeat an id are read
-    as one place, and do not repeat each other.
+    so `kept` is binary. Null texts are empty. Every row is a document of its own: null ids come first,
+    and rows that repeat an id are in the order of a hash of their text.
     """
-    texts = docs.select(
-        F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(1 << 62))).alias("id"),
-        F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("body"),
-    )
-    runs = repeated_windows(texts).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-    cut = texts.join(runs, "id", "left").mapInArrow(
+    texts = _placed(docs.select(F.col(f"`{id_col}`").cast("long").alias("doc"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("body")))
+    runs = repeated_windows(texts.select("id", "body")).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    return texts.join(runs, "id", "left").select(F.col("doc").alias("id"), "body", "starts", "stops").mapInArrow(
         _cut, "id long, n_bytes long, n_removed long, spans array<struct<start: long, stop: long>>, kept binary"
     )
-    return cut.withColumn("id", F.when(F.col("id") != -(1 << 62), F.col("id")))
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

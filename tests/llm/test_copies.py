@@ -5,6 +5,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near
 from keyshelf.llm.components import connected_components
@@ -95,11 +96,10 @@ def test_pipeline_drops_near_copies_from_80_percent(spark):
     assert drop_near(spark, docs, "").count() == 1 and drop_near_copies(docs).count() == 2
 
 
-def test_repeated_passages(spark, texts):
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
-    found, seen = {r["id"]: r for r in remove_repeats(docs).collect()}, set()
-    assert len(found) == len(texts)
-    for i, text in enumerate(texts):
+def without_repeats(texts):
+    """What is left of each text, and how many bytes went, looking up every 100-byte string."""
+    seen = set()
+    for text in texts:
         data = (text or "").encode()
         gone = [False] * len(data)
         for at in range(len(data) - LENGTH + 1):
@@ -107,8 +107,24 @@ def test_repeated_passages(spark, texts):
             if piece in seen:
                 gone[at : at + LENGTH] = [True] * LENGTH
             seen.add(piece)
-        assert bytes(found[i]["kept"]) == bytes(b for b, g in zip(data, gone) if not g)
-        assert found[i]["n_removed"] == sum(gone)
+        yield bytes(b for b, g in zip(data, gone) if not g), sum(gone)
+
+
+def test_repeated_passages(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r["id"]: (bytes(r["kept"]), r["n_removed"]) for r in remove_repeats(docs).collect()}
+    assert found == dict(enumerate(without_repeats(texts)))
+
+
+def test_repeated_passages_in_rows_that_share_ids(spark):
+    """Made-up rows: ids repeat or are missing, and some rows are equal."""
+    shared = prose(7, 50)
+    rows = [(7, prose(1, 60)), (7, shared), (7, f"{prose(2, 40)} {shared}"), (None, shared), (None, prose(3, 60)), (3, shared), (9, prose(1, 60)), (9, prose(1, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = [tuple(r) for r in docs.orderBy(F.col("doc_id").asc_nulls_first(), F.xxhash64("text")).collect()]
+    expected = sorted((i is None, i or 0, *left) for (i, _), left in zip(order, without_repeats([t for _, t in order])))
+    found = remove_repeats(docs.repartition(3)).collect()
+    assert sorted((r["id"] is None, r["id"] or 0, bytes(r["kept"]), r["n_removed"]) for r in found) == expected
 
 
 def test_components_of_a_long_chain(spark):

@@ -1,7 +1,9 @@
 """Quality rules, classifiers, mixing, packing, sharding and pseudonyms on small made-up rows."""
 
+import hashlib
 import os
 import re
+import string
 import zlib
 from collections import defaultdict
 
@@ -73,6 +75,12 @@ def test_mix_takes_what_it_says(spark, tables, odd_rows):
     assert all(abs(taken[s] - t) <= 32 for s, t in target.items())
     words = take_mix(docs).select(F.sum(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))).first()[0]
     assert words == sum(r["taken"] for r in rows)
+    # Made-up rows: most ids are missing or repeat, and some rows are equal.
+    rows = [(None if n % 2 else n % 6, "word " * 99 + str(n % 30), "ab"[n % 5 == 0]) for n in range(80)]
+    some = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    words = take_mix(some).groupBy("source").agg(F.sum(F.regexp_count("text", F.lit(r"\S+"))).alias("n")).collect()
+    planned = mix_sources(some).groupBy("source").agg(F.sum("taken").alias("n")).collect()
+    assert {tuple(r) for r in words} == {tuple(r) for r in planned}
     assert take_mix(odd_rows).columns == odd_rows.columns and take_mix(odd_rows.limit(0)).count() == 0
 
 
@@ -184,3 +192,47 @@ def test_toxicity_on_held_out_texts(spark, data_root, odd_rows):
     assert share[1] > 0.85 and share[0] < 0.05
     nothing = spark.createDataFrame([], "id long, toxic int")
     assert score_toxicity(odd_rows, nothing).count() == 7
+
+
+def plain_number(key, *parts):
+    return int(hashlib.sha256("|".join(map(str, (key, *parts))).encode()).hexdigest()[:15], 16)
+
+
+def plain_permuted(text, key):
+    """The same network over two halves, one character at a time."""
+    a, b = text[: len(text) // 2], text[len(text) // 2 :]
+    for turn in range(1, 9):
+        new = ""
+        for at, char in enumerate(a):
+            by = plain_number(key, turn, at, b)
+            for alphabet in (string.digits, string.ascii_lowercase, string.ascii_uppercase):
+                if char in alphabet:
+                    char = alphabet[(alphabet.index(char) + by) % len(alphabet)]
+                    break
+            new += char
+        a, b = b, new
+    return a + b
+
+
+def test_pseudonyms_equal_a_plain_version(spark):
+    """Made-up personal data in formats that are easily missed, and an address that is far too long."""
+    key = "k"
+    expected = {
+        "Password: hunter22": "Password: " + plain_permuted("hunter22", key),
+        "API_KEY=Ab12Cd34Ef": "API_KEY=" + plain_permuted("Ab12Cd34Ef", key),
+        "123-45-6789": re.sub(r"^(...)(..)", r"\1-\2-", plain_permuted("123456789", key)),
+        "ann.b@mail.example.org": plain_permuted("ann.b", key) + "@mail.example.org",
+        "06 12 34 56 78": " ".join(re.findall("..", "0" + plain_permuted("612345678", key))),
+        "x@" + "a." * 200_000: "x@" + "a." * 200_000,
+    }
+    found = pseudonymise(spark.createDataFrame([(t,) for t in expected], "text string"), key).collect()
+    assert [r["text"] for r in found] == list(expected.values())
+    texts = ["at 2020-02-29T10:11:12Z", "IBAN DE89 3704 0044 0532 0130 00.", "IBAN DE88 3704 0044 0532 0130 00.", "2001:db8::8a2e:370:7334", "10:11:12"]
+    when, account, wrong, address, time = (r["text"] for r in pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string"), key).collect())
+    assert re.fullmatch(r"at \d{4}-\d\d-\d\dT10:11:12Z", when) and when != texts[0]
+    digits = re.fullmatch(r"IBAN DE(\d\d) (\d{4} \d{4} \d{4} \d{4} \d\d)\.", account)
+    assert account != texts[1] and int(digits[2].replace(" ", "") + "1314" + digits[1]) % 97 == 1
+    assert re.fullmatch(r"[0-9a-f]{4}:[0-9a-f]{3}::[0-9a-f]{4}:[0-9a-f]{3}:[0-9a-f]{4}", address) and address != texts[3]
+    assert (wrong, time) == (texts[2], texts[4])
+    clashing = spark.createDataFrame([("call 212-555-0100", 9)], "text string, n_pseudonyms int")
+    assert pseudonymise(clashing, key).first()["n_pseudonyms"] == 1
