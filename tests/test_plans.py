@@ -50,16 +50,19 @@ def test_export_is_a_scan_without_shuffle(spark, tables):
     assert plan_of(encode_documents(ordered)).count("Exchange") == 1
 
 
-def test_split_table_is_broadcast_only_under_its_bound(spark, tables, monkeypatch):
+def test_numbering_lines_leaves_the_join_to_spark(spark, tables):
     from keyshelf.sources import json_lines
 
     raw = spark.read.parquet(f"{tables}/json_lines.parquet").select(
         "path", F.lit(0).cast("long").alias("_block"), F.monotonically_increasing_id().alias("_mid"), "text"
     )
-    assert "BroadcastHashJoin" in plan_of(json_lines.number_lines(raw))
-    monkeypatch.setattr(json_lines, "BROADCAST_SPLITS", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in plan_of(json_lines.number_lines(raw))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    rows = []
+    for threshold in ("10m", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            numbered = json_lines.number_lines(raw)
+            assert threshold != "-1" or "BroadcastHashJoin" not in plan_of(numbered)
+            rows.append(sorted(map(tuple, numbered.select("path", "line_no", "text").collect())))
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows[0] == rows[1] and len(rows[0]) == raw.count()
