@@ -9,6 +9,10 @@ Documents that meet are compared by 128 eight-bit symbols, and what passes is co
 sets. First each document is only paired with the most similar one in its bucket, which joins most groups
 of copies with few links. Then all remaining pairs between different components are compared, by 512
 symbols, so that few pairs below the asked similarity need their full sets.
+
+No task holds a whole bucket. A large one is dealt in parts, and one document of each component found in
+a part stands for it when the parts are joined. What is left outside of a bucket's largest component is
+then compared with all its rows, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyshelf.llm.components import connected_components
@@ -29,7 +33,8 @@ CHUNKS, PER_CHUNK = 5, 3
 SYMBOLS, MORE_SYMBOLS = 128, 512
 BUCKET = 4000
 SIGNED = "id long, doc long, n_shingles long, set_a long, set_b long, keys array<long>, finer array<long>, sketch binary"
-ROWS = "key long, slot int, id long, component long, n_shingles long, keys array<long>, sketch binary"
+CELL = ["cell", "role", "slot", "id", "component", "n_shingles", "keys", "sketch"]
+MEMBER, PROBE, BOTH = 0, 1, 2
 
 
 def chunk_keys(symbols: np.ndarray, chunks: int) -> np.ndarray:
@@ -90,32 +95,63 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["id", "doc", "n_shingles", "set_a", "set_b", "keys", "finer", "sketch"])
 
 
-def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows that share their key with another row, from rows sorted by key."""
-    for batch, before, behind in neighbours((b, b.column("key").to_numpy()) for b in batches):
-        yield batch.filter(pa.array(before | behind))
+def _met(bucket: int) -> Callable:
+    """Rows that share their key with another row, from rows sorted by key, each key in parts of `bucket` rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch, before, behind in neighbours((b, b.column("key").to_numpy()) for b in batches):
+            at = np.arange(batch.num_rows)
+            place = at - np.maximum.accumulate(np.where(before, -seen, at))
+            seen = int(place[-1]) + 1
+            part = pa.array(place // bucket, pa.int64())
+            yield batch.append_column("part", part).filter(pa.array(before | behind))
+
+    return run
+
+
+def _parts(keyed: DataFrame, bucket: int, turn: int) -> DataFrame:
+    """(`id`, `slot`, `key`, `part`) of the rows that meet others; each `turn` deals them in another order."""
+    dealt = keyed.select("id", "slot", "key").repartition("key").sortWithinPartitions("key", F.xxhash64("id", F.lit(turn)))
+    return dealt.mapInArrow(_met(bucket), "id long, slot int, key long, part long")
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell, from rows sorted by cell."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        cell = batch.column("cell").to_numpy()
+        edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+        for a, b in zip(edges, edges[1:]):
+            if held and b > a and held[0].column("cell")[0].as_py() != cell[a]:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
+            if b > a:
+                held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def _compare(similarity: float, nearest: bool) -> Callable:
-    """Pairs within each bucket of sorted rows that their sketches leave possible.
+    """Pairs of different components within each cell of sorted rows that their sketches leave possible.
 
-    With `nearest`, each row is only paired with the most similar one before it. Otherwise all pairs of
-    different components are given, each in the first bucket that both documents share.
+    With `nearest`, each row is only paired with the most similar one before it. Otherwise all pairs are
+    given, each in the first bucket that both documents share.
     """
 
-    def pairs(bucket: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        ids, sizes, parts = (bucket[c].to_numpy() for c in ("id", "n_shingles", "component"))
-        sketch = np.frombuffer(b"".join(bucket["sketch"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+    def pairs(cell: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ids, sizes, parts, roles = (cell[c].to_numpy() for c in ("id", "n_shingles", "component", "role"))
+        sketch = np.frombuffer(b"".join(cell["sketch"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         # An estimate from so many symbols stays within five standard deviations of the true similarity.
         least = sketch.shape[1] * (similarity - 5 * (similarity * (1 - similarity) / sketch.shape[1]) ** 0.5)
-        keys = np.array(bucket["keys"].to_pylist(), dtype=np.int64)
-        slot = bucket["slot"][0].as_py()
+        keys = cell["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        slot = cell["slot"][0].as_py()
         for j in range(1, len(ids)):
-            from_row = max(0, j - BUCKET) if nearest else 0
             possible = np.flatnonzero(
-                (parts[from_row:j] != parts[j])
-                & (np.minimum(sizes[from_row:j], sizes[j]) >= similarity * np.maximum(sizes[from_row:j], sizes[j]))
-            ) + from_row
+                (parts[:j] != parts[j])
+                & ((roles[:j] != roles[j]) | (roles[j] == BOTH))
+                & (np.minimum(sizes[:j], sizes[j]) >= similarity * np.maximum(sizes[:j], sizes[j]))
+            )
             alike = (sketch[possible] == sketch[j]).sum(axis=1)
             close = alike >= least
             possible, alike = possible[close], alike[close]
@@ -127,27 +163,51 @@ def _compare(similarity: float, nearest: bool) -> Callable:
                 yield ids[possible], np.full(len(possible), ids[j])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def buckets() -> Iterator[pa.Table]:
-            held: list[pa.RecordBatch] = []
-            for batch in batches:
-                key = batch.column("key").to_numpy()
-                edges = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)]
-                for a, b in zip(edges, edges[1:]):
-                    if held and b > a and held[0].column("key")[0].as_py() != key[a]:
-                        yield pa.Table.from_batches(held)
-                        held = []
-                    if b > a:
-                        held.append(batch.slice(a, b - a))
-            if held:
-                yield pa.Table.from_batches(held)
-
-        for bucket in buckets():
-            for a, b in pairs(bucket.combine_chunks()) if bucket.num_rows > 1 else ():
+        for cell in _cells(batches):
+            for a, b in pairs(cell) if cell.num_rows > 1 else ():
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return run
 
 
+def _compared(cells: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+    """Candidate pairs (`a`, `b`) of rows with the columns CELL."""
+    dealt = cells.select(*CELL).repartition("cell").sortWithinPartitions("cell", "id")
+    return dealt.mapInArrow(_compare(similarity, nearest), "a long, b long")
+
+
+def _mixed_buckets(rows: DataFrame) -> DataFrame:
+    """Buckets that hold several components: rows, largest component, and rows outside of it."""
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    buckets = parts.groupBy("key").agg(
+        F.sum("n").alias("rows"), F.max(F.struct("n", "component")).alias("main"),
+    )
+    return buckets.select("key", "rows", F.col("main.component").alias("main"), (F.col("rows") - F.col("main.n")).alias("others")).where("others > 0")
+
+
+def _deal(rows: DataFrame, bucket: int) -> DataFrame:
+    """Rows of mixed buckets in cells of about `bucket` rows, so that all pairs of different components meet.
+
+    A bucket that fits is one cell. Of a larger one, every row is a member of some block, and the rows
+    outside of the largest component also visit all blocks, as probes that members are compared with.
+    """
+    blocks, visits = F.ceil(F.col("rows") / bucket), F.ceil(F.col("others") / bucket)
+
+    def cell(block: Column, visit: Column, role: int) -> Column:
+        return F.struct(F.xxhash64("key", block, visit).alias("cell"), F.lit(role).alias("role"))
+
+    block, visit = F.pmod(F.xxhash64("id"), blocks), F.pmod(F.xxhash64("id", F.lit(1)), visits)
+    first = F.lit(0).cast("long")
+    member = F.transform(F.sequence(first, visits - 1), lambda v: cell(block, v, MEMBER))
+    probe = F.transform(F.sequence(first, blocks - 1), lambda b: cell(b, visit, PROBE))
+    cells = (
+        F.when(F.col("rows") <= bucket, F.array(cell(first, first, BOTH)))
+        .when(F.col("component") == F.col("main"), member)
+        .otherwise(F.concat(member, probe))
+    )
+    return rows.select("*", F.inline(cells))
+
+
 def _confirm(percent: int) -> Callable:
     """Keep pairs whose full shingle sets are similar enough."""
 
@@ -166,13 +226,12 @@ def _confirm(percent: int) -> Callable:
     return run
 
 
-def _bucketed(rows: DataFrame, similarity: float, nearest: bool) -> DataFrame:
-    """Distinct candidate pairs of rows with ROWS."""
-    dealt = rows.repartition("key").sortWithinPartitions("key", "id")
-    return dealt.mapInArrow(_compare(similarity, nearest), "a long, b long")
+def _labelled(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """Rows with the component of their id; an id without links is its own."""
+    return rows.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
+def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str, bucket: int) -> DataFrame:
     """(`number`, `id`, `n_shingles`, `component_id`, `kept`) of numbered rows; inside, rows go by their number."""
     similarity = percent / 100
     field = F.col("row").getField
@@ -184,11 +243,8 @@ def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str) -> Dat
     same = ["n_shingles", "set_a", "set_b"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("owner"))
     owners = signed.join(classes, same).where("id = owner").select("id", "n_shingles", "keys", "finer", "sketch")
-    met = (
-        owners.select("id", F.posexplode("keys").alias("slot", "key")).repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_met, "id long, slot int, key long")
-    )
-    rows = staged(met.join(owners, "id").withColumn("component", F.col("id")), "near-buckets")
+    met = _parts(owners.select("id", F.posexplode("keys").alias("slot", "key")), bucket, 0)
+    rows = staged(met.join(owners, "id"), "near-buckets")
     bodies = staged(texts.drop("doc").join(rows.select("id").distinct(), "id"), "near-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -196,18 +252,31 @@ def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str) -> Dat
         both = with_a.join(bodies.select(F.col("id").alias("b"), F.col("body").alias("body_b")), "b")
         return staged(both.mapInArrow(_confirm(percent), "a long, b long"), "near-links")
 
-    columns = ["key", "slot", "id", "component", "n_shingles", "keys", "sketch"]
-    links = confirmed(_bucketed(rows.select(*columns), similarity, nearest=True))
+    def nearest(level: DataFrame) -> DataFrame:
+        cells = level.withColumn("cell", F.xxhash64("key", "part")).withColumn("role", F.lit(BOTH))
+        return confirmed(_compared(cells, similarity, nearest=True))
+
+    links = nearest(rows.withColumn("component", F.col("id")))
     joined = connected_components(links)
-    rows = rows.drop("component").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    spread = rows.groupBy("key").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = staged(rows.join(spread.where("low < high"), "key").drop("sketch"), "near-open")
+    level, size, before, turn = rows, rows.count(), None, 0
+    while size and (before is None or 2 * size <= before):
+        # One row of each component stands for it in every bucket that was dealt in several parts.
+        turn += 1
+        parted = level.select("key", "slot", "id").join(level.where("part > 0").select("key").distinct(), "key", "left_semi")
+        heads = _labelled(parted, joined).groupBy("key", "slot", "component").agg(F.min_by("id", F.xxhash64("id", "key")).alias("id"))
+        level = staged(_labelled(_parts(heads, bucket, turn).join(owners, "id"), joined), "near-heads")
+        size, before = level.count(), size
+        if size:
+            links = links.union(nearest(level))
+            joined = connected_components(links)
+
+    rows = _labelled(rows.select("key", "slot", "id", "n_shingles", "keys", "finer"), joined)
+    rows = staged(rows.join(_mixed_buckets(rows), "key"), "near-open")
+    wide = rows.where(F.col("others") > bucket).withColumn("more", F.explode("finer")).drop("rows", "main", "others")
+    wide = wide.withColumn("key", F.xxhash64("key", "more")).withColumn("slot", F.lit(-1)).drop("more")
+    rows = rows.where(F.col("others") <= bucket).unionByName(wide.join(_mixed_buckets(wide), "key"))
     fine = bodies.join(rows.select("id").distinct(), "id").select("id", "body").mapInArrow(_sketch_finely, "id long, sketch binary")
-    rows = rows.join(fine, "id")
-    finer = rows.where(F.col("rows") > BUCKET).withColumn("more", F.explode("finer"))
-    finer = finer.withColumn("key", F.xxhash64("key", "more")).withColumn("slot", F.lit(-1))
-    rows = rows.where(F.col("rows") <= BUCKET).select(*columns).union(finer.select(*columns))
-    links = links.union(confirmed(_bucketed(rows, similarity, nearest=False)))
+    links = links.union(confirmed(_compared(_deal(rows.join(fine, "id"), bucket), similarity, nearest=False)))
     joined = connected_components(links).withColumnRenamed("id", "owner")
     found = signed.select("id", "doc", *same).join(classes, same, "left").join(joined, "owner", "left")
     found = staged(found.select("id", "doc", "n_shingles", F.coalesce("component", "owner", "id").alias("component")), "near-found")
@@ -218,20 +287,23 @@ def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str) -> Dat
     )
 
 
-def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copies(
+    docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text", bucket: int = BUCKET
+) -> DataFrame:
     """(`id`, `n_shingles`, `component_id`, `kept`) for every row.
 
     Two rows are linked when they share at least `percent` of their joint shingles. A component's id is
     its smallest document id, and one row with that id is kept. A text without words has no shingles and
-    no links. A null id counts as -1; rows that repeat an id are documents of their own.
+    no links. A null id counts as -1; rows that repeat an id are documents of their own. A task compares
+    about `bucket` rows at a time.
     """
-    return _grouped(numbered(docs, "near-rows"), percent, id_col, text_col).drop("number")
+    return _grouped(numbered(docs, "near-rows"), percent, id_col, text_col, bucket).drop("number")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` without the near copies of kept rows."""
     stored = numbered(docs, "near-rows")
-    kept = _grouped(stored, percent, id_col, text_col).where("kept").select("number")
+    kept = _grouped(stored, percent, id_col, text_col, BUCKET).where("kept").select("number")
     return stored.join(kept, "number", "left_semi").select("row.*")
 
 
