@@ -193,6 +193,7 @@ def merge_into_table(
     partitions: int | None = None,
     remove: str | None = None,
     applies: Sequence[str] = (),
+    base: Version | None = None,
 ) -> Version:
     """Load documents into an existing table; an incoming key replaces the stored document.
 
@@ -206,6 +207,8 @@ def merge_into_table(
     ``applies`` names the loads that ``incoming`` holds.  The names are recorded with
     the merge, and a merge whose loads were all applied before is left out, so a
     series of loads can be rerun after a stop.
+    ``base`` is the version that ``incoming`` was derived from; a range it touches
+    that was written since then is a conflict.
 
     Only ranges that incoming keys touch are read and rewritten; the split
     points stay as they are; new fields join the recorded schema (documents in
@@ -214,7 +217,7 @@ def merge_into_table(
     incoming copy, so the replace costs no join.  Readers see the table before
     or after the whole merge, which becomes a new version of it.
     """
-    base = read_version(spark, path)
+    base = base or read_version(spark, path)
     names = list(applies)
     if names and set(names) <= set(base.applied):
         return base

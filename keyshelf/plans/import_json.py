@@ -83,7 +83,7 @@ def _keep_one(docs: DataFrame, keep: str, order_by: str | None = None) -> DataFr
     return docs.groupBy(KEY).agg(pick.alias("_doc")).select(KEY, "_doc.*")
 
 
-class _Store:
+class StagedRows:
     """Rows written once to the shared folder, and removed together when the load is over."""
 
     def __init__(self, spark: SparkSession) -> None:
@@ -140,7 +140,7 @@ def import_json(
     if schema is None and not variant:
         raise ValueError("give a schema, or variant=True to keep documents whole")
     infer = isinstance(schema, str) and schema == "infer"
-    stored = _Store(spark)
+    stored = StagedRows(spark)
 
     def check(lines: DataFrame) -> DataFrame:
         return check_lines(lines, id_field, allow_case_clash=variant or infer)
