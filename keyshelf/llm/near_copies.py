@@ -9,6 +9,9 @@ Documents that meet are compared by 128 eight-bit symbols, and what passes is co
 sets. First each document is only paired with the most similar one in its bucket, which joins most groups
 of copies with few links. Then all remaining pairs between different components are compared, by 512
 symbols, so that few pairs below the asked similarity need their full sets.
+
+No task holds a large bucket. The first pass deals it in parts, in another random order for each key, so
+that copies separated in one bucket meet in the next. The second pass compares it in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -27,9 +30,9 @@ from keyshelf.llm.shingles import mix, shingle_sets
 WIDTH = 5
 CHUNKS, PER_CHUNK = 5, 3
 SYMBOLS, MORE_SYMBOLS = 128, 512
-BUCKET = 4000
+PART, BUCKET = 1000, 4000
 SIGNED = "id long, doc long, n_shingles long, set_a long, set_b long, keys array<long>, finer array<long>, sketch binary"
-ROWS = "key long, slot int, id long, component long, n_shingles long, keys array<long>, sketch binary"
+CELL = ["cell", "slot", "id", "component", "n_shingles", "keys", "sketch"]
 
 
 def chunk_keys(symbols: np.ndarray, chunks: int) -> np.ndarray:
@@ -90,14 +93,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["id", "doc", "n_shingles", "set_a", "set_b", "keys", "finer", "sketch"])
 
 
-def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows that share their key with another row, from rows sorted by key."""
-    for batch, before, behind in neighbours((b, b.column("key").to_numpy()) for b in batches):
-        yield batch.filter(pa.array(before | behind))
+def _met(part: int) -> Callable:
+    """Rows that share their key with another row, from rows sorted by key; each key in parts of `part` rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = 0
+        for batch, before, behind in neighbours((b, b.column("key").to_numpy()) for b in batches):
+            at = np.arange(batch.num_rows)
+            place = at - np.maximum.accumulate(np.where(before, -seen, at))
+            seen = int(place[-1]) + 1
+            yield batch.append_column("part", pa.array(place // part)).filter(pa.array(before | behind))
+
+    return run
 
 
 def _compare(similarity: float, nearest: bool) -> Callable:
-    """Pairs within each bucket of sorted rows that their sketches leave possible.
+    """Pairs within each cell of sorted rows that their sketches leave possible.
 
     With `nearest`, each row is only paired with the most similar one before it. Otherwise all pairs of
     different components are given, each in the first bucket that both documents share.
@@ -108,14 +119,12 @@ def _compare(similarity: float, nearest: bool) -> Callable:
         sketch = np.frombuffer(b"".join(bucket["sketch"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         # An estimate from so many symbols stays within five standard deviations of the true similarity.
         least = sketch.shape[1] * (similarity - 5 * (similarity * (1 - similarity) / sketch.shape[1]) ** 0.5)
-        keys = np.array(bucket["keys"].to_pylist(), dtype=np.int64)
+        keys = bucket["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         slot = bucket["slot"][0].as_py()
         for j in range(1, len(ids)):
-            from_row = max(0, j - BUCKET) if nearest else 0
             possible = np.flatnonzero(
-                (parts[from_row:j] != parts[j])
-                & (np.minimum(sizes[from_row:j], sizes[j]) >= similarity * np.maximum(sizes[from_row:j], sizes[j]))
-            ) + from_row
+                (parts[:j] != parts[j]) & (np.minimum(sizes[:j], sizes[j]) >= similarity * np.maximum(sizes[:j], sizes[j]))
+            )
             alike = (sketch[possible] == sketch[j]).sum(axis=1)
             close = alike >= least
             possible, alike = possible[close], alike[close]
@@ -130,10 +139,10 @@ def _compare(similarity: float, nearest: bool) -> Callable:
         def buckets() -> Iterator[pa.Table]:
             held: list[pa.RecordBatch] = []
             for batch in batches:
-                key = batch.column("key").to_numpy()
+                key = batch.column("cell").to_numpy()
                 edges = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1).tolist(), len(key)]
                 for a, b in zip(edges, edges[1:]):
-                    if held and b > a and held[0].column("key")[0].as_py() != key[a]:
+                    if held and b > a and held[0].column("cell")[0].as_py() != key[a]:
                         yield pa.Table.from_batches(held)
                         held = []
                     if b > a:
@@ -166,13 +175,40 @@ def _confirm(percent: int) -> Callable:
     return run
 
 
-def _bucketed(rows: DataFrame, similarity: float, nearest: bool) -> DataFrame:
-    """Distinct candidate pairs of rows with ROWS."""
-    dealt = rows.repartition("key").sortWithinPartitions("key", "id")
+def _compared(cells: DataFrame, similarity: float, nearest: bool) -> DataFrame:
+    """Candidate pairs (`a`, `b`) of rows with the columns CELL."""
+    dealt = cells.select(*CELL).repartition("cell").sortWithinPartitions("cell", "id")
     return dealt.mapInArrow(_compare(similarity, nearest), "a long, b long")
 
 
-def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str) -> DataFrame:
+def _mixed(rows: DataFrame) -> DataFrame:
+    """Rows of buckets that hold several components, with the bucket's `rows`, `main` component and rows of `others`."""
+    parts = rows.groupBy("key", "component").agg(F.count("*").alias("n"))
+    buckets = parts.groupBy("key").agg(F.sum("n").alias("rows"), F.max(F.struct("n", "component")).alias("most"))
+    buckets = buckets.select("key", "rows", F.col("most.component").alias("main"), (F.col("rows") - F.col("most.n")).alias("others"))
+    return rows.join(buckets.where("others > 0"), "key")
+
+
+def _dealt(rows: DataFrame, bucket: int) -> DataFrame:
+    """Rows of mixed buckets in cells of at most about twice `bucket` rows, where all pairs of different components meet.
+
+    Each row belongs to one block of its bucket. The rows outside of the largest component also visit all
+    blocks, in as many groups as keep a cell small.
+    """
+    blocks, visits = F.ceil(F.col("rows") / bucket), F.ceil(F.col("others") / bucket)
+    block, visit = F.pmod(F.xxhash64("id"), blocks), F.pmod(F.xxhash64("id", F.lit(1)), visits)
+    none = F.lit(0).cast("long")
+    belongs = F.transform(F.sequence(none, visits - 1), lambda v: F.xxhash64("key", block, v))
+    visiting = F.transform(F.sequence(none, blocks - 1), lambda b: F.xxhash64("key", b, visit))
+    cells = (
+        F.when(F.col("rows") <= bucket, F.array("key"))
+        .when(F.col("component") == F.col("main"), belongs)
+        .otherwise(F.array_union(belongs, visiting))
+    )
+    return rows.withColumn("cell", F.explode(cells))
+
+
+def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str, part: int = PART, bucket: int = BUCKET) -> DataFrame:
     """(`number`, `id`, `n_shingles`, `component_id`, `kept`) of numbered rows; inside, rows go by their number."""
     similarity = percent / 100
     field = F.col("row").getField
@@ -185,10 +221,11 @@ def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str) -> Dat
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("owner"))
     owners = signed.join(classes, same).where("id = owner").select("id", "n_shingles", "keys", "finer", "sketch")
     met = (
-        owners.select("id", F.posexplode("keys").alias("slot", "key")).repartition("key").sortWithinPartitions("key")
-        .mapInArrow(_met, "id long, slot int, key long")
+        owners.select("id", F.posexplode("keys").alias("slot", "key")).repartition("key")
+        .sortWithinPartitions("key", F.xxhash64("key", "id")).mapInArrow(_met(part), "id long, slot int, key long, part long")
     )
-    rows = staged(met.join(owners, "id").withColumn("component", F.col("id")), "near-buckets")
+    rows = met.join(owners, "id").withColumn("component", F.col("id")).withColumn("cell", F.xxhash64("key", "part"))
+    rows = staged(rows.drop("part"), "near-buckets")
     bodies = staged(texts.drop("doc").join(rows.select("id").distinct(), "id"), "near-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -196,18 +233,15 @@ def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str) -> Dat
         both = with_a.join(bodies.select(F.col("id").alias("b"), F.col("body").alias("body_b")), "b")
         return staged(both.mapInArrow(_confirm(percent), "a long, b long"), "near-links")
 
-    columns = ["key", "slot", "id", "component", "n_shingles", "keys", "sketch"]
-    links = confirmed(_bucketed(rows.select(*columns), similarity, nearest=True))
+    links = confirmed(_compared(rows, similarity, nearest=True))
     joined = connected_components(links)
-    rows = rows.drop("component").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    spread = rows.groupBy("key").agg(F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"))
-    rows = staged(rows.join(spread.where("low < high"), "key").drop("sketch"), "near-open")
+    rows = rows.drop("component", "cell", "sketch").join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rows = staged(_mixed(rows), "near-open")
+    finer = rows.where(F.col("others") > bucket).drop("rows", "main", "others").withColumn("more", F.explode("finer"))
+    finer = finer.withColumn("key", F.xxhash64("key", "more")).withColumn("slot", F.lit(-1)).drop("more")
+    cells = _dealt(rows.where(F.col("others") <= bucket).unionByName(_mixed(finer)), bucket)
     fine = bodies.join(rows.select("id").distinct(), "id").select("id", "body").mapInArrow(_sketch_finely, "id long, sketch binary")
-    rows = rows.join(fine, "id")
-    finer = rows.where(F.col("rows") > BUCKET).withColumn("more", F.explode("finer"))
-    finer = finer.withColumn("key", F.xxhash64("key", "more")).withColumn("slot", F.lit(-1))
-    rows = rows.where(F.col("rows") <= BUCKET).select(*columns).union(finer.select(*columns))
-    links = links.union(confirmed(_bucketed(rows, similarity, nearest=False)))
+    links = links.union(confirmed(_compared(cells.join(fine, "id"), similarity, nearest=False)))
     joined = connected_components(links).withColumnRenamed("id", "owner")
     found = signed.select("id", "doc", *same).join(classes, same, "left").join(joined, "owner", "left")
     found = staged(found.select("id", "doc", "n_shingles", F.coalesce("component", "owner", "id").alias("component")), "near-found")
@@ -218,14 +252,17 @@ def _grouped(stored: DataFrame, percent: int, id_col: str, text_col: str) -> Dat
     )
 
 
-def near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_copies(
+    docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text", part: int = PART, bucket: int = BUCKET
+) -> DataFrame:
     """(`id`, `n_shingles`, `component_id`, `kept`) for every row.
 
     Two rows are linked when they share at least `percent` of their joint shingles. A component's id is
     its smallest document id, and one row with that id is kept. A text without words has no shingles and
     no links. A null id counts as -1; rows that repeat an id are documents of their own.
+    Tasks compare `part` rows at a time at first, then about `bucket` rows.
     """
-    return _grouped(numbered(docs, "near-rows"), percent, id_col, text_col).drop("number")
+    return _grouped(numbered(docs, "near-rows"), percent, id_col, text_col, part, bucket).drop("number")
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

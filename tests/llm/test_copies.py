@@ -58,7 +58,10 @@ def test_exact_copies(spark, texts, keep, best):
         assert digest == hashlib.sha256((texts[i] or "").encode()).hexdigest()
 
 
-def test_near_copies(spark, texts):
+@pytest.mark.parametrize("sizes", [{}, {"part": 3, "bucket": 5}])
+def test_near_copies(spark, texts, sizes):
+    """Against all pairs. With small sizes, groups are dealt in parts and compared in blocks."""
+    texts = texts + [" ".join([*prose(7, 80).split(" ")[:-1], f"end{k}"]) for k in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sets = []
     for text in texts:
@@ -70,7 +73,7 @@ def test_near_copies(spark, texts):
             if x and 100 * len(x & y) >= 85 * len(x | y):
                 low, high = sorted((owner[i], owner[j]))
                 owner = [low if o == high else o for o in owner]
-    found = near_copies(docs).collect()
+    found = near_copies(docs, **sizes).collect()
     assert {r["id"]: r["component_id"] for r in found} == dict(enumerate(owner))
     assert {r["id"]: r["n_shingles"] for r in found} == {i: len(s) for i, s in enumerate(sets)}
     assert drop_near_copies(docs).count() == len(set(owner))
