@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyshelf import fs
 from keyshelf.functions.keys import KEY
 from keyshelf.jobs.common import ARCHIVE, BATCHES, STORED, STORED_PATH, read_input, source_path, tablet_split_points, work_dir
-from keyshelf.operators.layout import create_empty_table, merge_into_table, write_new_table
+from keyshelf.operators.layout import compact_table, create_empty_table, merge_into_table, write_new_table
 from keyshelf.plans.copy import copy_table
 from keyshelf.plans.loads import apply_loads, changes_after, undo_load
 from keyshelf.plans.resumable import copy_by_range
@@ -36,6 +36,20 @@ def apply_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path).select(KEY, "acct", "weight_kg", "updated", "field1", "carrier_ref", "note")
 
 
+def apply_batches_beside(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All incoming batches applied without rewriting key ranges, then only much changed ranges rewritten.
+
+    The batches come in two halves, so that later changes meet earlier ones.
+    """
+    path = _stored_table(spark, tables_dir, "upsert-beside")
+    batches = read_input(spark, tables_dir, BATCHES)
+    middle = batches.agg(F.percentile_approx("batch_id", 0.5)).first()[0] or 0
+    upsert_batches(spark, batches.where(F.col("batch_id") <= middle), path, beside=True)
+    upsert_batches(spark, batches.where(F.col("batch_id") > middle), path, beside=True)
+    compact_table(spark, path, share=0.2)
+    return read_table(spark, path).select(KEY, "acct", "weight_kg", "updated", "field1", "carrier_ref", "note")
+
+
 def newest_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incoming versions merged into the stored table, the newest update time winning per key."""
     path = _stored_table(spark, tables_dir, "upsert-newest")

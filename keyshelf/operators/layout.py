@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from keyshelf.functions.keys import KEY, check_split_points, range_id_of
 from keyshelf.functions.schema import conform, merge_schemas
 from keyshelf.operators.sizing import write_partitions
 from keyshelf.sources.table import (
+    GONE_COL,
     RANGE_COL,
     Layout,
     Version,
@@ -30,9 +32,11 @@ from keyshelf.sources.table import (
     commit,
     commit_load,
     load_folder,
+    read_changes,
     read_ranges,
     read_table,
     read_version,
+    settled_version,
     table_exists,
 )
 
@@ -194,6 +198,7 @@ def merge_into_table(
     remove: str | None = None,
     applies: Sequence[str] = (),
     base: Version | None = None,
+    beside: bool = False,
 ) -> Version:
     """Load documents into an existing table; an incoming key replaces the stored document.
 
@@ -209,6 +214,9 @@ def merge_into_table(
     series of loads can be rerun after a stop.
     ``base`` is the version that ``incoming`` was derived from; a range it touches
     that was written since then is a conflict.
+    ``beside`` is for few changes to large ranges: it leaves the ranges as they are and keeps the incoming
+    documents beside them, together with earlier such changes.  The cost then follows the number of changes,
+    and readers put both together until :func:`compact_table` rewrites the range.  Not with ``prefer``.
 
     Only ranges that incoming keys touch are read and rewritten; the split
     points stay as they are; new fields join the recorded schema (documents in
@@ -217,6 +225,8 @@ def merge_into_table(
     incoming copy, so the replace costs no join.  Readers see the table before
     or after the whole merge, which becomes a new version of it.
     """
+    if beside and prefer is not None:
+        raise ValueError("changes kept beside ranges cannot be compared with stored documents")
     base = base or read_version(spark, path)
     names = list(applies)
     if names and set(names) <= set(base.applied):
@@ -225,9 +235,9 @@ def merge_into_table(
     key = layout.key
     _check_key(incoming, key)
     gone = F.coalesce(F.col(remove), F.lit(False)) if remove else F.lit(False)
-    incoming = incoming.withColumn("_gone", gone).drop(*([remove] if remove else []))
-    schema = merge_schemas(layout.schema, incoming.drop("_gone").schema)
-    inc = with_range_id(conform(incoming, schema, keep=("_gone",)), layout.split_points, key)
+    incoming = incoming.withColumn(GONE_COL, gone).drop(*([remove] if remove else []))
+    schema = merge_schemas(layout.schema, incoming.drop(GONE_COL).schema)
+    inc = with_range_id(conform(incoming, schema, keep=(GONE_COL,)), layout.split_points, key)
     # Materialise the incoming rows once: the set of touched ranges and the
     # merge itself both read them, and they may be costly to recompute.
     if not materialized:
@@ -236,10 +246,10 @@ def merge_into_table(
     new_layout = Layout(schema=schema, split_points=layout.split_points, key=key)
     if not touched:
         return base if schema == layout.schema and not names else commit_load(spark, path, base, new_layout, "", [], [], names)
-    stored = read_ranges(spark, path, base).where(F.col(RANGE_COL).isin(touched))
-    stored = conform(stored, schema, keep=(RANGE_COL,))
-    both = stored.select(*schema.fieldNames(), RANGE_COL, F.lit(False).alias("_gone"), F.lit(0).alias("_src")).unionByName(
-        inc.select(*schema.fieldNames(), RANGE_COL, "_gone", F.lit(1).alias("_src"))
+    stored = read_changes(spark, path, base) if beside else read_ranges(spark, path, base).withColumn(GONE_COL, F.lit(False))
+    stored = conform(stored.where(F.col(RANGE_COL).isin(touched)), schema, keep=(RANGE_COL, GONE_COL))
+    both = stored.withColumn("_src", F.lit(0)).unionByName(
+        inc.select(*schema.fieldNames(), RANGE_COL, GONE_COL, F.lit(1).alias("_src"))
     )
     # The window below sorts by (range_id, key, _src), which is also write order.
     laid = arrange(both, key, partitions, sort=False)
@@ -258,24 +268,44 @@ def merge_into_table(
             .when(n_inc > 1, F.raise_error(F.concat(F.lit("repeated incoming key: "), F.col(key))))
             .otherwise(F.col("_rank")),
         )
-    laid = laid.where((F.col("_rank") == 1) & ~F.col("_gone")).drop("_rank", "_src", "_gone")
+    laid = laid.where(F.col("_rank") == 1).drop("_rank", "_src")
+    if not beside:
+        laid = laid.where(~F.col(GONE_COL)).drop(GONE_COL)
     laid = laid.sortWithinPartitions(RANGE_COL, key)
     load = write_load(spark, laid, path)
     try:
         written = table_folder_ranges(spark, load_folder(path, load))
-        return commit_load(spark, path, base, new_layout, load, written, touched, names)
+        return commit_load(spark, path, base, new_layout, load, written, touched, names, beside)
     except WriteConflictError:
         fs.delete_tree(spark, load_folder(path, load))
         raise
 
 
+def compact_table(spark: SparkSession, path: str, share: float = 0.0) -> Version:
+    """Rewrite the ranges whose changes, kept beside them, exceed a ``share`` of their documents.
+
+    Documents stay the same.  Counting reads no column, and other ranges are not rewritten.
+    """
+    state = read_version(spark, path)
+    if not state.changes:
+        return state
+    changes = read_changes(spark, path, state)
+    changed = changes.groupBy(RANGE_COL).agg(F.count("*").alias("changed"))
+    held = read_ranges(spark, path, replace(state, changes={})).where(F.col(RANGE_COL).isin(sorted(state.changes)))
+    sizes = changed.join(held.groupBy(RANGE_COL).agg(F.count("*").alias("held")), RANGE_COL, "left")
+    due = [r[0] for r in sizes.where(F.col("changed") > share * F.coalesce("held", F.lit(0))).collect()]
+    folded = changes.where(F.col(RANGE_COL).isin(due)).drop(RANGE_COL).withColumnRenamed(GONE_COL, "_removed")
+    return merge_into_table(spark, folded, path, remove="_removed", materialized=True, base=state)
+
+
 def written_positions(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a table with ``pos``, their 1-based position as written.
 
     Order is range by number, then files by the number in their name, then rows inside each file.
     Per-file offsets come from a one-row-per-file aggregate joined back on
-    the file name.
+    the file name.  Changes kept beside ranges have no position, so they must be folded in first.
     """
+    settled_version(spark, path)
     df = read_table(spark, path, with_range=True).select(
         "*",
         F.col("_metadata.file_name").alias("_file"),

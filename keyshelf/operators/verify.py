@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyshelf.functions.keys import range_id_of
-from keyshelf.sources.table import RANGE_COL, read_layout, read_table
+from keyshelf.sources.table import RANGE_COL, read_layout, read_table, settled_version
 
 
 def recovered_split_points(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +28,7 @@ def layout_report(spark: SparkSession, path: str) -> DataFrame:
     single task can hold) and then across the files of a range (a window over
     one row per file), so no range is funnelled through one task.
     """
-    layout = read_layout(spark, path)
+    layout = settled_version(spark, path).layout
     key = layout.key
     points = layout.split_points
     rows = read_table(spark, path, with_range=True).select(

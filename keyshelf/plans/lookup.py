@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyshelf import fs
 from keyshelf.functions.schema import qcol
-from keyshelf.sources.table import LOAD_COL, read_ranges, read_version
+from keyshelf.sources.table import LOAD_COL, read_ranges, read_version, settled_version
 
 BITS = 32_768  # of one bitmap, as Spark's bitmap functions have it
 BITS_EACH, HASHES = 10, 4
@@ -39,7 +39,7 @@ def _bits(value: Column) -> Column:
 
 def index_values(spark: SparkSession, table: str, field: str) -> None:
     """Write the filters of all current files for a string field, beside those of earlier versions."""
-    state = read_version(spark, table)
+    state = settled_version(spark, table)
     rows = read_ranges(spark, table, state)
     # Spark spells the start of a path in more than one way, so files go by their place in the table.
     file = F.substring_index("_metadata.file_path", f"/{LOAD_COL}=", -1)
@@ -54,7 +54,7 @@ def index_values(spark: SparkSession, table: str, field: str) -> None:
 
 def files_with(spark: SparkSession, table: str, field: str, wanted: DataFrame) -> list[str]:
     """The files that may hold one of the wanted values, given in the column ``value``."""
-    current = read_ranges(spark, table, read_version(spark, table)).inputFiles()
+    current = read_ranges(spark, table, settled_version(spark, table)).inputFiles()
     filters = _newest_index(spark, table, field)
     bitmaps = filters.agg(F.max("bitmaps")).first()[0] or 1
     asked = wanted.select(F.pmod(F.xxhash64("value"), F.lit(bitmaps)).alias("bitmap"), _bits(F.col("value")).alias("asked"))

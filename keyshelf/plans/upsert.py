@@ -23,12 +23,13 @@ def last_write_per_key(batches: DataFrame, order=("batch_id", "batch_pos"), drop
     return latest.select(KEY, *[F.col(f"_d.{c}").alias(c) for c in payload])
 
 
-def upsert_batches(spark: SparkSession, batches: DataFrame, table: str) -> None:
+def upsert_batches(spark: SparkSession, batches: DataFrame, table: str, beside: bool = False) -> None:
     """Apply batches in load order, last write winning, into an existing table.
 
-    Idempotent: applying the same batches again leaves the table unchanged.
+    Idempotent: applying the same batches again leaves the table unchanged. With ``beside`` the changes
+    are kept beside the key ranges, which suits small batches.
     """
-    merge_into_table(spark, last_write_per_key(batches), table)
+    merge_into_table(spark, last_write_per_key(batches), table, beside=beside)
 
 
 def newest_batch_version_per_key(batches: DataFrame, time_col: str = "updated") -> DataFrame:

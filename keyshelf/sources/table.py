@@ -18,6 +18,9 @@ earlier versions stay readable until the table's owner deletes the folders that
 :func:`unused_folders` lists.  Two writers can work at once.  The second to finish
 keeps both results when they wrote different ranges, else it fails.  This needs a
 file system on which a file cannot be renamed onto another one, such as HDFS.
+
+Few changes to a large range can be kept beside it, in a load of their own that has the column ``_gone`` for
+removed documents.  Readers put the two together by key, until the range is written again.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from keyshelf import fs
 from keyshelf.functions.keys import KEY, check_split_points, key_predicate, range_bounds_for
@@ -36,6 +39,7 @@ VERSIONS_DIR = "_versions"
 EMPTY_DIR = "_empty"
 RANGE_COL = "range_id"
 LOAD_COL = "_load"
+GONE_COL = "_gone"
 
 
 class TableMissingError(FileNotFoundError):
@@ -63,6 +67,7 @@ class Version:
 
     ``ranges`` gives the load that holds each range; ``whole`` the loads of which no range was replaced.
     ``applied`` lists the names of the loads that went into this state.
+    ``changes`` gives the load that holds the changes kept beside a range.
     """
 
     number: int
@@ -70,15 +75,19 @@ class Version:
     ranges: dict[int, str] = field(default_factory=dict)
     whole: list[str] = field(default_factory=list)
     applied: list[str] = field(default_factory=list)
+    changes: dict[int, str] = field(default_factory=dict)
 
     def to_json(self) -> str:
-        by_load: dict[str, list[int]] = {}
-        for n, load in sorted(self.ranges.items()):
-            by_load.setdefault(load, []).append(n)
+        def by_load(places: dict[int, str]) -> dict[str, list[int]]:
+            found: dict[str, list[int]] = {}
+            for n, load in sorted(places.items()):
+                found.setdefault(load, []).append(n)
+            return found
+
         return json.dumps(
             {
                 "key": self.layout.key, "schema": json.loads(self.layout.schema.json()), "split_points": self.layout.split_points,
-                "ranges": by_load, "whole": self.whole, "applied": self.applied,
+                "ranges": by_load(self.ranges), "whole": self.whole, "applied": self.applied, "changes": by_load(self.changes),
             },
             ensure_ascii=False, indent=1,
         )
@@ -87,15 +96,21 @@ class Version:
     def from_json(number: int, text: str) -> "Version":
         raw = json.loads(text)
         layout = Layout(StructType.fromJson(raw["schema"]), check_split_points(raw["split_points"]), raw["key"])
-        ranges = {n: load for load, held in raw["ranges"].items() for n in held}
-        return Version(number, layout, ranges, raw["whole"], raw["applied"])
-
-    def with_load(self, layout: Layout, load: str, written: list[int], replaced: list[int], names: list[str]) -> "Version":
-        """The next state, in which a load's ranges take the place of ``replaced`` ones."""
+        ranges, changes = ({n: load for load, held in raw.get(part, {}).items() for n in held} for part in ("ranges", "changes"))
+        return Version(number, layout, ranges, raw["whole"], raw["applied"], changes)
+
+    def with_load(
+        self, layout: Layout, load: str, written: list[int], replaced: list[int], names: list[str], beside: bool = False
+    ) -> "Version":
+        """The next state, in which a load's ranges take the place of ``replaced`` ones, or lie beside them as changes."""
+        if beside:
+            changes = self.changes | dict.fromkeys(written, load)
+            return Version(self.number + 1, layout, self.ranges, self.whole, self.applied + names, changes)
+        changes = {n: other for n, other in self.changes.items() if n not in set(replaced)}
         kept = {n: other for n, other in self.ranges.items() if n not in set(replaced)}
         hit = {self.ranges[n] for n in replaced if n in self.ranges}
         whole = [other for other in self.whole if other not in hit] + ([load] if written else [])
-        return Version(self.number + 1, layout, kept | dict.fromkeys(written, load), whole, self.applied + names)
+        return Version(self.number + 1, layout, kept | dict.fromkeys(written, load), whole, self.applied + names, changes)
 
 
 def load_folder(path: str, load: str) -> str:
@@ -130,7 +145,7 @@ def commit(spark: SparkSession, path: str, version: Version) -> bool:
 
 def commit_load(
     spark: SparkSession, path: str, base: Version, layout: Layout, load: str, written: list[int], replaced: list[int],
-    names: list[str],
+    names: list[str], beside: bool = False,
 ) -> Version:
     """Commit a load that was worked out from ``base``, and record it as applied under ``names``.
 
@@ -139,11 +154,14 @@ def commit_load(
     """
     newest = base
     while True:
-        following = newest.with_load(layout, load, written, replaced, names)
+        following = newest.with_load(layout, load, written, replaced, names, beside)
         if commit(spark, path, following):
             return following
         newest = read_version(spark, path)
-        touched = [n for n in replaced if newest.ranges.get(n) != base.ranges.get(n)]
+        touched = [
+            n for n in replaced
+            if newest.ranges.get(n) != base.ranges.get(n) or newest.changes.get(n) != base.changes.get(n)
+        ]
         if touched or newest.layout != base.layout or set(names) & set(newest.applied):
             raise WriteConflictError(f"another write changed {path} (ranges {touched[:5]}); run this one again")
 
@@ -165,7 +183,8 @@ def unused_folders(spark: SparkSession, path: str, keep: int = 1) -> list[str]:
     """
     found = versions(spark, path)
     kept = found[-max(1, keep):]
-    needed = {load for n in kept for load in read_version(spark, path, n).ranges.values()}
+    states = [read_version(spark, path, n) for n in kept]
+    needed = {load for state in states for load in (*state.ranges.values(), *state.changes.values())}
     loads = [n for n in fs.list_names(spark, path) if n.startswith(LOAD_COL + "=") and n.split("=", 1)[1] not in needed]
     return [_version_file(path, n) for n in found if n not in kept] + [fs.join(path, n) for n in loads]
 
@@ -178,14 +197,44 @@ def read_layout(spark: SparkSession, path: str) -> Layout:
     return read_version(spark, path).layout
 
 
+def settled_version(spark: SparkSession, path: str) -> Version:
+    """The newest version, for work on single files; fails while changes are kept beside ranges."""
+    state = read_version(spark, path)
+    if state.changes:
+        raise ValueError(f"{path} has changes beside its ranges; fold them in with compact_table first")
+    return state
+
+
+def _read_folders(spark: SparkSession, path: str, version: Version, folders: set[str], *more: StructField) -> DataFrame:
+    schema = StructType(
+        [*version.layout.schema.fields, *more, StructField(LOAD_COL, StringType()), StructField(RANGE_COL, IntegerType(), False)]
+    )
+    reader = spark.read.schema(schema).option("basePath", path).option("mergeSchema", "false")
+    return reader.parquet(*sorted(folders or {fs.join(path, EMPTY_DIR)})).drop(LOAD_COL)
+
+
+def read_changes(spark: SparkSession, path: str, version: Version) -> DataFrame:
+    """The changes kept beside ranges: one row per changed key, with ``_gone`` and ``range_id``."""
+    folders = {fs.join(load_folder(path, load), f"{RANGE_COL}={n}") for n, load in version.changes.items()}
+    return _read_folders(spark, path, version, folders, StructField(GONE_COL, BooleanType()))
+
+
 def read_ranges(spark: SparkSession, path: str, version: Version) -> DataFrame:
-    """All documents of a version, with their ``range_id``."""
+    """All documents of a version, with their ``range_id``.
+
+    Changes kept beside ranges follow the other documents.  Only ranges that have some are joined with them.
+    """
     whole = set(version.whole)
     folders = {load_folder(path, load) for load in version.ranges.values() if load in whole}
     folders |= {fs.join(load_folder(path, load), f"{RANGE_COL}={n}") for n, load in version.ranges.items() if load not in whole}
-    schema = StructType([*version.layout.schema.fields, StructField(LOAD_COL, StringType()), StructField(RANGE_COL, IntegerType(), False)])
-    reader = spark.read.schema(schema).option("basePath", path).option("mergeSchema", "false")
-    return reader.parquet(*sorted(folders or {fs.join(path, EMPTY_DIR)})).drop(LOAD_COL)
+    stored = _read_folders(spark, path, version, folders)
+    if not version.changes:
+        return stored
+    changes = read_changes(spark, path, version)
+    changed = F.col(RANGE_COL).isin(sorted(version.changes))
+    valid = stored.where(changed).join(changes.select(RANGE_COL, version.layout.key), [RANGE_COL, version.layout.key], "left_anti")
+    added = changes.where(~F.col(GONE_COL)).drop(GONE_COL)
+    return stored.where(~changed).unionByName(valid).unionByName(added)
 
 
 def read_table(

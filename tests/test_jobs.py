@@ -58,6 +58,7 @@ WITH_SQL = [
     (blocks.split_into_files, blocks.SPLIT_INTO_FILES_SQL),
     (blocks.sorted_by_field1, blocks.SORTED_BY_FIELD1_SQL),
     (orders.build_order_table, orders.BUILD_ORDER_TABLE_SQL),
+    (merging.apply_batches_beside, merging.APPLY_BATCHES_SQL),
     (merging.log_loads, merging.LOG_LOADS_SQL),
     (merging.undo_faulty_load, merging.UNDO_FAULTY_LOAD_SQL),
 ]
@@ -75,9 +76,10 @@ def test_job_matches_sql(spark, tables, job, sql):
         (exporting.round_trip, exporting.ROUND_TRIP_SQL),
         (exporting.export_all, exporting.EXPORT_ALL_SQL),
         (merging.apply_batches, merging.APPLY_BATCHES_SQL),
+        (merging.apply_batches_beside, merging.APPLY_BATCHES_SQL),
         (ranges.stored_vs_archive, ranges.TABLE_DIFF_SQL),
     ],
-    ids=["copy", "round_trip", "export", "upsert", "diff"],
+    ids=["copy", "round_trip", "export", "upsert", "upsert_beside", "diff"],
 )
 def test_job_on_odd_tables(spark, odd_tables, job, sql):
     oracle.assert_same(job(spark, odd_tables), oracle.duck(odd_tables), sql)

@@ -4,7 +4,8 @@ import pytest
 
 from keyshelf import fs
 from keyshelf.operators import layout
-from keyshelf.operators.layout import merge_into_table, write_new_table
+from keyshelf.operators.layout import compact_table, merge_into_table, write_new_table
+from keyshelf.operators.verify import layout_report
 from keyshelf.plans.copy import copy_table
 from keyshelf.sources.table import (
     TableMissingError,
@@ -122,3 +123,42 @@ def test_a_copy_keeps_the_ranges_it_overlaps(spark, scratch):
     copy_table(spark, src, fs.join(scratch, "some"), start_key="k029", end_key="k015")
     assert read_layout(spark, fs.join(scratch, "some")).split_points == ["k020"]
     assert sorted(stored(spark, fs.join(scratch, "some"))) == [f"k{n:03d}" for n in range(15, 30)]
+
+
+def test_small_changes_lie_beside_their_ranges(spark, table):
+    before = read_version(spark, table)
+    merge_into_table(spark, docs(spark, {"b": 2, "c": 2}), table, beside=True)
+    gone = docs(spark, {"a": 0, "c": 0}).selectExpr("_id", "_id = 'a' as gone", "5 as v")
+    merge_into_table(spark, gone, table, remove="gone", beside=True)
+    state = read_version(spark, table)
+    assert state.ranges == before.ranges and list(state.changes) == [0]
+    assert stored(spark, table) == {"b": 2, "c": 5, "n": 1, "x": 1}
+    assert stored(spark, table, start_key="b", end_key="b") == {"b": 2}
+    assert stored(spark, table, version=1) == {"a": 1, "b": 1, "n": 1, "x": 1}
+    # A removed document can come back, and a merge that rewrites the range takes its changes in.
+    merge_into_table(spark, docs(spark, {"a": 7}), table, beside=True)
+    merge_into_table(spark, docs(spark, {"d": 8}), table)
+    assert stored(spark, table) == {"a": 7, "b": 2, "c": 5, "d": 8, "n": 1, "x": 1}
+    assert read_version(spark, table).changes == {}
+
+
+def test_compaction_rewrites_much_changed_ranges(spark, table):
+    merge_into_table(spark, docs(spark, {"a": 2, "b": 2, "x": 2}), table, beside=True)
+    expected = {"a": 2, "b": 2, "n": 1, "x": 2}
+    with pytest.raises(ValueError, match="compact_table"):
+        layout_report(spark, table)
+    compact_table(spark, table, share=0.5)
+    assert list(read_version(spark, table).changes) == [1] and stored(spark, table) == expected
+    compact_table(spark, table)
+    assert read_version(spark, table).changes == {} and stored(spark, table) == expected
+    assert all(r["sorted"] and r["in_bounds"] for r in layout_report(spark, table).collect())
+    assert compact_table(spark, table).number == read_version(spark, table).number
+
+
+def test_small_changes_conflict_with_a_rewrite_of_their_range(spark, table):
+    base = read_version(spark, table)
+    merge_into_table(spark, docs(spark, {"b": 2}), table, beside=True)
+    with pytest.raises(WriteConflictError):
+        merge_into_table(spark, docs(spark, {"a": 3}), table, base=base)
+    merge_into_table(spark, docs(spark, {"x": 3}), table, base=base, beside=True)
+    assert stored(spark, table) == {"a": 1, "b": 2, "n": 1, "x": 3}
