@@ -5,23 +5,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyshelf.functions.keys import KEY
+from keyshelf.functions.keys import KEY, range_id_of
+from keyshelf.functions.tagged_json import encode_columns
 from keyshelf.operators.layout import merge_into_table, write_new_table
-from keyshelf.sources.table import read_table
+from keyshelf.sources.table import RANGE_COL, read_layout, read_table
 
 ADDED, DELETED, REPLACED, UNCHANGED = "added", "deleted", "replaced", "unchanged"
+PARTS = 64  # of each key range, compared by checksums
+
+
+def with_part(docs: DataFrame, split_points: list[str]) -> DataFrame:
+    """Documents with their key range and, by a hash of the key, their ``part`` of it."""
+    place = F.coalesce(range_id_of(F.col(KEY), split_points), F.lit(0))
+    return docs.withColumns({RANGE_COL: place, "part": F.pmod(F.xxhash64(KEY), F.lit(PARTS))})
+
+
+def differing_parts(new: DataFrame, old: DataFrame, fields: list[str]) -> DataFrame:
+    """The (``range_id``, ``part``) in which two sides differ, by counts and 128-bit checksums of whole documents.
+
+    Sums are made where the documents are read, so only one row per part is shuffled.
+    """
+
+    def digests(docs: DataFrame, side: str) -> DataFrame:
+        rows = docs.select(RANGE_COL, "part", encode_columns(docs, [KEY, *fields]).alias("text"))
+        sums = [F.sum(F.xxhash64(F.lit(seed), "text").cast("decimal(20,0)")) for seed in (1, 2)]
+        return rows.groupBy(RANGE_COL, "part").agg(F.struct(F.count("*"), *sums).alias(side))
+
+    both = digests(new, "new").join(digests(old, "old"), [RANGE_COL, "part"], "full")
+    return both.where(~F.col("new").eqNullSafe(F.col("old"))).select(RANGE_COL, "part")
 
 
 def sync_table(spark: SparkSession, source: DataFrame, replica: str) -> DataFrame:
     """Make a replica equal to ``source``; returns (``_id``, ``action``) for every key of either side.
 
-    ``source`` has the replica's fields. One join on the key finds what differs, and only key ranges
-    that hold a difference are rewritten. Null equals null and NaN equals NaN; a null struct differs
-    from a struct of nulls.
+    ``source`` has the replica's fields. Checksums find the parts of key ranges that differ. Only their
+    documents are joined on the key, and only key ranges that hold a difference are rewritten. Null
+    equals null and NaN equals NaN; a null struct differs from a struct of nulls.
     """
     fields = [c for c in source.columns if c != KEY]
-    new = source.select(KEY, F.struct(*fields).alias("new"))
-    old = read_table(spark, replica).select(KEY, F.struct(*fields).alias("old"))
+    points = read_layout(spark, replica).split_points
+    ours, theirs = with_part(source, points), with_part(read_table(spark, replica), points)
+    differing = differing_parts(ours, theirs, fields).checkpoint(eager=True)
+    new = ours.join(differing, [RANGE_COL, "part"], "left_semi").select(KEY, F.struct(*fields).alias("new"))
+    old = theirs.join(differing, [RANGE_COL, "part"], "left_semi").select(KEY, F.struct(*fields).alias("old"))
+    equal = theirs.join(differing, [RANGE_COL, "part"], "left_anti").select(KEY, F.lit(UNCHANGED).alias("action"))
     action = (
         F.when(F.col("old").isNull(), ADDED).when(F.col("new").isNull(), DELETED)
         .when(F.col("new").eqNullSafe(F.col("old")), UNCHANGED).otherwise(REPLACED)
@@ -33,7 +60,7 @@ def sync_table(spark: SparkSession, source: DataFrame, replica: str) -> DataFram
     changes = compared.where(F.col("action") != UNCHANGED)
     changes = changes.select(KEY, "new.*", (F.col("action") == DELETED).alias("_deleted"))
     merge_into_table(spark, changes, replica, remove="_deleted", materialized=True)
-    return compared.select(KEY, "action")
+    return compared.select(KEY, "action").unionByName(equal)
 
 
 def move_documents(spark: SparkSession, source: str, target: str, condition: Column, **added: Column) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from keyshelf.functions.keys import key_after_prefix
 from keyshelf.operators.layout import merge_into_table, write_new_table
 from keyshelf.operators.rank import keys_at_ranks
-from keyshelf.plans.upkeep import move_documents, standard_key, sync_table
+from keyshelf.plans.upkeep import differing_parts, move_documents, standard_key, sync_table, with_part
 from keyshelf.sources.table import read_layout, read_table
 from keyshelf.streaming.streams import upsert_stream
 
@@ -45,6 +45,19 @@ def test_sync_and_move(spark, tmp_path):
         assert content(spark, archive) == {"a": 1.0, "d": 4.0}
 
 
+def test_checksums_find_the_parts_that_differ(spark):
+    """Equal sides have none; one changed document has one, also where only the place of a null differs."""
+    rows = [(f"k{n:03d}", "x", None) for n in range(200)]
+    changed = [(k, None, "x") if k == "k150" else (k, a, b) for k, a, b in rows]
+    one, same, other = (
+        with_part(spark.createDataFrame(r, "_id string, a string, b string"), ["k100"]) for r in (rows, rows[::-1], changed)
+    )
+    assert differing_parts(one, same, ["a", "b"]).count() == 0
+    place = other.where("_id = 'k150'").select("range_id", "part").first()
+    assert differing_parts(one, other, ["a", "b"]).collect() == [place] and place["range_id"] == 1
+    assert differing_parts(one, one.where("_id <> 'k150'"), ["a", "b"]).collect() == [place]
+
+
 def test_late_version_does_not_replace_a_later_one(spark, tmp_path):
     table, landing = str(tmp_path / "t"), str(tmp_path / "in")
     write_new_table(spark, docs(spark, a=0.0, b=0.0), table, ["b"])
