@@ -213,13 +213,14 @@ def hard_negatives(
 
     def searched(queries: DataFrame, count: int) -> DataFrame:
         packed = queries.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(F.collect_list(F.struct("id", "label", "vector", "positives")).alias("anchors"))
-        sent = packed.join(_each_tree(names, blocks), "block")
-        return trees.join(sent, "tree").drop("tree", "block").mapInArrow(_search(count, percent), FOUND)
+        # Every tree gets every anchor, which compresses well and so looks small enough to be broadcast. It is not.
+        sent = packed.hint("merge").join(_each_tree(names, blocks), "block")
+        return trees.join(sent.hint("merge"), "tree").drop("tree", "block").mapInArrow(_search(count, percent), FOUND)
 
     none = F.lit(None).cast("array<struct<id:long,score:double>>").alias("positives")
     own = _ranked(searched(asked.select("*", none), positives), ["anchor"], positives)
     listed = own.groupBy(F.col("anchor").alias("id")).agg(F.collect_list(F.struct("id", "score")).alias("positives"))
-    others = searched(asked.join(staged(listed, "positives"), "id"), negatives)
+    others = searched(asked.hint("merge").join(staged(listed, "positives"), "id"), negatives)
     return _ranked(others, ["anchor", "positive", "positive_score"], negatives).select(
         F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank", F.col("id").alias("negative_id"),
         "positive_score", F.col("score").alias("negative_score"),

@@ -65,3 +65,14 @@ def test_negatives_equal_brute_force_on_odd_rows(spark):
     found = hard_negatives(frame, frame.where(frame.vec_id.isin(*anchors)))
     assert {tuple(r) for r in found.collect()} == brute_force(rows, anchors)
     assert hard_negatives(frame.limit(0), frame).count() == 0
+
+
+def test_anchors_are_not_broadcast(spark):
+    """Every tree gets every anchor, so a broadcast would grow with the square of the table."""
+    rng = np.random.default_rng(4)
+    rows = [(i, v, i % 3) for i, v in enumerate(grouped_vectors(rng, 300).tolist())]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = hard_negatives(frame, frame.where("vec_id % 10 = 0"))
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
