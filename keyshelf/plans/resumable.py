@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from keyshelf.functions.keys import KEY, check_split_points, range_id_of
-from keyshelf.operators.layout import create_empty_table, table_folder_ranges, write_load
+from keyshelf import fs
+from keyshelf.functions.keys import KEY
+from keyshelf.operators.layout import arrange, create_empty_table, table_folder_ranges, with_range_id, write_load
 from keyshelf.operators.sizing import TARGET_BYTES, input_bytes
+from keyshelf.session import new_work_dir
 from keyshelf.sources.table import RANGE_COL, commit_load, load_folder, read_source, read_version
 
 
@@ -24,40 +28,48 @@ def copy_by_range(
 ) -> None:
     """Copy ``src`` into a new table at ``sink``, ``ranges_per_job`` ranges per Spark job.
 
-    Each job reads only its key interval (pushed down to the scan), sizes its
-    write tasks from its row count and the source's bytes per row (so a range
-    holding a large share of the table is spread over many tasks), and adds its
-    ranges to the table in one step that also records them as copied.  A restart
-    skips recorded ranges, so every document ends up in the sink exactly once,
-    whatever the stops.
+    The source is read once, into a folder for each range that is still missing, so
+    the work does not grow with the number of ranges times the source.  Each job then
+    reads its own folders only, and a range holding a large share of the table is
+    spread over many tasks.  Jobs run side by side.  In key order, each adds its ranges
+    to the table in one step that also records them as copied.  A restart skips
+    recorded ranges, so every document ends up in the sink exactly once, whatever the
+    stops.
     """
-    points = check_split_points(split_points)
-    # One source DataFrame for every job, so its file listing is done once.
     source = read_source(spark, src)
-    create_empty_table(spark, sink, source.schema, points)
+    create_empty_table(spark, sink, source.schema, split_points)
     state = read_version(spark, sink)
     points = state.layout.split_points
-    # Bytes per document of the source, to size each job's write by its rows.
-    per_range = source.groupBy(range_id_of(F.col(KEY), points).alias(RANGE_COL)).count().collect()
-    rows = {r[RANGE_COL]: r["count"] for r in per_range}
-    bytes_per_row = input_bytes(source) / max(1, sum(rows.values()))
-    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
     todo = [r for r in range(len(points) + 1) if f"range {r}" not in state.applied]
-    for i in range(0, len(todo), max(1, ranges_per_job)):
-        group = todo[i : i + ranges_per_job]
-        lo_range, hi_range = group[0], group[-1]
-        start = None if lo_range == 0 else points[lo_range - 1]
-        stop = None if hi_range >= len(points) else points[hi_range]
-        docs = source if start is None else source.where(F.col(KEY) >= F.lit(start))
-        if stop is not None:
-            docs = docs.where(F.col(KEY) < F.lit(stop))
-        routed = docs.withColumn(RANGE_COL, range_id_of(F.col(KEY), points)).where(F.col(RANGE_COL).isin(group))
-        wanted = math.ceil(sum(rows.get(r, 0) for r in group) * bytes_per_row / TARGET_BYTES)
-        if wanted > default:
-            routed = routed.repartitionByRange(wanted, F.col(RANGE_COL), F.col(KEY))
-        else:
-            routed = routed.repartitionByRange(F.col(RANGE_COL), F.col(KEY))
-        laid = routed.sortWithinPartitions(RANGE_COL, KEY)
-        load = write_load(spark, laid, sink)
-        written = table_folder_ranges(spark, load_folder(sink, load))
-        state = commit_load(spark, sink, state, state.layout, load, written, group, [f"range {r}" for r in group])
+    if not todo:
+        return
+    size, total = input_bytes(source), source.count()
+    work = new_work_dir(spark, "copy-ranges")
+    dealt = fs.join(work, "ranges")
+    schema = StructType([*source.schema.fields, StructField(RANGE_COL, IntegerType())])
+
+    def copy(group: list[int]) -> tuple[str, list[int]]:
+        folders = [fs.join(dealt, f"{RANGE_COL}={r}") for r in group if r in rows]
+        if not folders:
+            return "", []
+        docs = spark.read.schema(schema).option("basePath", dealt).parquet(*folders)
+        tasks = math.ceil(sum(rows.get(r, 0) for r in group) * size / total / TARGET_BYTES)
+        docs = docs.repartitionByRange(tasks, RANGE_COL, KEY) if tasks > 1 else docs.coalesce(1)
+        load = write_load(spark, docs.sortWithinPartitions(RANGE_COL, KEY), sink)
+        return load, table_folder_ranges(spark, load_folder(sink, load))
+
+    pool = ThreadPoolExecutor(max(1, min(16, spark.sparkContext.defaultParallelism)))
+    try:
+        missing = with_range_id(source, points)
+        if len(todo) <= len(points):
+            missing = missing.where(F.col(RANGE_COL).isin(todo))
+        arrange(missing).write.partitionBy(RANGE_COL).parquet(dealt)
+        counts = spark.read.schema(schema).parquet(dealt).groupBy(RANGE_COL).count().collect()
+        rows = {r[RANGE_COL]: r["count"] for r in counts}
+        step = max(1, ranges_per_job)
+        groups = [todo[i : i + step] for i in range(0, len(todo), step)]
+        for group, (load, written) in zip(groups, pool.map(copy, groups)):
+            state = commit_load(spark, sink, state, state.layout, load, written, group, [f"range {r}" for r in group])
+    finally:
+        pool.shutdown(cancel_futures=True)
+        fs.delete_tree(spark, work)

@@ -10,6 +10,7 @@ from keyshelf.operators.layout import (
     written_positions,
 )
 from keyshelf.operators.verify import layout_report, recovered_split_points
+from keyshelf.plans import resumable
 from keyshelf.plans.export import export_json, export_randomized
 from keyshelf.plans.import_json import import_json
 from keyshelf.plans.resumable import copy_by_range
@@ -140,6 +141,26 @@ def test_copy_by_range_resumes(spark, scratch, monkeypatch):
     assert [r["_id"] for r in written_positions(spark, sink).orderBy("pos").collect()] == keys
 
 
+def test_copy_by_range_reads_its_source_once(spark, scratch, monkeypatch):
+    """Rows read for many ranges are no more than for one: a pass to count and a pass to deal them out."""
+    src, sink = fs.join(scratch, "src"), fs.join(scratch, "sink")
+    keys = [f"k{i:03d}" for i in range(60)]
+    docs(spark, keys).write.parquet(src)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(key):
+        read.add(1)
+        return key
+
+    seen = seen.asNondeterministic()
+    monkeypatch.setattr(resumable, "read_source", lambda spark, path: spark.read.parquet(path).withColumn("_id", seen("_id")))
+    copy_by_range(spark, src, sink, keys[1:40])
+    # The range shuffle reads its input twice, once for a sample.
+    assert len(keys) <= read.value <= 3 * len(keys)
+    assert [r["_id"] for r in written_positions(spark, sink).orderBy("pos").collect()] == keys
+
+
 def test_one_range_over_many_tasks_stays_in_key_order(spark, scratch, monkeypatch):
     from keyshelf.operators import sizing
 
