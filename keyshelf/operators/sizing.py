@@ -12,8 +12,9 @@ import math
 
 from pyspark.sql import DataFrame
 
-# Input bytes (compressed Parquet or raw text) per write task.
-TARGET_BYTES = 256 * 1024 * 1024
+# Input bytes (compressed Parquet or raw text) per write task.  Documents take up to thirty times
+# as much memory once they are decoded and sorted.
+TARGET_BYTES = 32 * 1024 * 1024
 
 
 def input_bytes(df: DataFrame) -> int:

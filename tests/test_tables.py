@@ -9,6 +9,7 @@ from keyshelf.operators.layout import (
     write_new_table,
     written_positions,
 )
+from keyshelf.operators.sizing import input_bytes, selected_partitions
 from keyshelf.operators.verify import layout_report, recovered_split_points
 from keyshelf.plans import resumable
 from keyshelf.plans.export import export_json, export_randomized
@@ -161,6 +162,14 @@ def test_copy_by_range_reads_its_source_once(spark, scratch, monkeypatch):
     assert [r["_id"] for r in written_positions(spark, sink).orderBy("pos").collect()] == keys
 
 
+def test_write_tasks_stay_small_for_large_inputs(spark, scratch):
+    """A sorted write holds many times its compressed input in memory, so no task gets more than 32 MB of it."""
+    path = fs.join(scratch, "large")
+    spark.range(2_000_000).selectExpr("uuid() as _id").coalesce(2).write.option("compression", "none").parquet(path)
+    source = spark.read.parquet(path)
+    assert input_bytes(source) / selected_partitions(source, source) <= 32 << 20
+
+
 def test_one_range_over_many_tasks_stays_in_key_order(spark, scratch, monkeypatch):
     from keyshelf.operators import sizing
 
