@@ -85,30 +85,32 @@ def _merge_arrivals(
 def upsert_stream(batches: DataFrame, table: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Merge arriving document versions into an existing table, last write winning.
 
-    Each micro-batch keeps the last version per key and merges it with
-    :func:`~keyshelf.operators.layout.merge_into_table`.  The load position
+    Arrived rows are reduced to the last version per key and merged with
+    :func:`~keyshelf.operators.layout.merge_into_table`: all available ones
+    together, or with ``available_now=False`` those of each micro-batch.  The load position
     applied last to each key is kept beside the documents, in the table's
     hidden ``_positions`` folder, so a version that arrives after a later one
-    is passed over.  A micro-batch that is replayed after a stop applies the
+    is passed over.  Rows that are merged again after a stop apply the
     same versions again, which changes nothing.
     """
     spark = batches.sparkSession
     positions = fs.join(table, "_positions")
     place = ("batch_id", "batch_pos")
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        newest = last_write_per_key(batch, drop=("loaded_at",))
+    def merge(arrived: DataFrame) -> None:
+        newest = last_write_per_key(arrived, drop=("loaded_at", "_epoch"))
         create_empty_table(spark, positions, newest.select(KEY, *place).schema, read_layout(spark, table).split_points)
         applied = read_table(spark, positions).select(KEY, F.struct(*place).alias("_applied"))
         later = F.col("_applied").isNull() | (F.struct(*place) >= F.col("_applied"))
-        newest = newest.join(applied, KEY, "left").where(later).drop("_applied").checkpoint(eager=True)
-        merge_into_table(spark, newest.drop(*place), table, materialized=True)
-        merge_into_table(spark, newest.select(KEY, *place), positions, materialized=True)
+        rows = StagedRows(spark)
+        try:
+            newest = rows(newest.join(applied, KEY, "left").where(later).drop("_applied"), "upsert-documents")
+            merge_into_table(spark, newest.drop(*place), table, materialized=True)
+            merge_into_table(spark, newest.select(KEY, *place), positions, materialized=True)
+        finally:
+            rows.remove()
 
-    writer = batches.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _merge_arrivals(batches, checkpoint, lambda batch: batch, merge, available_now)
 
 
 def import_stream(
