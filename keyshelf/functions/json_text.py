@@ -92,7 +92,9 @@ def line_verdict(text: Column, key_field: str = "_id") -> Column:
         out = [inspect_line(t, key_field) for t in lines]
         return pd.DataFrame(out, columns=["verdict", "key"])
 
-    return check(text)
+    # Spark copies a deterministic function into each filter and column that uses its result, and every
+    # copy parses all lines again in Python workers of its own.
+    return check.asNondeterministic()(text)
 
 
 # --------------------------------------------------------------------- schema census

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyshelf.jobs import landed
+from keyshelf.operators.lines import check_lines
 
 TAGS = {"$int": "int", "$long": "long", "$decimal": "decimal", "$date": "date", "$timestamp": "timestamp", "$binary": "binary"}
 
@@ -147,3 +148,11 @@ def test_duplicate_key_report(lines):
     for k in want:
         assert got[k][:4] == want[k][:4], k
         assert got[k][4].timestamp() == want[k][4].timestamp(), k
+
+
+@pytest.mark.parametrize("allow_case_clash", [False])
+def test_good_lines_are_parsed_once(spark, allow_case_clash):
+    lines = spark.createDataFrame([("f", 1, '{"_id":"a"}'), ("f", 2, "no object")], "path string, line_no long, text string")
+    good = check_lines(lines, allow_case_clash=allow_case_clash).where("verdict IS NULL")
+    assert good._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r["key"] for r in good.collect()] == ["a"]
