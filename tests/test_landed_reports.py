@@ -150,7 +150,7 @@ def test_duplicate_key_report(lines):
         assert got[k][4].timestamp() == want[k][4].timestamp(), k
 
 
-@pytest.mark.parametrize("allow_case_clash", [False])
+@pytest.mark.parametrize("allow_case_clash", [False, True])
 def test_good_lines_are_parsed_once(spark, allow_case_clash):
     lines = spark.createDataFrame([("f", 1, '{"_id":"a"}'), ("f", 2, "no object")], "path string, line_no long, text string")
     good = check_lines(lines, allow_case_clash=allow_case_clash).where("verdict IS NULL")
