@@ -64,10 +64,13 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def file_positions(lines: DataFrame) -> DataFrame:
-    """Add ``pos``: the 1-based position of each line when files are read in name order."""
+    """Add ``pos``: the 1-based position of each line when files are read in name order.
+
+    Every task gets the table of files, one row each, so the lines of a file never have to meet in one task.
+    """
     files = lines.groupBy("path").agg(F.max("line_no").alias("_n"))
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("path", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return lines.join(files, "path").withColumn(
+    return lines.join(F.broadcast(files), "path").withColumn(
         "pos", (F.col("_offset") + F.col("line_no")).cast("long")
     ).drop("_offset")

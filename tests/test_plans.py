@@ -66,3 +66,16 @@ def test_numbering_lines_leaves_the_join_to_spark(spark, tables):
         finally:
             spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert rows[0] == rows[1] and len(rows[0]) == raw.count()
+
+
+def test_positions_do_not_gather_the_lines_of_a_file(spark):
+    from keyshelf.sources.json_lines import file_positions
+
+    lines = spark.createDataFrame([("b", 1, "x"), ("a", 1, "y"), ("a", 2, "z")], "path string, line_no long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = file_positions(lines)
+        assert "BroadcastHashJoin" in plan_of(placed) and "SortMergeJoin" not in plan_of(placed)
+        assert sorted((r["pos"], r["text"]) for r in placed.collect()) == [(1, "y"), (2, "z"), (3, "x")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
