@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from keyshelf import fs
 from keyshelf.functions.keys import KEY, range_id_of
-from keyshelf.functions.tagged_json import encode_documents
+from keyshelf.functions.tagged_json import encode_columns, encode_documents
 from keyshelf.operators.keying import binary_sort_key
+from keyshelf.operators.line_files import FILE_COL, write_line_files
 from keyshelf.operators.rank import keys_at_ranks
+from keyshelf.operators.sizing import TARGET_BYTES, input_bytes
 from keyshelf.plans.copy import select_documents
 
 
@@ -52,7 +55,7 @@ def export_randomized(
     Lines are in ascending order of ``field`` (unsigned bytes, nulls first,
     ties by key) across files taken in name order and within each file, which
     breaks up key order without any random numbers.  One range shuffle does
-    both the spreading and the ordering.
+    both the spreading and the ordering, over several tasks for each file of a large table.
     """
     if num_splits is None or int(num_splits) < 1:
         raise ValueError("num_splits must be a positive integer")
@@ -60,8 +63,11 @@ def export_randomized(
     docs = select_documents(spark, src)
     keyed = binary_sort_key(docs, field, name="_sort")
     order = [F.col("_sort").asc_nulls_first(), F.col(KEY).asc_nulls_first()]
-    spread = keyed.repartitionByRange(2 * int(num_splits), *order).sortWithinPartitions(*order)
-    encode_documents(spread, docs.columns).write.mode("errorifexists").text(sink)
+    files = 2 * int(num_splits)
+    tasks = max(1, math.ceil(input_bytes(docs) / files / TARGET_BYTES))  # for each file
+    spread = keyed.repartitionByRange(files * tasks, *order).sortWithinPartitions(*order)
+    file = F.floor(F.spark_partition_id() / tasks).cast("int").alias(FILE_COL)
+    write_line_files(spread.select(file, encode_columns(spread, docs.columns).alias("value")), files, sink)
 
 
 def export_shuffled(

@@ -266,6 +266,24 @@ def test_randomized_export_orders_unsigned_bytes_nulls_first(spark, scratch):
     assert len({r["path"] for r in lines.select("path").collect()}) <= 4
 
 
+def test_several_tasks_prepare_each_file_of_a_randomized_export(spark, scratch, monkeypatch):
+    from keyshelf.operators import line_files
+    from keyshelf.plans import export
+
+    monkeypatch.setattr(export, "TARGET_BYTES", 500)
+    monkeypatch.setattr(line_files, "BLOCK_LINES", 7)
+    rows = [(f"k{n:03d}", bytes([n * 37 % 251])) for n in range(250)]
+    src, out = fs.join(scratch, "src"), fs.join(scratch, "out")
+    write_new_table(spark, spark.createDataFrame(rows, "_id string, field1 binary"), src, ["k100"])
+    export_randomized(spark, src, out, num_splits=2)
+    lines = spark.read.text(out).select(F.input_file_name().alias("file"), F.get_json_object("value", "$._id").alias("_id"))
+    files = {}
+    for r in lines.collect():
+        files.setdefault(r["file"], []).append(r["_id"])
+    assert len(files) == 4 and min(map(len, files.values())) > 30
+    assert [k for f in sorted(files) for k in files[f]] == [k for k, _ in sorted(rows, key=lambda r: (r[1], r[0]))]
+
+
 def test_empty_tables_export_and_presplit(spark, scratch):
     schema = docs(spark, ["a"]).schema
     empty = spark.createDataFrame([], schema)
