@@ -22,7 +22,7 @@ from keyshelf.operators.layout import merge_into_table
 from keyshelf.operators.lines import check_lines
 from keyshelf.plans.import_json import StagedRows
 from keyshelf.sources.json_lines import number_lines, read_raw_lines
-from keyshelf.sources.table import RANGE_COL, Version, read_ranges, read_version
+from keyshelf.sources.table import Version, read_ranges, read_version
 
 ORDER = ("arrived", "path", "line_no")
 Path = tuple[str, ...]
@@ -80,7 +80,7 @@ def _patched(stored: Column, dtype: DataType, path: Path, names: dict[Path, str]
 def patched_documents(spark: SparkSession, events: DataFrame, names: dict[Path, str], table: str, base: Version, schema: StructType) -> DataFrame:
     """Whole documents for the keys of ``events``, which hold the last event of each field."""
     touched = [r[0] for r in events.select(range_id_of(F.col(KEY), base.layout.split_points)).distinct().collect()]
-    stored = conform(read_ranges(spark, table, base).where(F.col(RANGE_COL).isin(touched)), schema)
+    stored = conform(read_ranges(spark, table, base, touched), schema)
     document = F.struct(*(F.col(f"`{f.name}`") for f in schema if f.name != KEY)).alias("_stored")
     both = events.join(stored.select(KEY, document), KEY, "left")
     fields = [_patched(F.col("_stored")[f.name], f.dataType, (f.name,), names).alias(f.name) for f in schema if f.name != KEY]
@@ -111,6 +111,7 @@ def patch_from_json(spark: SparkSession, src: str, table: str, *, schema: Struct
         order = F.struct(*ORDER)
         last = [F.max_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in names.values()]
         latest = rows(events.groupBy(KEY).agg(*last), "patch-events")
-        merge_into_table(spark, patched_documents(spark, latest, names, table, base, full), table, base=base)
+        patched = rows(patched_documents(spark, latest, names, table, base, full), "patched-documents")
+        merge_into_table(spark, patched, table, base=base, materialized=True)
     finally:
         rows.remove()
