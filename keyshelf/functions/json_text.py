@@ -1,4 +1,4 @@
-"""Strict checks of JSON text, run as Arrow-batched pandas UDFs.
+"""Strict checks of JSON text, run as UDFs over Arrow batches.
 
 Spark's own JSON readers are lenient in ways an import must not be: they
 accept a second value after the first on one line, and they cannot see two
@@ -14,10 +14,11 @@ import json
 import sys
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 # Python workers need not have this package installed: its functions travel
 # with the UDFs that use them.
@@ -84,13 +85,19 @@ def inspect_line(text: str | None, key_field: str) -> tuple[str | None, str | No
     return None, key
 
 
+def verdicts(lines: pa.Array, key_field: str) -> pa.Array:
+    """(verdict, key) of each line; one line at a time becomes a Python string, as lines can be long."""
+    found = [inspect_line(line.as_py(), key_field) for line in lines]
+    columns = [pa.array([row[i] for row in found], pa.string()) for i in (0, 1)]
+    return pa.StructArray.from_arrays(columns, ["verdict", "key"])
+
+
 def line_verdict(text: Column, key_field: str = "_id") -> Column:
     """Struct<verdict string, key string> for each line of JSON text."""
 
-    @pandas_udf("verdict string, key string")
-    def check(lines: pd.Series) -> pd.DataFrame:
-        out = [inspect_line(t, key_field) for t in lines]
-        return pd.DataFrame(out, columns=["verdict", "key"])
+    @arrow_udf("verdict string, key string")
+    def check(lines: pa.Array) -> pa.Array:
+        return verdicts(lines, key_field)
 
     # Spark copies a deterministic function into each filter and column that uses its result, and every
     # copy parses all lines again in Python workers of its own.

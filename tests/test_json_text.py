@@ -1,6 +1,9 @@
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 
-from keyshelf.functions.json_text import document_paths, inspect_line
+from keyshelf.functions.json_text import document_paths, inspect_line, verdicts
 
 # Made-up JSON lines for the test, including deliberately broken ones.
 CASES = [
@@ -39,3 +42,16 @@ def test_document_paths():
     assert ("o.n", "number") in pairs and ("o.b", "boolean") in pairs and ("z", "null") in pairs
     assert sum(r["first"] for r in rows if r["path"] == "l[]") == 1
     assert document_paths("[1]") is None
+
+
+def test_long_lines_are_not_all_held_as_strings():
+    # Made-up lines of 100 KB.
+    lines = pa.array(['{"_id":"%d","note":"%s"}' % (i, "é" * 50_000) for i in range(200)])
+    tracemalloc.start()
+    try:
+        found = verdicts(lines, "_id").to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [{"verdict": None, "key": str(i)} for i in range(200)]
+    assert peak < lines.nbytes / 10
